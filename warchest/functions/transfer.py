@@ -47,7 +47,7 @@ def is_retryable(status: Column | str, error_kind: Column | str) -> Column:
 
 def backoff_due(ts: Column | str, attempts: Column | str, base_ms: int = BASE_BACKOFF_MS) -> Column:
     """Time of the next try: base * 2^(attempts - 1) after ``ts``, in exact microseconds."""
-    delay_us = F.lit(base_ms * 1000).cast("bigint") * F.shiftleft(F.lit(1).cast("bigint"), col_of(attempts) - 1)
+    delay_us = F.lit(base_ms * 1000).cast("bigint") * F.call_function("shiftleft", F.lit(1).cast("bigint"), (col_of(attempts) - 1).cast("int"))
     return F.timestamp_micros(F.unix_micros(col_of(ts)) + delay_us)
 
 

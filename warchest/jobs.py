@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warchest.plans import audit as audit_plan
+from warchest.plans import catalog as catalog_plan
 from warchest.plans import inventory as inventory_plan
+from warchest.plans import outcomes as outcomes_plan
+from warchest.plans import transfer as transfer_plan
+from warchest.sources import bucket as bucket_source
 from warchest.sources import listing as listing_source
 from warchest.sources import records as records_source
 from warchest.sources.inventory import inventory_rows, to_inventory_text
@@ -193,3 +197,211 @@ def reconcile_end_to_end(spark: SparkSession, tables_dir: str, primary_prefix: s
     merged = inv.unionByName(to_inventory_text(new_rows))
     audited = audit_plan.audit_rows(merged, read_table(spark, tables_dir, "bucket_objects"), as_of, years, key_prefix)
     return audit_plan.per_collection_outcomes(audited)
+
+
+# ---------------------------------------------------------------- records and listing API
+
+def land_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account fetches with their required-field and range failures."""
+    return records_source.land_accounts(spark, tables_dir).select("id", "fetched_at", "valid", "reasons")
+
+
+def land_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collection fetches with their required-field and range failures."""
+    return records_source.land_collections(spark, tables_dir).select("id", "fetched_at", "valid", "reasons")
+
+
+def webdata_filter(spark: SparkSession, tables_dir: str, **conditions) -> DataFrame:
+    """Listed files selected by name, type, collection, crawl and crawl-time bounds."""
+    files = _files(spark, tables_dir).filter("valid")
+    return catalog_plan.webdata(files, **conditions).select(
+        "page_url", "fetched_at", "pos", "filename", "filetype", "collection", "crawl", "crawl_time", "crawl_start"
+    )
+
+
+def collections_of_account(spark: SparkSession, tables_dir: str, account: int | None = None) -> DataFrame:
+    """Current collections of one account, or of all accounts."""
+    current = records_source.current_collections(spark, tables_dir)
+    return catalog_plan.collections_of(current, account).select("id", "account", "name", "state", "deleted")
+
+
+def collection_by_id(spark: SparkSession, tables_dir: str, collection_id: int = 10007,
+                     required: bool = False) -> DataFrame:
+    """One current collection record by id (none, or an error when required)."""
+    current = records_source.current_collections(spark, tables_dir)
+    return catalog_plan.by_id(current, collection_id, required).select(
+        "id", "account", "name", "state", "total_warc_bytes", "fetched_at"
+    )
+
+
+def own_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The caller's own account: first record of the account listing."""
+    current = records_source.current_accounts(spark, tables_dir).select("id", "organization_name", "partner_url", "active")
+    return catalog_plan.first_record(current)
+
+
+def public_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Public view of current account records."""
+    return records_source.public_accounts(records_source.current_accounts(spark, tables_dir))
+
+
+def public_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Public view of current collection records."""
+    return records_source.public_collections(records_source.current_collections(spark, tables_dir))
+
+
+def page_opts(spark: SparkSession, tables_dir: str, limit: int | None = None, offset: int | None = None) -> DataFrame:
+    """Limit and offset over current collections by id."""
+    current = records_source.current_collections(spark, tables_dir).select("id", "account", "name")
+    return catalog_plan.page_opts(current, limit, offset)
+
+
+def first_n(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The first n current accounts by id."""
+    current = records_source.current_accounts(spark, tables_dir).select("id", "organization_name")
+    return catalog_plan.first_n(current, n)
+
+
+def metadata_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collection metadata flattened to one row per key and value."""
+    return catalog_plan.metadata_entries(records_source.current_collections(spark, tables_dir))
+
+
+def total_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact total of stored WARC bytes over current collection records."""
+    return catalog_plan.total_bytes(records_source.current_collections(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- transfer plans
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_files")
+
+
+def _transfer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transfer_plan.files_to_transfer(_files(spark, tables_dir))
+
+
+def land_bucket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bucket report rows flagged when they cannot stand in for an object lookup."""
+    return bucket_source.land_bucket_report(read_table(spark, tables_dir, "bucket_objects"))
+
+
+def store_skip_plan(spark: SparkSession, tables_dir: str,
+                    key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
+    """Per file: skip, upload, refuse or error against the bucket."""
+    return transfer_plan.store_skip_plan(
+        _transfer_files(spark, tables_dir), read_table(spark, tables_dir, "bucket_objects"), key_prefix
+    )
+
+
+def local_skip_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: whether the download directory already holds the finished file."""
+    return transfer_plan.local_skip_plan(_transfer_files(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def resume_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: fresh, resume, done, stuck or restart from its partial download."""
+    return transfer_plan.resume_plan(_transfer_files(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def verify_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files checked against the manifest, size first, then checksum."""
+    return transfer_plan.verify_landed(_transfer_files(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def multipart_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per multipart upload part of every listed warc file."""
+    return transfer_plan.multipart_plan(_transfer_files(spark, tables_dir))
+
+
+def safe_local_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed file names and whether each can be written as one plain file."""
+    return transfer_plan.safe_local_names(_files(spark, tables_dir))
+
+
+def url_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local file name derived from each listed download URL."""
+    return transfer_plan.url_file_names(_files(spark, tables_dir))
+
+
+def primary_locations(spark: SparkSession, tables_dir: str,
+                      primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
+    """Primary download location of each listed file."""
+    return transfer_plan.primary_locations(_files(spark, tables_dir), primary_prefix)
+
+
+def unresolvable_files(spark: SparkSession, tables_dir: str,
+                       primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
+    """Listed files without a primary location: per-file failures."""
+    return transfer_plan.unresolvable_files(_files(spark, tables_dir), primary_prefix)
+
+
+def download_plan(spark: SparkSession, tables_dir: str, collection: int = 10007,
+                  primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
+    """Per file of one collection: failed, skip, fresh, resume, restart, done or stuck."""
+    return transfer_plan.download_plan(_files(spark, tables_dir), _landed(spark, tables_dir), collection, primary_prefix)
+
+
+def sync_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX,
+              as_of=DEFAULT_AS_OF, years: int = audit_plan.DEFAULT_RETENTION_YEARS,
+              key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
+    """Plan a sync run from the re-transfer queue."""
+    objects = read_table(spark, tables_dir, "bucket_objects")
+    queue = audit_plan.requeue(audit_plan.audit_rows(inventory_rows(spark, tables_dir), objects, as_of, years, key_prefix))
+    return transfer_plan.sync_plan(queue, objects, primary_prefix, key_prefix)
+
+
+# ---------------------------------------------------------------- outcome log
+
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "transfer_events")
+
+
+def land_transfer_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome events once each, flagged where they break the log's shape."""
+    return outcomes_plan.land_transfer_events(_events(spark, tables_dir)).select(
+        "seq", "ts", "run_id", "name", "kind", "valid", "reason"
+    )
+
+
+def terminal_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final outcome of each file in each run."""
+    return outcomes_plan.terminal_outcomes(_events(spark, tables_dir)).select(
+        "run_id", "name", "kind", "ts", "seq", "received", "verified", "location", "error_kind", "status"
+    )
+
+
+def sync_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: uploaded, skipped, missing at the source and failed."""
+    return outcomes_plan.sync_run_summary(_events(spark, tables_dir))
+
+
+def latest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest progress of each transfer with percent and whether it finished."""
+    return outcomes_plan.latest_progress(_events(spark, tables_dir))
+
+
+def thin_progress(spark: SparkSession, tables_dir: str, gap_ms: int = 500) -> DataFrame:
+    """Progress events thinned to at most one per gap per transfer."""
+    return outcomes_plan.thin_progress(_events(spark, tables_dir), gap_ms)
+
+
+def retry_queue(spark: SparkSession, tables_dir: str, max_attempts: int = 3, base_ms: int = 250) -> DataFrame:
+    """Files due for another try after a retryable failure."""
+    return outcomes_plan.retry_queue(_events(spark, tables_dir), max_attempts, base_ms)
+
+
+def range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged ranged response checked against its resume offset and file size."""
+    return outcomes_plan.range_checks(read_table(spark, tables_dir, "range_responses"))
+
+
+def failure_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed transfers per error kind and status."""
+    return outcomes_plan.failure_breakdown(_events(spark, tables_dir))
+
+
+def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: time span, files, bytes finished, unfinished files, stream failures."""
+    return outcomes_plan.run_report(_events(spark, tables_dir))

@@ -1,0 +1,20 @@
+"""SQL statements of what some jobs return, for checking the jobs with another engine.
+
+Each ``.sql`` file in this folder states the result of the job of the same
+name over the landed tables registered as views under their own names
+(``listing_pages``, ``inventory_rows``, ...). The statements use the jobs'
+default parameters.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> SQL text, for every ``.sql`` file shipped in this package."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return dict(sorted(out.items()))
