@@ -8,8 +8,11 @@ scheduled run uses and can be overridden by keyword.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from warchest.operators import leaks, masking
 from warchest.plans import audit as audit_plan
 from warchest.plans import catalog as catalog_plan
 from warchest.plans import inventory as inventory_plan
@@ -20,6 +23,8 @@ from warchest.sources import listing as listing_source
 from warchest.sources import records as records_source
 from warchest.sources.inventory import inventory_rows, to_inventory_text
 from warchest.sources.tables import read_table
+from warchest.session import run_folder
+from warchest.streaming import jobs as streaming_jobs
 
 # Audit clock of a scheduled run; pass ``as_of`` to audit at another time.
 DEFAULT_AS_OF = "2027-01-01T00:00:00Z"
@@ -405,3 +410,58 @@ def failure_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: time span, files, bytes finished, unfinished files, stream failures."""
     return outcomes_plan.run_report(_events(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- sharing samples
+
+SHARED_TABLES = ("accounts", "collections", "listing_pages")
+
+
+def mask_accounts(spark: SparkSession, tables_dir: str,
+                  fake_filename: str = masking.DEFAULT_FAKE_FILENAME) -> DataFrame:
+    """Account records masked by field name, same shape, every row kept."""
+    return masking.mask(read_table(spark, tables_dir, "accounts"), fake_filename)
+
+
+def leak_scan(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = SHARED_TABLES) -> DataFrame:
+    """Private-looking string values in the shared tables, with how many rows hold each."""
+    return leaks.leak_scan_tables([(name, read_table(spark, tables_dir, name)) for name in tables])
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_outcomes(spark: SparkSession, tables_dir: str, purpose: str) -> str:
+    out = run_folder(spark, purpose)
+    streaming_jobs.outcome_stream(spark, tables_dir, out, os.path.join(out, "checkpoint"),
+                                  glob="transfer_events.parquet")
+    return out
+
+
+def stream_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory rows appended by the landing-page stream (run until caught up)."""
+    out = run_folder(spark, "stream-inventory")
+    streaming_jobs.inventory_stream(
+        spark, tables_dir, _collections(spark, tables_dir), inventory_rows(spark, tables_dir),
+        out, os.path.join(out, "checkpoint"), glob="listing_pages.parquet",
+    )
+    return streaming_jobs.appended_inventory(spark, out)
+
+
+def stream_transfer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live status of each transfer after the outcome-log stream caught up."""
+    return streaming_jobs.transfer_status(spark, _stream_outcomes(spark, tables_dir, "stream-status"))
+
+
+def stream_thin_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thinned progress after the outcome-log stream caught up."""
+    return streaming_jobs.thinned_progress(spark, _stream_outcomes(spark, tables_dir, "stream-thin"))
+
+
+def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and rows per kind after the outcome-log stream caught up."""
+    return streaming_jobs.event_counts(spark, _stream_outcomes(spark, tables_dir, "stream-counters"))
+
+
+def stream_retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retry queue after the outcome-log stream caught up."""
+    return streaming_jobs.live_retry_queue(spark, _stream_outcomes(spark, tables_dir, "stream-retry"))

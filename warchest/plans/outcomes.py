@@ -102,15 +102,19 @@ def thin_progress(events: DataFrame, gap_ms: int = PROGRESS_GAP_MS) -> DataFrame
 
 
 def retry_queue(events: DataFrame, max_attempts: int = MAX_ATTEMPTS, base_ms: int = BASE_BACKOFF_MS) -> DataFrame:
-    """Files whose latest terminal outcome is a retryable failure, with attempts and the next due time.
+    """Files whose latest terminal outcome is a retryable failure, with attempts and the next due time."""
+    return retry_queue_from_terminals(terminal_outcomes(events), max_attempts, base_ms)
+
+
+def retry_queue_from_terminals(term: DataFrame, max_attempts: int = MAX_ATTEMPTS,
+                               base_ms: int = BASE_BACKOFF_MS) -> DataFrame:
+    """Retry queue over terminal outcomes (one row per run and file).
 
     attempts counts the trailing retryable failures after the file's last other
     terminal outcome (over all runs, by ts then seq). Terminal outcomes are one
-    row per (run, file), so the per-file join below is small.
+    row per (run, file), so the per-file join below stays small.
     """
-    term = terminal_outcomes(events).withColumn(
-        "_rf", (F.col("kind") == "failed") & is_retryable("status", "error_kind")
-    )
+    term = term.withColumn("_rf", (F.col("kind") == "failed") & is_retryable("status", "error_kind"))
     per_file = term.groupBy("name").agg(
         F.max(F.struct("ts", "seq", "_rf", "status", "error_kind")).alias("_last"),
         F.max(F.when(~F.col("_rf"), F.struct("ts", "seq"))).alias("_last_other"),
@@ -119,7 +123,7 @@ def retry_queue(events: DataFrame, max_attempts: int = MAX_ATTEMPTS, base_ms: in
     since = since.filter(F.col("_last_other").isNull() | (F.col("_at") > F.col("_last_other")))
     counted = since.groupBy("name").agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),
-        F.first("_last").alias("_last"),
+        F.max("_last").alias("_last"),
     ).filter(F.col("attempts") < max_attempts)
     return counted.select(
         "name",
