@@ -162,7 +162,8 @@ def run_report(events: DataFrame) -> DataFrame:
     per_file = events.groupBy("run_id", "name").agg(
         F.min("ts").alias("_start"),
         F.max("ts").alias("_end"),
-        F.max(F.when(F.col("kind").isin(*TERMINAL_KINDS), F.struct("ts", "seq", "kind", "received"))).alias("_t"),
+        F.max(F.when(F.col("kind").isin(*TERMINAL_KINDS) & F.col("name").isNotNull(),
+                     F.struct("ts", "seq", "kind", "received"))).alias("_t"),
     )
     per_run = per_file.groupBy("run_id").agg(
         F.min("_start").alias("started"),
