@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
