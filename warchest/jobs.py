@@ -80,6 +80,18 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_source.land_files(spark, tables_dir)
 
 
+def _landed_files_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed file rows written once as Parquet in the shared checkpoint folder and read back.
+
+    Jobs that use the file rows in several branches read this table instead of
+    re-reading and re-deduplicating the listing pages in each branch; the write
+    also cuts the lineage, so a lost executor never recomputes the landing.
+    """
+    path = os.path.join(run_folder(spark, "landed-files"), "files")
+    _files(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_source.read_listing_pages(spark, tables_dir)
 
@@ -137,7 +149,7 @@ def build_inventory(spark: SparkSession, tables_dir: str, primary_prefix: str =
 def merge_summary(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
     """One-row summary of an incremental inventory run."""
     return inventory_plan.merge_summary(
-        _pages(spark, tables_dir), _files(spark, tables_dir), _collections(spark, tables_dir),
+        _pages(spark, tables_dir), _landed_files_table(spark, tables_dir), _collections(spark, tables_dir),
         inventory_rows(spark, tables_dir), primary_prefix,
     )
 
@@ -196,7 +208,7 @@ def reconcile_end_to_end(spark: SparkSession, tables_dir: str, primary_prefix: s
     """Merge new listed files into the inventory, audit the merge, count outcomes per collection."""
     inv = inventory_rows(spark, tables_dir)
     new_rows = inventory_plan.build_inventory(
-        _files(spark, tables_dir), _pages(spark, tables_dir), _collections(spark, tables_dir), inv,
+        _landed_files_table(spark, tables_dir), _pages(spark, tables_dir), _collections(spark, tables_dir), inv,
         primary_prefix, full,
     )
     merged = inv.unionByName(to_inventory_text(new_rows))

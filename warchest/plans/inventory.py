@@ -199,7 +199,8 @@ def pages_read(plan: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def build_inventory(files: DataFrame, pages: DataFrame, collections: DataFrame, inventory: DataFrame,
-                    primary_prefix: str, full: bool = False) -> DataFrame:
+                    primary_prefix: str, full: bool = False, plan: DataFrame | None = None,
+                    stops: DataFrame | None = None) -> DataFrame:
     """New inventory rows in the 14-column layout.
 
     Valid warc files of known collections; unless ``full``, 'skip' collections
@@ -217,8 +218,9 @@ def build_inventory(files: DataFrame, pages: DataFrame, collections: DataFrame,
     )
     rows = rows.join(current.select("collection_id"), "collection_id", "left_semi")
     if not full:
-        plan = resync_plan(pages, collections, inventory)
-        stops = early_stop_pages(plan, page_progress(pages, files, inventory))
+        plan = plan if plan is not None else resync_plan(pages, collections, inventory)
+        if stops is None:
+            stops = early_stop_pages(plan, page_progress(pages, files, inventory))
         read = pages_read(plan, stops).withColumn("_read", F.lit(True))
         rows = (
             rows.join(plan.select("collection_id", "decision"), "collection_id")
@@ -258,7 +260,8 @@ def merge_summary(pages: DataFrame, files: DataFrame, collections: DataFrame, in
     """
     plan = resync_plan(pages, collections, inventory)
     stops = early_stop_pages(plan, page_progress(pages, files, inventory))
-    written = build_inventory(files, pages, collections, inventory, primary_prefix, full=False)
+    written = build_inventory(files, pages, collections, inventory, primary_prefix, full=False,
+                              plan=plan, stops=stops)
     zero = F.lit(0).cast("bigint")
     read_pages = stops.filter(F.col("decision").isin("first", "shrunk") | F.col("read"))
     parts = [
