@@ -7,11 +7,11 @@ import os
 import pytest
 
 from warchest import jobs
-from warchest.plans import reference_sql
+from warchest.plans import sql_statements
 
 from .sql_compare import compare, duck
 
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

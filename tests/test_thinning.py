@@ -12,7 +12,7 @@ from warchest.sources.tables import read_table
 
 
 def fold(rows, gap_us):
-    """Reference fold: per key, events by (ts, seq), copies once, keep the first and each one >= gap after the last kept."""
+    """Plain fold: per key, events by (ts, seq), copies once, keep the first and each one >= gap after the last kept."""
     by_key = {}
     for r in rows:
         by_key.setdefault((r["run_id"], r["name"]), {})[r["seq"]] = r

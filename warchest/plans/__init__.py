@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name -> SQL text of every ``.sql`` file in this package."""
     out = {}
     for item in resources.files(__package__).iterdir():
