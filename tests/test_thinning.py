@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from warchest import jobs
@@ -51,9 +53,30 @@ def test_thin_across_small_batches_with_copies(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         for gap in (0, 500, 1000):
-            got = [r.seq for r in thin_by_gap(df, ["run_id", "name"], "ts", "seq", gap, partitions=3).collect()]
             want = fold([dict(zip(["seq", "run_id", "name", "ts", "received"], r)) for r in rows], gap * 1000)
-            assert len(got) == len(set(got))
-            assert set(got) == want
+            # segments shorter than the gap, a few gaps long, and one holding each key whole
+            for segment_ms in (300, 1_300, 60_000):
+                got = [r.seq for r in
+                       thin_by_gap(df, ["run_id", "name"], "ts", "seq", gap, segment_ms=segment_ms).collect()]
+                assert len(got) == len(set(got))
+                assert set(got) == want, (gap, segment_ms)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_thin_dense_hot_key_across_many_segments(spark):
+    """One key with events closer than the gap, spread over many short segments, next to sparse keys."""
+    rng = np.random.default_rng(7)
+    base = dt.datetime(2026, 12, 1)
+    rows = []
+    seq = 0
+    offsets = {"hot": np.cumsum(rng.integers(0, 220, size=600)), "cold": np.cumsum(rng.integers(400, 900, size=30))}
+    for key, ms in offsets.items():
+        for off in ms:
+            rows.append((seq, 2, key, base + dt.timedelta(milliseconds=int(off)), int(off)))
+            seq += 1
+    df = spark.createDataFrame(rows, "seq bigint, run_id bigint, name string, ts timestamp, received bigint")
+    want = fold([dict(zip(["seq", "run_id", "name", "ts", "received"], r)) for r in rows], 500_000)
+    for segment_ms in (450, 2_000):
+        got = [r.seq for r in thin_by_gap(df, ["run_id", "name"], "ts", "seq", 500, segment_ms=segment_ms).collect()]
+        assert sorted(got) == sorted(want)
