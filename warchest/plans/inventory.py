@@ -15,12 +15,13 @@ or (page_url, fetched_at) keys, which a hot collection cannot skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warchest.functions.locations import join_locations, primary_location
 from warchest.functions.text import exact_sum, is_ascii_digits, is_blank
 from warchest.operators.numbering import number_rows
+from warchest.operators.running import running_sums
 from warchest.sources.inventory import cached_pairs
 
 WARC = "warc"
@@ -151,21 +152,19 @@ def page_progress(pages: DataFrame, files: DataFrame, inventory: DataFrame) -> D
     new_per_page = _drop_known(firsts, inventory).groupBy("collection_id", "page").agg(
         F.count(F.lit(1)).alias("new_files")
     )
-    by_collection = Window.partitionBy("collection_id")
-    running = by_collection.orderBy("page").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (
         chosen.join(per_page, ["collection_id", "page"], "left")
         .join(new_per_page, ["collection_id", "page"], "left")
         .select(
             "collection_id",
             "page",
-            "count",
             F.coalesce("new_files", F.lit(0)).cast("bigint").alias("new_files"),
             (F.coalesce("_rows", F.lit(0)) - F.coalesce("new_files", F.lit(0))).cast("bigint").alias("cached_files"),
         )
     )
-    out = out.withColumn("processed", F.sum(F.col("new_files") + F.col("cached_files")).over(running).cast("bigint"))
-    out = out.withColumn("total", F.min_by("count", "page").over(by_collection))
+    out = running_sums(out, ["collection_id"], "page", {"processed": F.col("new_files") + F.col("cached_files")})
+    totals = chosen.groupBy("collection_id").agg(F.min_by("count", "page").alias("total"))
+    out = out.join(totals, "collection_id")
     pct = F.when(F.col("total") == 0, F.lit(100.0)).otherwise(
         F.col("processed").cast("double") / F.col("total").cast("double") * 100.0
     )
@@ -180,13 +179,12 @@ def early_stop_pages(plan: DataFrame, progress: DataFrame) -> DataFrame:
     The cut is whole pages: the page that reaches the expected count is read.
     Collections decided 'skip' are left out.
     """
-    before = Window.partitionBy("collection_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     joined = progress.join(plan.filter(F.col("decision") != "skip"), "collection_id")
-    new_before = F.coalesce(F.sum("new_files").over(before), F.lit(0)).cast("bigint")
+    joined = running_sums(joined, ["collection_id"], "page", {"_new_through": F.col("new_files")})
     return joined.select(
         "collection_id",
         "page",
-        new_before.alias("new_before"),
+        (F.col("_new_through") - F.col("new_files")).alias("new_before"),
         "expected_new",
         "decision",
         "cached_files",
