@@ -48,3 +48,18 @@ def test_page_progress_running_total_by_hand(spark, sf001, odd):
             for r in sorted(pages, key=lambda r: r.page):
                 done += r.new_files + r.cached_files
                 assert r.processed == done
+
+
+def test_early_stop_new_before_by_hand(spark, sf001, odd):
+    for folder in (sf001, odd):
+        rows = jobs.early_stop_pages(spark, folder).collect()
+        by_collection = {}
+        for r in rows:
+            by_collection.setdefault(r.collection_id, []).append(r)
+        progress = {(r.collection_id, r.page): r.new_files for r in jobs.page_progress(spark, folder).collect()}
+        for cid, pages in by_collection.items():
+            before = 0
+            for r in sorted(pages, key=lambda r: r.page):
+                assert r.new_before == before
+                assert r.read == (r.expected_new == 0 or before < r.expected_new)
+                before += progress[(cid, r.page)]

@@ -179,7 +179,9 @@ def early_stop_pages(plan: DataFrame, progress: DataFrame) -> DataFrame:
     The cut is whole pages: the page that reaches the expected count is read.
     Collections decided 'skip' are left out.
     """
-    joined = progress.join(plan.filter(F.col("decision") != "skip"), "collection_id")
+    joined = progress.select("collection_id", "page", "new_files", "cached_files").join(
+        plan.filter(F.col("decision") != "skip").select("collection_id", "expected_new", "decision"), "collection_id"
+    )
     joined = running_sums(joined, ["collection_id"], "page", {"_new_through": F.col("new_files")})
     return joined.select(
         "collection_id",
