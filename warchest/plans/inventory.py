@@ -253,13 +253,15 @@ def build_inventory(files: DataFrame, pages: DataFrame, collections: DataFrame,
 
 
 def merge_summary(pages: DataFrame, files: DataFrame, collections: DataFrame, inventory: DataFrame,
-                  primary_prefix: str) -> DataFrame:
+                  primary_prefix: str, plan: DataFrame | None = None, stops: DataFrame | None = None) -> DataFrame:
     """One row: collections read and skipped, rows written and cached hits of an incremental run.
 
     Partial one-row aggregates are stacked and summed, so no cross join is needed.
+    ``plan`` and ``stops`` may be passed in when the caller already has them.
     """
-    plan = resync_plan(pages, collections, inventory)
-    stops = early_stop_pages(plan, page_progress(pages, files, inventory))
+    plan = plan if plan is not None else resync_plan(pages, collections, inventory)
+    if stops is None:
+        stops = early_stop_pages(plan, page_progress(pages, files, inventory))
     written = build_inventory(files, pages, collections, inventory, primary_prefix, full=False,
                               plan=plan, stops=stops)
     zero = F.lit(0).cast("bigint")
