@@ -136,3 +136,20 @@ def test_multipart_rows_sum_to_size(spark):
     assert sums == {"a": (83886080001, 10000, 10000), "b": (1, 1, 1), "d": (8388608 * 3 + 7, 4, 4)}
     sizes = {r.filename: r.part_size for r in parts.select("filename", "part_size").distinct().collect()}
     assert sizes["a"] == 8388609
+
+
+def test_any_table_feeds_the_plans_as_transfer_items(spark, sf001):
+    """Bucket objects adapted to transfer items: every stored object sized and cut into parts."""
+    from warchest.sources.tables import read_table
+
+    objects = read_table(spark, sf001, "bucket_objects")
+    items = transfer.transfer_items(objects, "key", "content_length", F.col("metadata")["sha1"], keep=["storage_class"])
+    assert items.columns == ["filename", "size", "sha1", "storage_class"]
+    assert dict(items.dtypes)["size"] == "bigint"
+    sized = items.filter(F.col("size") > 0)
+    parts = transfer.multipart_plan(sized)
+    per_file = parts.groupBy("filename").agg(F.sum("length").alias("bytes"))
+    mismatched = sized.join(per_file, "filename", "left").filter(
+        F.coalesce(F.col("bytes"), F.lit(-1)) != F.col("size")
+    )
+    assert mismatched.count() == 0

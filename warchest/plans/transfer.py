@@ -13,7 +13,9 @@ followed by an ordered CASE. The three skip rules differ on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warchest.functions.locations import primary_location, split_locations, url_file_name
@@ -34,6 +36,26 @@ def files_to_transfer(files: DataFrame, collection: int | None = None) -> DataFr
     return firsts.select("filename", *[F.col("_f")[c].alias(c) for c in payload])
 
 
+def _as_column(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def transfer_items(df: DataFrame, name: Column | str, size: Column | str, sha1: Column | str | None = None,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Any table as transfer items: the ``filename``, ``size`` and ``sha1`` columns the plans here read.
+
+    A source only has to say how to name an item, how big it is and, when it
+    knows, its sha1; ``keep`` carries other columns along. Sizes are bigint.
+    """
+    digest = _as_column(sha1) if sha1 is not None else F.lit(None)
+    return df.select(
+        _as_column(name).cast("string").alias("filename"),
+        _as_column(size).cast("bigint").alias("size"),
+        digest.cast("string").alias("sha1"),
+        *keep,
+    )
+
+
 def _objects(objects: DataFrame, key_prefix: str | None) -> DataFrame:
     if key_prefix:
         objects = objects.filter(F.col("key").startswith(key_prefix))
