@@ -1,50 +1,68 @@
 """Consecutive row numbers over a total order, without a single-partition window.
 
 ``row_number()`` over an un-partitioned window moves every row into one task.
-Instead the rows are range-partitioned on the order (a hot leading key is split
-across partitions by the later keys), sorted inside each partition, numbered
-locally, and shifted by the row count of all earlier partitions. The per-partition
-counts are one row per partition, a size bounded by the partition count, so that
-small table is broadcast.
+Instead the order is cut into buckets by value: the order columns alone are
+range-partitioned once and the first key of each partition becomes a bound (one
+row per partition reaches the driver). Every row is then placed in its bucket
+by comparing its key with the bounds (a balanced tree of comparisons), numbered
+inside its bucket by a window over the bucket, and shifted by the row counts of
+all earlier buckets. The buckets are fixed values, so the counts and the
+numbers agree however often Spark recomputes either side; the per-bucket counts
+are one row per bucket, bounded by the partition count, and are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
+
+def _bounds(df: DataFrame, order: list[str], partitions: int) -> list[tuple]:
+    """First key of each range partition but the first, in order."""
+    ranged = df.select(*order).repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
+    firsts = ranged.groupBy("_pid").agg(F.min(F.struct(*order)).alias("_first")).orderBy("_pid").collect()
+    return [tuple(r["_first"]) for r in firsts][1:]
+
+
+def _bucket(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Index of the bucket of ``key`` among ``bounds[lo:hi]``, offset by ``lo`` (binary search)."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key < bounds[mid], _bucket(key, bounds, lo, mid)).otherwise(_bucket(key, bounds, mid + 1, hi))
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
                 partitions: int | None = None, total_name: str | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... following ``order``, which must be a total order.
 
-    With ``total_name`` the total row count is added as well, taken from the same
-    per-partition counts.
+    With ``total_name`` the total row count is added as well, taken from the
+    same per-bucket counts.
     """
     order = list(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    types = dict(df.select(*order).dtypes)
+    bound_cols = [
+        F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, bound)])
+        for bound in _bounds(df, order, n)
+    ]
+    key = F.struct(*order)
+    bucketed = df.withColumn("_bucket", _bucket(key, bound_cols, 0, len(bound_cols)))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_total"),
     )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).withColumn("_total", F.sum("_n").over(Window.partitionBy(F.lit(0))))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     numbered = (
-        ranged.join(F.broadcast(before.select("_pid", "_offset", "_total")), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
+        bucketed.withColumn("_local", local)
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
     )
     if total_name:
         numbered = numbered.withColumn(total_name, F.col("_total").cast("bigint"))
-    return numbered.drop("_pid", "_local", "_offset", "_total")
+    return numbered.drop("_bucket", "_local", "_offset", "_total")
