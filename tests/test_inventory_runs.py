@@ -72,12 +72,43 @@ def test_stream_inventory_equals_full_build(spark, sf001, scratch):
     collections = spark.read.parquet(os.path.join(sf001, "collections.parquet"))
     inventory = inventory_rows(spark, sf001)
     checkpoint = os.path.join(out, "checkpoint")
-    streaming_jobs.inventory_stream(spark, landing, collections, inventory, out, checkpoint)
+    # one file per micro-batch: the re-landed copy arrives in a batch of its own
+    streaming_jobs.inventory_stream(spark, landing, collections, inventory, out, checkpoint, max_files_per_trigger=1)
     # a restart on the same checkpoint finds nothing new and adds nothing
-    streaming_jobs.inventory_stream(spark, landing, collections, inventory, out, checkpoint)
+    streaming_jobs.inventory_stream(spark, landing, collections, inventory, out, checkpoint, max_files_per_trigger=1)
+    batches = {r.batch_id for r in spark.read.parquet(os.path.join(out, "appended")).select("batch_id").collect()}
+    assert len(batches) >= 3
     got = streaming_jobs.appended_inventory(spark, out)
     want = jobs.build_inventory(spark, sf001, full=True)
     pairs = ["collection_id", "filename"]
     assert got.count() == got.select(*pairs).distinct().count()
     assert got.select(*pairs).exceptAll(want.select(*pairs)).count() == 0
     assert want.select(*pairs).exceptAll(got.select(*pairs)).count() == 0
+    place = ["page_url", "fetched_at", "pos"]
+    bad = streaming_jobs.quarantined_rows(spark, out).select(*place)
+    bad_batch = jobs.land_listing_pages(spark, sf001).filter("NOT valid").select(*place)
+    assert bad.count() == bad.distinct().count()
+    assert bad.exceptAll(bad_batch).count() == 0 and bad_batch.exceptAll(bad).count() == 0
+
+
+def test_stream_quarantines_a_bad_row_once_across_batches(spark, sf001, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    pages = spark.read.parquet(os.path.join(sf001, "listing_pages.parquet")).orderBy("page_url", "fetched_at").limit(3)
+    # made-up damage for the test: the first file of every page gets a negative size
+    damaged = pages.withColumn(
+        "files",
+        F.transform("files", lambda f, i: F.when(i == 0, f.withField("size", F.lit(-1).cast("bigint"))).otherwise(f)),
+    )
+    land_one_file(damaged, os.path.join(scratch, "w0"), os.path.join(landing, "part-0.parquet"))
+    shutil.copy(os.path.join(landing, "part-0.parquet"), os.path.join(landing, "part-1.parquet"))
+    out = os.path.join(scratch, "out")
+    collections = spark.read.parquet(os.path.join(sf001, "collections.parquet"))
+    streaming_jobs.inventory_stream(spark, landing, collections, inventory_rows(spark, sf001).limit(0), out,
+                                    os.path.join(out, "checkpoint"), max_files_per_trigger=1)
+    bad = streaming_jobs.quarantined_rows(spark, out).collect()
+    assert sorted((r.page_url, r.pos, r.reason) for r in bad) == sorted(
+        (r.page_url, 0, "size") for r in damaged.collect() if r.files
+    )
+    good = streaming_jobs.appended_inventory(spark, out)
+    assert good.count() == good.select("collection_id", "filename").distinct().count() > 0
