@@ -53,6 +53,10 @@ def test_outcome_streams_equal_batch(spark, sf001, scratch):
     want = {r.kind: (r.events, r.rows) for r in everything.groupBy("kind").agg(
         F.count_distinct("seq").alias("events"), F.count("*").alias("rows")).collect()}
     assert counts == want
+    by_run = {(r.run_id, r.kind): (r.events, r.rows) for r in streaming_jobs.event_counts_by_run(spark, out).collect()}
+    want_by_run = {(r.run_id, r.kind): (r.events, r.rows) for r in everything.groupBy("run_id", "kind").agg(
+        F.count_distinct("seq").alias("events"), F.count("*").alias("rows")).collect()}
+    assert by_run == want_by_run
     assert same_rows(outcomes.terminal_outcomes(events), outcomes.terminal_outcomes(everything))
 
 

@@ -474,6 +474,11 @@ def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming_jobs.event_counts(spark, _stream_outcomes(spark, tables_dir, "stream-counters"))
 
 
+def stream_counters_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and rows per run and kind after the outcome-log stream caught up."""
+    return streaming_jobs.event_counts_by_run(spark, _stream_outcomes(spark, tables_dir, "stream-counters-by-run"))
+
+
 def stream_retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retry queue after the outcome-log stream caught up."""
     return streaming_jobs.live_retry_queue(spark, _stream_outcomes(spark, tables_dir, "stream-retry"))
