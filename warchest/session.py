@@ -19,6 +19,12 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # 256 MiB scan splits: ~400k scan tasks per 100 TiB, each well inside a core's memory.
+    # AQE cuts skewed shuffle partitions to the advisory size (and merges small ones up to
+    # it once spark.sql.adaptive.coalescePartitions.parallelismFirst is false, as a busy
+    # cluster should set)
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # streaming state (one entry per appended file) lives in RocksDB, not on the JVM heap
     "spark.sql.streaming.stateStore.providerClass":
@@ -30,7 +36,12 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    On a cluster set ``shuffle_partitions`` high (a few times the cores; AQE
+    coalesces what turns out small) so the largest shuffle's partitions stay near
+    the advisory size instead of spilling.
+    """
     builder = SparkSession.builder.appName("warchest")
     if master:
         builder = builder.master(master)
