@@ -33,22 +33,29 @@ def test_outcome_streams_equal_batch(spark, sf001, scratch):
     land(events.filter(F.col("seq") % 3 == 1), os.path.join(scratch, "w1"), os.path.join(landing, "b.parquet"))
     out = os.path.join(scratch, "out")
     checkpoint = os.path.join(out, "checkpoint")
+    status_out = os.path.join(scratch, "status")
+    status_checkpoint = os.path.join(status_out, "checkpoint")
+    streaming_jobs.status_stream(spark, landing, status_out, status_checkpoint)
     query = streaming_jobs.outcome_stream(spark, landing, out, checkpoint, metrics_name="counts")
     metrics = [p["observedMetrics"]["counts"] for p in query.recentProgress if p.get("observedMetrics")]
     assert metrics and sum(m["rows"] for m in metrics) == events.filter(F.col("seq") % 3 != 2).count()
     land(events.filter(F.col("seq") % 3 == 2), os.path.join(scratch, "w2"), os.path.join(landing, "c.parquet"))
     shutil.copy(os.path.join(landing, "a.parquet"), os.path.join(landing, "d.parquet"))
     streaming_jobs.outcome_stream(spark, landing, out, checkpoint)
+    # the status stream restarts from its checkpoint and state, and sees only the new files
+    streaming_jobs.status_stream(spark, landing, status_out, status_checkpoint)
 
     everything = events.unionByName(events.filter(F.col("seq") % 3 == 0))
     assert same_rows(streaming_jobs.thinned_progress(spark, out), jobs.thin_progress(spark, sf001))
     assert same_rows(streaming_jobs.live_retry_queue(spark, out), jobs.retry_queue(spark, sf001))
-    status = streaming_jobs.transfer_status(spark, out)
     latest = everything.filter(F.col("name").isNotNull()).groupBy("run_id", "name").agg(
         F.max(F.struct("ts", "seq", "kind", "received")).alias("l"))
-    assert status.count() == latest.count()
     broken_runs = {r.run_id for r in events.filter(F.col("kind") == "stream_failed").select("run_id").collect()}
-    assert {r.run_id for r in status.filter("run_broken").collect()} <= broken_runs
+    want_status = {(r.run_id, r.name): (r.l.kind, r.l.ts, r.l.received, r.run_id in broken_runs)
+                   for r in latest.collect()}
+    got_status = {(r.run_id, r.name): (r.last_kind, r.last_ts, r.received, r.run_broken)
+                  for r in streaming_jobs.transfer_status(spark, status_out).collect()}
+    assert got_status == want_status
     counts = {r.kind: (r.events, r.rows) for r in streaming_jobs.event_counts(spark, out).collect()}
     want = {r.kind: (r.events, r.rows) for r in everything.groupBy("kind").agg(
         F.count_distinct("seq").alias("events"), F.count("*").alias("rows")).collect()}

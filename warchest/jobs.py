@@ -461,7 +461,10 @@ def stream_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_transfer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live status of each transfer after the outcome-log stream caught up."""
-    return streaming_jobs.transfer_status(spark, _stream_outcomes(spark, tables_dir, "stream-status"))
+    out = run_folder(spark, "stream-status")
+    streaming_jobs.status_stream(spark, tables_dir, out, os.path.join(out, "checkpoint"),
+                                 glob="transfer_events.parquet")
+    return streaming_jobs.transfer_status(spark, out)
 
 
 def stream_thin_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
