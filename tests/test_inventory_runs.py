@@ -112,3 +112,37 @@ def test_stream_quarantines_a_bad_row_once_across_batches(spark, sf001, scratch)
     )
     good = streaming_jobs.appended_inventory(spark, out)
     assert good.count() == good.select("collection_id", "filename").distinct().count() > 0
+
+
+def test_incremental_run_against_a_half_cached_inventory(spark, sf001):
+    files = listing.land_files(spark, sf001)
+    pages = listing.read_listing_pages(spark, sf001)
+    collections = spark.read.parquet(os.path.join(sf001, "collections.parquet"))
+    listed = jobs.build_inventory(spark, sf001, full=True)
+    # the earlier inventory holds every file of the first collection and about half of the others
+    first_cid = listed.agg(F.min("collection_id")).first()[0]
+    cached = listed.filter((F.col("collection_id") == first_cid) | (F.crc32("filename") % 2 == 0))
+    earlier = inventory_rows(spark, sf001).unionByName(to_inventory_text(cached))
+    args = (files, pages, collections, earlier, jobs.DEFAULT_PRIMARY_PREFIX)
+    plan = {r.collection_id: r.decision for r in inventory_plan.resync_plan(pages, collections, earlier).collect()}
+    assert "delta" in plan.values()
+    full = {(r.collection_id, r.filename) for r in inventory_plan.build_inventory(*args, full=True).collect()}
+    got = {(r.collection_id, r.filename) for r in inventory_plan.build_inventory(*args, full=False).collect()}
+    assert got <= full
+    stops = inventory_plan.early_stop_pages(
+        inventory_plan.resync_plan(pages, collections, earlier), inventory_plan.page_progress(pages, files, earlier)
+    )
+    read_pages = {(r.collection_id, r.page) for r in stops.filter("read").collect()}
+    listed_on = {}
+    for r in files.filter("valid").filter(F.col("filetype") == "warc").select(
+            "page_collection_id", "filename", "page").collect():
+        listed_on.setdefault((r.page_collection_id, r.filename), set()).add((r.page_collection_id, r.page))
+    for cid, decision in plan.items():
+        mine = {p for p in got if p[0] == cid}
+        theirs = {p for p in full if p[0] == cid}
+        if decision == "skip":
+            assert not mine
+        elif decision in ("first", "shrunk"):
+            assert mine == theirs
+        else:
+            assert mine == {p for p in theirs if listed_on[p] & read_pages}

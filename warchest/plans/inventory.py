@@ -9,8 +9,9 @@ Inputs are DataFrames: ``files`` are landed file rows (see
 ``warchest.sources.listing.file_rows``), ``pages`` landed page rows,
 ``inventory`` the earlier inventory as text and ``collections`` collection
 records. Per-collection tables (one row per collection or page) are small next
-to the file rows; the file rows are only ever shuffled on (collection, filename)
-or (page_url, fetched_at) keys, which a hot collection cannot skew.
+to the file rows; the file rows are only ever shuffled on (collection, filename),
+(collection, page) or (page_url, fetched_at) keys, which a hot collection cannot
+skew: decisions and names reach them on page rows.
 """
 
 from __future__ import annotations
@@ -193,47 +194,54 @@ def early_stop_pages(plan: DataFrame, progress: DataFrame) -> DataFrame:
     ).withColumn("read", (F.col("expected_new") == 0) | (F.col("new_before") < F.col("expected_new")))
 
 
-def pages_read(plan: DataFrame, stops: DataFrame) -> DataFrame:
-    """(collection_id, page) a run reads in 'delta' collections."""
-    return stops.filter((F.col("decision") == "delta") & F.col("read")).select("collection_id", "page")
+def pages_to_read(pages: DataFrame, collections: DataFrame, inventory: DataFrame, files: DataFrame,
+                  full: bool = False, plan: DataFrame | None = None, stops: DataFrame | None = None) -> DataFrame:
+    """(collection_id, page, collection_name) of every page number a run reads.
 
-
-def build_inventory(files: DataFrame, pages: DataFrame, collections: DataFrame, inventory: DataFrame,
-                    primary_prefix: str, full: bool = False, plan: DataFrame | None = None,
-                    stops: DataFrame | None = None) -> DataFrame:
-    """New inventory rows in the 14-column layout.
-
-    Valid warc files of known collections; unless ``full``, 'skip' collections
-    give nothing and 'delta' collections only the pages the early stop reads.
-    First listing per (collection, filename) wins; pairs the earlier inventory
-    holds are dropped, so appending the output and running again adds nothing.
+    A full run reads every page of a known collection. An incremental run reads
+    nothing of 'skip' collections, every page of 'first' and 'shrunk' ones and
+    the early-stop pages of 'delta' ones. Carrying the decision and the name on
+    page rows lets file rows join on (collection, page) only.
     """
     current = (
         collections.groupBy("id")
         .agg(F.max_by("name", "fetched_at").alias("collection_name"))
         .withColumnRenamed("id", "collection_id")
     )
-    rows = files.filter("valid").filter(F.col("filetype") == WARC).withColumnRenamed(
-        "page_collection_id", "collection_id"
-    )
-    rows = rows.join(current.select("collection_id"), "collection_id", "left_semi")
-    if not full:
+    if full:
+        read = latest_page_fetches(pages).select("collection_id", "page")
+    else:
         plan = plan if plan is not None else resync_plan(pages, collections, inventory)
         if stops is None:
             stops = early_stop_pages(plan, page_progress(pages, files, inventory))
-        read = pages_read(plan, stops).withColumn("_read", F.lit(True))
-        rows = (
-            rows.join(plan.select("collection_id", "decision"), "collection_id")
-            .join(read, ["collection_id", "page"], "left")
-            .filter(F.col("decision").isin("first", "shrunk") | ((F.col("decision") == "delta") & F.col("_read")))
-            .drop("decision", "_read")
-        )
-    payload = ["account", "filetype", "size", "crawl", "crawl_time", "crawl_start", "store_time", "sha1", "md5",
-               "locations"]
+        decision = F.col("decision")
+        read = stops.filter(
+            decision.isin("first", "shrunk") | ((decision == "delta") & F.col("read"))
+        ).select("collection_id", "page")
+    return read.join(current, "collection_id")
+
+
+def build_inventory(files: DataFrame, pages: DataFrame, collections: DataFrame, inventory: DataFrame,
+                    primary_prefix: str, full: bool = False, plan: DataFrame | None = None,
+                    stops: DataFrame | None = None) -> DataFrame:
+    """New inventory rows in the 14-column layout.
+
+    Valid warc files on the pages the run reads (see ``pages_to_read``). First
+    listing per (collection, filename) wins; pairs the earlier inventory holds
+    are dropped, so appending the output and running again adds nothing.
+    """
+    read = pages_to_read(pages, collections, inventory, files, full, plan, stops)
+    rows = (
+        files.filter("valid").filter(F.col("filetype") == WARC)
+        .withColumnRenamed("page_collection_id", "collection_id")
+        .join(read, ["collection_id", "page"])
+    )
+    payload = ["collection_name", "account", "filetype", "size", "crawl", "crawl_time", "crawl_start", "store_time",
+               "sha1", "md5", "locations"]
     firsts = rows.groupBy("collection_id", "filename").agg(
         F.min_by(F.struct(*payload), F.struct(*LISTING_ORDER)).alias("_f")
     ).select("collection_id", "filename", *[F.col("_f")[c].alias(c) for c in payload])
-    fresh = _drop_known(firsts, inventory).join(current, "collection_id", "left")
+    fresh = _drop_known(firsts, inventory)
     return fresh.select(
         F.col("collection_id").cast("bigint").alias("collection_id"),
         "collection_name",
