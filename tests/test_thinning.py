@@ -80,3 +80,20 @@ def test_thin_dense_hot_key_across_many_segments(spark):
     for segment_ms in (450, 2_000):
         got = [r.seq for r in thin_by_gap(df, ["run_id", "name"], "ts", "seq", 500, segment_ms=segment_ms).collect()]
         assert sorted(got) == sorted(want)
+
+
+def test_segment_index_falls_back_to_one_segment_when_the_batch_key_would_overflow():
+    import pandas as pd
+
+    from warchest.operators.thinning import _pieces
+
+    # the first segment spans 2**61 microseconds, so a key over both segments would overflow
+    us = [0, 300_000, 2**61, 5, 500_010, 900_000]
+    pdf = pd.DataFrame({"_us": us, "seq": range(6)})
+    starts = np.array([0, 3])
+    pieces = list(_pieces(pdf, starts, "seq", 500_000))
+    assert len(pieces) == 2
+    kept = []
+    for piece, piece_starts, index in pieces:
+        kept += piece.iloc[index.walk(index.start)]["seq"].tolist()
+    assert kept == [0, 2, 3, 4]
