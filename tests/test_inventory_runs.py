@@ -73,7 +73,12 @@ def test_stream_inventory_equals_full_build(spark, sf001, scratch):
     inventory = inventory_rows(spark, sf001)
     checkpoint = os.path.join(out, "checkpoint")
     # one file per micro-batch: the re-landed copy arrives in a batch of its own
-    streaming_jobs.inventory_stream(spark, landing, collections, inventory, out, checkpoint, max_files_per_trigger=1)
+    query = streaming_jobs.inventory_stream(spark, landing, collections, inventory, out, checkpoint,
+                                            max_files_per_trigger=1, metrics_name="listed")
+    metrics = [p["observedMetrics"]["listed"] for p in query.recentProgress if p.get("observedMetrics")]
+    landed_rows = sum(listing.file_rows(spark.read.parquet(os.path.join(landing, f))).count()
+                      for f in os.listdir(landing))
+    assert len(metrics) == 4 and sum(m["rows"] for m in metrics) == landed_rows
     # a restart on the same checkpoint finds nothing new and adds nothing
     streaming_jobs.inventory_stream(spark, landing, collections, inventory, out, checkpoint, max_files_per_trigger=1)
     batches = {r.batch_id for r in spark.read.parquet(os.path.join(out, "appended")).select("batch_id").collect()}
