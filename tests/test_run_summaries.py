@@ -77,3 +77,76 @@ def test_download_plan_takes_the_first_rule_that_applies(spark, sf001, odd):
                 assert r.action == "skip" and r.reason is None
             else:
                 assert (r.action, r.offset) == resume[name] and r.reason is None
+
+
+def test_checksum_conflicts_by_hand(spark, sf001, odd):
+    from decimal import Decimal
+
+    from warchest.plans import audit as audit_plan
+
+    for folder in (sf001, odd):
+        listed = {(r.collection_id, r.filename): (r.size, r.sha1)
+                  for r in jobs.first_seen_files(spark, folder).filter(F.col("filetype") == "warc").collect()}
+        inventory = {}
+        for r in audit_plan.parse_rows(jobs.inventory_rows(spark, folder)).filter("ok").collect():
+            cid = r.collection_id
+            if cid and cid.isascii() and cid.isdigit() and int(cid) < 2**63:
+                inventory.setdefault((int(cid), r.filename), []).append((r.size, r.sha1))
+        want = {}
+        for pair, rows in inventory.items():
+            if pair not in listed:
+                continue
+            size, sha1 = listed[pair]
+            bad = [(s, h) for s, h in rows if Decimal(size) != s or (sha1 is not None and h is not None and sha1 != h)]
+            if bad:
+                s, h = min(bad, key=lambda x: (x[0], x[1] is not None, x[1] or ""))
+                want[pair] = (size, s, sha1, h, Decimal(size) != s, sha1 is not None and h is not None and sha1 != h)
+        got = {(r.collection_id, r.filename): (r.listed_size, r.inventory_size, r.listed_sha1, r.inventory_sha1,
+                                                r.size_differs, r.sha1_differs)
+               for r in jobs.checksum_conflicts(spark, folder).collect()}
+        assert got == want
+
+
+# required account fields, in the order reasons name them
+ACCOUNT_FIELDS = [
+    "organization_name", "partner_url", "custom_crawl_schedules_visible", "created_by", "created_date",
+    "last_updated_by", "last_updated_date", "member_since_date", "account_type", "partner_type", "active",
+    "deleted", "hidden", "public_registry_enabled", "invoice_data_budget_in_gbs", "max_concurrent_test_crawls",
+    "annual_subscription_cost", "subscription_currency", "oclc_api_key",
+]
+
+
+def test_land_accounts_reasons_by_hand(spark, sf001, odd):
+    from warchest.sources.tables import read_table
+
+    for folder in (sf001, odd):
+        want = {}
+        for r in read_table(spark, folder, "accounts").collect():
+            reasons = [f for f in ACCOUNT_FIELDS if r[f] is None]
+            for f in ("invoice_data_budget_in_gbs", "max_concurrent_test_crawls"):
+                if r[f] is not None and r[f] < 0:
+                    reasons.append(f"{f}_range")
+            want[(r.id, r.fetched_at)] = reasons
+        got = jobs.land_accounts(spark, folder).collect()
+        assert len(got) == len(want)
+        assert {(r.id, r.fetched_at): list(r.reasons) for r in got} == want
+        assert all(r.valid == (not r.reasons) for r in got)
+
+
+def test_public_collections_are_current_records_without_private_columns(spark, sf001, odd):
+    from warchest.sources.tables import read_table
+
+    for folder in (sf001, odd):
+        raw = read_table(spark, folder, "collections").collect()
+        latest = {}
+        for r in raw:
+            if r.id not in latest or r.fetched_at > latest[r.id].fetched_at:
+                latest[r.id] = r
+        view = jobs.public_collections(spark, folder)
+        hidden = {"created_by", "last_updated_by", "custom_user_agent", "private_access_token", "fetched_at"}
+        assert not hidden & set(view.columns)
+        rows = view.collect()
+        assert sorted(r.id for r in rows) == sorted(latest)
+        for r in rows:
+            for c in view.columns:
+                assert r[c] == latest[r.id][c], (r.id, c)
