@@ -150,3 +150,27 @@ def test_public_collections_are_current_records_without_private_columns(spark, s
         for r in rows:
             for c in view.columns:
                 assert r[c] == latest[r.id][c], (r.id, c)
+
+
+# required collection fields, in the order reasons name them, then the fields that must not be negative
+COLLECTION_FIELDS = [
+    "account", "name", "state", "publicly_visible", "deleted", "oai_exported", "created_by", "created_date",
+    "last_updated_by", "last_updated_date", "num_active_seeds", "num_inactive_seeds", "total_warc_bytes",
+    "private_access_token",
+]
+COLLECTION_UNSIGNED = ["account", "num_active_seeds", "num_inactive_seeds", "total_warc_bytes"]
+
+
+def test_land_collections_reasons_by_hand(spark, sf001, odd):
+    from warchest.sources.tables import read_table
+
+    for folder in (sf001, odd):
+        want = {}
+        for r in read_table(spark, folder, "collections").collect():
+            reasons = [f for f in COLLECTION_FIELDS if r[f] is None]
+            reasons += [f"{f}_range" for f in COLLECTION_UNSIGNED if r[f] is not None and r[f] < 0]
+            want[(r.id, r.fetched_at)] = reasons
+        got = jobs.land_collections(spark, folder).collect()
+        assert len(got) == len(want)
+        assert {(r.id, r.fetched_at): list(r.reasons) for r in got} == want
+        assert all(r.valid == (not r.reasons) for r in got)
