@@ -80,6 +80,21 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_source.land_files(spark, tables_dir)
 
 
+def _landed_files_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed file rows written once as Parquet in the shared checkpoint folder and read back.
+
+    Jobs that read the file rows in several branches (page progress, early stop,
+    incremental build, run summary, end-to-end reconcile) would otherwise scan the
+    nested listing pages and deduplicate them once per branch, since each branch
+    reads other fields; the flat table is scanned per branch with only the
+    columns it needs. The write also cuts the lineage, so a lost executor never
+    recomputes the landing.
+    """
+    path = os.path.join(run_folder(spark, "landed-files"), "files")
+    _files(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_source.read_listing_pages(spark, tables_dir)
 
@@ -113,13 +128,13 @@ def resync_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing page: new and cached warc files, running total and percent."""
     return inventory_plan.page_progress(
-        _pages(spark, tables_dir), _files(spark, tables_dir), inventory_rows(spark, tables_dir)
+        _pages(spark, tables_dir), _landed_files_table(spark, tables_dir), inventory_rows(spark, tables_dir)
     )
 
 
 def early_stop_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages an incremental run reads before it has the expected new files."""
-    pages, files, inv = _pages(spark, tables_dir), _files(spark, tables_dir), inventory_rows(spark, tables_dir)
+    pages, files, inv = _pages(spark, tables_dir), _landed_files_table(spark, tables_dir), inventory_rows(spark, tables_dir)
     plan = inventory_plan.resync_plan(pages, _collections(spark, tables_dir), inv)
     stops = inventory_plan.early_stop_pages(plan, inventory_plan.page_progress(pages, files, inv))
     return stops.select("collection_id", "page", "new_before", "expected_new", "read")
@@ -129,7 +144,7 @@ def build_inventory(spark: SparkSession, tables_dir: str, primary_prefix: str =
                     full: bool = False) -> DataFrame:
     """New inventory rows of an incremental (or full) run, in the 14-column layout."""
     return inventory_plan.build_inventory(
-        _files(spark, tables_dir), _pages(spark, tables_dir), _collections(spark, tables_dir),
+        _landed_files_table(spark, tables_dir), _pages(spark, tables_dir), _collections(spark, tables_dir),
         inventory_rows(spark, tables_dir), primary_prefix, full,
     )
 
@@ -137,7 +152,7 @@ def build_inventory(spark: SparkSession, tables_dir: str, primary_prefix: str =
 def merge_summary(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
     """One-row summary of an incremental inventory run."""
     return inventory_plan.merge_summary(
-        _pages(spark, tables_dir), _files(spark, tables_dir), _collections(spark, tables_dir),
+        _pages(spark, tables_dir), _landed_files_table(spark, tables_dir), _collections(spark, tables_dir),
         inventory_rows(spark, tables_dir), primary_prefix,
     )
 
@@ -196,7 +211,7 @@ def reconcile_end_to_end(spark: SparkSession, tables_dir: str, primary_prefix: s
     """Merge new listed files into the inventory, audit the merge, count outcomes per collection."""
     inv = inventory_rows(spark, tables_dir)
     new_rows = inventory_plan.build_inventory(
-        _files(spark, tables_dir), _pages(spark, tables_dir), _collections(spark, tables_dir), inv,
+        _landed_files_table(spark, tables_dir), _pages(spark, tables_dir), _collections(spark, tables_dir), inv,
         primary_prefix, full,
     )
     merged = inv.unionByName(to_inventory_text(new_rows))
