@@ -92,10 +92,11 @@ def _landed_complete(landed: DataFrame) -> DataFrame:
     return landed.filter(~F.col("name").endswith(PARTIAL_SUFFIX))
 
 
-def local_skip_plan(files: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per file: skip the download when the directory holds the finished file.
+def with_local_skip(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """``files`` with ``landed_length`` and ``skip``: the directory already holds the finished file.
 
-    With an expected sha1 only an exact hash match counts; without one the length decides.
+    With an expected sha1 only an exact hash match counts; without one the length
+    decides. Landed names are unique, so every file keeps exactly one row.
     """
     done = _landed_complete(landed).select(
         F.col("name").alias("_name"), F.col("length").alias("landed_length"), F.col("sha1").alias("_landed_sha1")
@@ -106,11 +107,16 @@ def local_skip_plan(files: DataFrame, landed: DataFrame) -> DataFrame:
         .when(F.col("sha1").isNotNull(), F.coalesce(F.col("_landed_sha1") == F.col("sha1"), F.lit(False)))
         .otherwise(F.coalesce(F.col("landed_length") == F.col("size"), F.lit(False)))
     )
-    return joined.select("filename", "size", "landed_length", skip.alias("skip"))
+    return joined.withColumn("skip", skip).drop("_name", "_landed_sha1")
 
 
-def resume_plan(files: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per file, from its partial download: fresh, resume at an offset, done, stuck or restart.
+def local_skip_plan(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per file: skip the download when the directory holds the finished file (see ``with_local_skip``)."""
+    return with_local_skip(files, landed).select("filename", "size", "landed_length", "skip")
+
+
+def with_resume(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """``files`` with ``part_length``, ``state`` and ``offset`` from each file's partial download.
 
     A partial as long as the file is finalized without a fetch: right hash
     (or none expected) is done, a wrong hash is stuck and fails on every run.
@@ -130,7 +136,12 @@ def resume_plan(files: DataFrame, landed: DataFrame) -> DataFrame:
         .otherwise("resume")
     )
     offset = F.when(state.isin("resume", "done", "stuck"), p).otherwise(F.lit(0)).cast("bigint")
-    return joined.select("filename", "size", "part_length", state.alias("state"), offset.alias("offset"))
+    return joined.withColumn("state", state).withColumn("offset", offset).drop("_part", "_part_sha1")
+
+
+def resume_plan(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per file, from its partial download: fresh, resume at an offset, done, stuck or restart."""
+    return with_resume(files, landed).select("filename", "size", "part_length", "state", "offset")
 
 
 def verify_landed(files: DataFrame, landed: DataFrame) -> DataFrame:
@@ -204,10 +215,9 @@ def unresolvable_files(files: DataFrame, primary_prefix: str) -> DataFrame:
 def download_plan(files: DataFrame, landed: DataFrame, collection: int, primary_prefix: str) -> DataFrame:
     """Plan downloading one collection: unsafe or unresolvable files fail, finished ones skip, the rest
     start fresh, resume, restart, or are done or stuck."""
+    # both decisions are left joins on unique landed names: chained, the files are read once
     chosen = files_to_transfer(files, collection)
-    local = local_skip_plan(chosen, landed).select("filename", "skip")
-    resume = resume_plan(chosen, landed).select("filename", "state", "offset")
-    plan = chosen.join(local, "filename").join(resume, "filename").withColumn(
+    plan = with_resume(with_local_skip(chosen, landed), landed).withColumn(
         "source_url", primary_location("locations", primary_prefix)
     )
     safe = is_safe_local_name("filename")
