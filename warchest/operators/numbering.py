@@ -19,11 +19,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bounds(df: DataFrame, order: list[str], partitions: int) -> list[tuple]:
-    """First key of each range partition but the first, in order."""
+# JSON options that keep timestamps to the microsecond (Spark's default keeps milliseconds)
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def _bounds(df: DataFrame, order: list[str], partitions: int) -> list[Column]:
+    """First key of each range partition but the first, in order, as constant struct columns.
+
+    Any bounds in order give correct numbers, since every row is compared with
+    the same constants; exact ones keep the buckets as even as the range
+    partitions. The keys travel as JSON written and read by Spark itself, so
+    timestamps, decimals and doubles come back exactly, whatever the driver's
+    time zone.
+    """
+    key_type = df.select(F.struct(*order).alias("k")).schema["k"].dataType
     ranged = df.select(*order).repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
-    firsts = ranged.groupBy("_pid").agg(F.min(F.struct(*order)).alias("_first")).orderBy("_pid").collect()
-    return [tuple(r["_first"]) for r in firsts][1:]
+    firsts = (
+        ranged.groupBy("_pid").agg(F.min(F.struct(*order)).alias("_first"))
+        .orderBy("_pid").select(F.to_json("_first", EXACT_JSON).alias("_json")).collect()
+    )
+    return [F.from_json(F.lit(r["_json"]), key_type, EXACT_JSON) for r in firsts][1:]
 
 
 def _bucket(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
@@ -43,11 +61,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
     """
     order = list(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    types = dict(df.select(*order).dtypes)
-    bound_cols = [
-        F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, bound)])
-        for bound in _bounds(df, order, n)
-    ]
+    bound_cols = _bounds(df, order, n)
     key = F.struct(*order)
     bucketed = df.withColumn("_bucket", _bucket(key, bound_cols, 0, len(bound_cols)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
