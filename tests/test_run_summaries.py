@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from warchest import jobs
 from warchest.operators.records import first_per_key
+from warchest.plans.inventory import LISTING_ORDER
 from warchest.sources import listing
 
 
@@ -79,6 +80,34 @@ def test_download_plan_takes_the_first_rule_that_applies(spark, sf001, odd):
                 assert (r.action, r.offset) == resume[name] and r.reason is None
 
 
+def test_mirror_plan_sums_each_collections_download_plan(spark, sf001, odd):
+    from collections import Counter
+
+    for folder in (sf001, odd):
+        mirror = {r.collection_id: r for r in jobs.mirror_plan(spark, folder).collect()}
+        assert mirror
+        # first valid warc listing of each (page collection, filename), by the listing order
+        first = {}
+        rows = listing.land_files(spark, folder).filter("valid").filter(F.col("filetype") == "warc")
+        for r in rows.select("page_collection_id", "filename", "size", *LISTING_ORDER).collect():
+            key, order = (r.page_collection_id, r.filename), tuple(r[c] for c in LISTING_ORDER)
+            if key not in first or order < first[key][0]:
+                first[key] = (order, r.size)
+        listed = Counter(c for c, _ in first)
+        assert {c: r.files for c, r in mirror.items()} == dict(listed)
+        # every collection's row is the sum of that collection's own download plan
+        for collection, row in mirror.items():
+            plan = jobs.download_plan(spark, folder, collection).collect()
+            sizes = {name: size for (c, name), (_, size) in first.items() if c == collection}
+            actions = Counter(r.action for r in plan)
+            for action in ("failed", "skip", "fresh", "resume", "restart", "done", "stuck"):
+                assert row[action] == actions[action], (collection, action)
+            fetched = [r for r in plan if r.action in ("fresh", "resume", "restart")]
+            assert row.to_fetch == len(fetched)
+            assert row.bytes_to_move == sum(sizes[r.filename] - r.offset for r in fetched)
+            assert row.listed_bytes == sum(sizes.values())
+
+
 def test_checksum_conflicts_by_hand(spark, sf001, odd):
     from decimal import Decimal
 

@@ -363,6 +363,11 @@ def download_plan(spark: SparkSession, tables_dir: str, collection: int = 10007,
     return transfer_plan.download_plan(_files(spark, tables_dir), _landed(spark, tables_dir), collection, primary_prefix)
 
 
+def mirror_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
+    """Per collection: what downloading every collection would fail, skip, finish or fetch, and the bytes to move."""
+    return transfer_plan.mirror_plan(_files(spark, tables_dir), _landed(spark, tables_dir), primary_prefix)
+
+
 def sync_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX,
               as_of=DEFAULT_AS_OF, years: int = audit_plan.DEFAULT_RETENTION_YEARS,
               key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:

@@ -26,14 +26,33 @@ from warchest.plans.audit import DEFAULT_KEY_PREFIX
 from warchest.plans.inventory import LISTING_ORDER, WARC
 
 
+def _first_listings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    payload = [c for c in ("size", "sha1", "locations", "page_collection_id") if c not in keys]
+    firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*payload), F.struct(*LISTING_ORDER)).alias("_f"))
+    return firsts.select(*keys, *[F.col("_f")[c].alias(c) for c in payload])
+
+
+def _warc_rows(files: DataFrame) -> DataFrame:
+    return files.filter("valid").filter(F.col("filetype") == WARC)
+
+
 def files_to_transfer(files: DataFrame, collection: int | None = None) -> DataFrame:
     """Valid listed warc files, one per filename: the first listing gives size, sha1, locations."""
-    rows = files.filter("valid").filter(F.col("filetype") == WARC)
+    rows = _warc_rows(files)
     if collection is not None:
         rows = rows.filter(F.col("page_collection_id") == F.lit(collection))
-    payload = ["size", "sha1", "locations", "page_collection_id"]
-    firsts = rows.groupBy("filename").agg(F.min_by(F.struct(*payload), F.struct(*LISTING_ORDER)).alias("_f"))
-    return firsts.select("filename", *[F.col("_f")[c].alias(c) for c in payload])
+    return _first_listings(rows, ["filename"])
+
+
+def collection_files_to_transfer(files: DataFrame) -> DataFrame:
+    """Valid listed warc files, one per (page collection, filename): what each collection's download fetches.
+
+    The same file listed under two collections is planned once for each, as a
+    download of either collection alone would. Keyed by collection and name, a
+    collection holding a third of all rows still spreads over many tasks, and
+    repeated listings are folded map-side before the shuffle.
+    """
+    return _first_listings(_warc_rows(files), ["page_collection_id", "filename"])
 
 
 def _as_column(c: Column | str) -> Column:
@@ -102,14 +121,34 @@ def with_local_skip(files: DataFrame, landed: DataFrame) -> DataFrame:
         F.col("name").alias("_name"), F.col("length").alias("landed_length"), F.col("sha1").alias("_landed_sha1")
     )
     joined = files.join(done, F.col("filename") == F.col("_name"), "left")
-    skip = (
-        F.when(F.col("_name").isNull(), False)
-        .when(F.col("sha1").isNotNull(), F.coalesce(F.col("_landed_sha1") == F.col("sha1"), F.lit(False)))
-        .otherwise(F.coalesce(F.col("landed_length") == F.col("size"), F.lit(False)))
-    )
+    skip = _skip_rule(F.col("_name").isNotNull(), F.col("landed_length"), F.col("_landed_sha1"))
     return joined.withColumn("skip", skip).drop("_name", "_landed_sha1")
 
 
+def _skip_rule(present: Column, length: Column, digest: Column) -> Column:
+    """Skip the download: with an expected sha1 only a hash match counts, without one the length decides."""
+    return (
+        F.when(~present, False)
+        .when(F.col("sha1").isNotNull(), F.coalesce(digest == F.col("sha1"), F.lit(False)))
+        .otherwise(F.coalesce(length == F.col("size"), F.lit(False)))
+    )
+
+
+def _resume_rule(present: Column, p: Column, digest: Column) -> tuple[Column, Column]:
+    """State and offset of a file from its partial download (length ``p``, sha1 ``digest``)."""
+    n = F.col("size")
+    state = (
+        F.when(~present, "fresh")
+        .when(p > n, "restart")
+        .when((p == n) & (F.col("sha1").isNull() | (F.col("sha1") == digest)), "done")
+        .when(p == n, "stuck")
+        .when(p == 0, "fresh")
+        .otherwise("resume")
+    )
+    offset = F.when(state.isin("resume", "done", "stuck"), p).otherwise(F.lit(0)).cast("bigint")
+    return state, offset
+
+
 def local_skip_plan(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Per file: skip the download when the directory holds the finished file (see ``with_local_skip``)."""
     return with_local_skip(files, landed).select("filename", "size", "landed_length", "skip")
@@ -126,19 +165,43 @@ def with_resume(files: DataFrame, landed: DataFrame) -> DataFrame:
         F.col("name").alias("_part"), F.col("length").alias("part_length"), F.col("sha1").alias("_part_sha1")
     )
     joined = files.join(parts, partial_name("filename") == F.col("_part"), "left")
-    p, n = F.col("part_length"), F.col("size")
-    state = (
-        F.when(F.col("_part").isNull(), "fresh")
-        .when(p > n, "restart")
-        .when((p == n) & (F.col("sha1").isNull() | (F.col("sha1") == F.col("_part_sha1"))), "done")
-        .when(p == n, "stuck")
-        .when(p == 0, "fresh")
-        .otherwise("resume")
-    )
-    offset = F.when(state.isin("resume", "done", "stuck"), p).otherwise(F.lit(0)).cast("bigint")
+    state, offset = _resume_rule(F.col("_part").isNotNull(), F.col("part_length"), F.col("_part_sha1"))
     return joined.withColumn("state", state).withColumn("offset", offset).drop("_part", "_part_sha1")
 
 
+def landed_by_file(landed: DataFrame) -> DataFrame:
+    """The download directory as one row per file: its finished copy and its partial download, if any.
+
+    ``name.part`` is the partial of ``name``; every other name is a finished
+    copy. Landed names are unique, so a file has at most one of each, and one
+    join with this table gives what the finished-copy and partial joins give
+    together, shuffling the files once instead of twice.
+    """
+    is_part = F.col("name").endswith(PARTIAL_SUFFIX)
+    base = F.when(is_part, F.col("name").substr(F.lit(1), F.length("name") - len(PARTIAL_SUFFIX))).otherwise(F.col("name"))
+    copy = F.struct("length", "sha1")
+    return landed.select(
+        base.alias("_file"), F.when(~is_part, copy).alias("_done"), F.when(is_part, copy).alias("_partial")
+    ).groupBy("_file").agg(F.max("_done").alias("_done"), F.max("_partial").alias("_partial"))
+
+
+def with_landed(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """``files`` with the local skip (``landed_length``, ``skip``) and the resume state (``part_length``,
+    ``state``, ``offset``) from one join with ``landed_by_file``; same rules as ``with_local_skip`` and
+    ``with_resume``."""
+    joined = files.join(landed_by_file(landed), F.col("filename") == F.col("_file"), "left")
+    done, part = F.col("_done"), F.col("_partial")
+    state, offset = _resume_rule(part.isNotNull(), part["length"], part["sha1"])
+    return joined.select(
+        *files.columns,
+        done["length"].alias("landed_length"),
+        _skip_rule(done.isNotNull(), done["length"], done["sha1"]).alias("skip"),
+        part["length"].alias("part_length"),
+        state.alias("state"),
+        offset.alias("offset"),
+    )
+
+
 def resume_plan(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Per file, from its partial download: fresh, resume at an offset, done, stuck or restart."""
     return with_resume(files, landed).select("filename", "size", "part_length", "state", "offset")
@@ -212,14 +275,22 @@ def unresolvable_files(files: DataFrame, primary_prefix: str) -> DataFrame:
     )
 
 
+# what a download does with a file, in the order the plan's rules name them
+DOWNLOAD_ACTIONS = ("failed", "skip", "fresh", "resume", "restart", "done", "stuck")
+# the actions that fetch bytes from the source
+FETCH_ACTIONS = ("fresh", "resume", "restart")
+
+
 def download_plan(files: DataFrame, landed: DataFrame, collection: int, primary_prefix: str) -> DataFrame:
     """Plan downloading one collection: unsafe or unresolvable files fail, finished ones skip, the rest
     start fresh, resume, restart, or are done or stuck."""
-    # both decisions are left joins on unique landed names: chained, the files are read once
-    chosen = files_to_transfer(files, collection)
-    plan = with_resume(with_local_skip(chosen, landed), landed).withColumn(
-        "source_url", primary_location("locations", primary_prefix)
-    )
+    plan = _download_actions(files_to_transfer(files, collection), landed, primary_prefix)
+    return plan.select("filename", "source_url", "action", "reason", "offset")
+
+
+def _download_actions(chosen: DataFrame, landed: DataFrame, primary_prefix: str) -> DataFrame:
+    """Chosen files with ``source_url``, ``action``, ``reason`` and ``offset``; the first rule that applies wins."""
+    plan = with_landed(chosen, landed).withColumn("source_url", primary_location("locations", primary_prefix))
     safe = is_safe_local_name("filename")
     action = (
         F.when(~safe, "failed")
@@ -229,7 +300,28 @@ def download_plan(files: DataFrame, landed: DataFrame, collection: int, primary_
     )
     reason = F.when(~safe, "unsafe_name").when(F.col("source_url").isNull(), "no_primary_location")
     offset = F.when(action.isin("fresh", "resume", "restart", "done", "stuck"), F.col("offset"))
-    return plan.select("filename", "source_url", action.alias("action"), reason.alias("reason"), offset.alias("offset"))
+    return plan.select(*chosen.columns, "source_url", action.alias("action"), reason.alias("reason"),
+                       offset.alias("offset"))
+
+
+def mirror_plan(files: DataFrame, landed: DataFrame, primary_prefix: str) -> DataFrame:
+    """Download plans of every collection at once, summed per collection.
+
+    Per collection: files planned, how many each action takes, the files to
+    fetch, listed bytes and bytes still to move (size less the resume offset of
+    every fetched file). Each file is decided as the collection's own download
+    plan decides it; the sums are partial aggregates per task, so a collection
+    with most of the files never gathers its rows in one place.
+    """
+    plan = _download_actions(collection_files_to_transfer(files), landed, primary_prefix)
+    fetch = F.col("action").isin(*FETCH_ACTIONS)
+    return plan.groupBy(F.col("page_collection_id").alias("collection_id")).agg(
+        F.count(F.lit(1)).alias("files"),
+        *[F.count_if(F.col("action") == a).alias(a) for a in DOWNLOAD_ACTIONS],
+        F.count_if(fetch).alias("to_fetch"),
+        F.sum("size").cast("bigint").alias("listed_bytes"),
+        F.sum(F.when(fetch, F.col("size") - F.col("offset")).otherwise(F.lit(0))).cast("bigint").alias("bytes_to_move"),
+    )
 
 
 def sync_plan(queue: DataFrame, objects: DataFrame, primary_prefix: str,
