@@ -203,3 +203,33 @@ def test_land_collections_reasons_by_hand(spark, sf001, odd):
         assert len(got) == len(want)
         assert {(r.id, r.fetched_at): list(r.reasons) for r in got} == want
         assert all(r.valid == (not r.reasons) for r in got)
+
+
+def test_bucket_growth_by_hand(spark):
+    import datetime as dt
+
+    from warchest.plans.audit import bucket_growth
+
+    day1, day2 = dt.datetime(2024, 1, 1, 23, 59), dt.datetime(2024, 1, 2, 0, 1)
+    schema = ("key string, content_length bigint, metadata map<string,string>, lookup_error string, "
+              "last_modified timestamp, storage_class string")
+    rows = [
+        ("warcs/a", 10, None, None, day1, "STANDARD"),
+        ("warcs/b", 5, {}, None, day1.replace(hour=1), "STANDARD"),
+        ("warcs/c", 7, None, None, day2, "STANDARD"),
+        ("warcs/d", None, None, "timeout", day2, "STANDARD"),  # lookup failed: not counted
+        ("warcs/e", -1, None, None, day2, "STANDARD"),  # negative length: not counted
+        ("", 3, None, None, day2, "STANDARD"),  # no key: not counted
+        ("warcs/f", 4, None, None, None, "STANDARD"),  # no day: its own group, first in the running total
+        ("warcs/g", 2, None, None, day2, None),  # no class: its own group
+        ("warcs/h", 0, None, None, day2, "GLACIER"),
+    ]
+    got = {(r.day, r.storage_class): (r.objects, r.bytes, r.stored_bytes)
+           for r in bucket_growth(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {
+        (None, "STANDARD"): (1, 4, 4),
+        (day1.date(), "STANDARD"): (2, 15, 19),
+        (day2.date(), "STANDARD"): (1, 7, 26),
+        (day2.date(), None): (1, 2, 2),
+        (day2.date(), "GLACIER"): (1, 0, 0),
+    }

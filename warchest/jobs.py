@@ -307,6 +307,11 @@ def land_bucket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucket_source.land_bucket_report(read_table(spark, tables_dir, "bucket_objects"))
 
 
+def bucket_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and storage class: objects and bytes written to the destination, with the running total."""
+    return audit_plan.bucket_growth(read_table(spark, tables_dir, "bucket_objects"))
+
+
 def store_skip_plan(spark: SparkSession, tables_dir: str,
                     key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
     """Per file: skip, upload, refuse or error against the bucket."""

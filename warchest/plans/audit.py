@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warchest.functions.names import bucket_location, destination_key
 from warchest.functions.text import is_blank, is_rfc3339, is_u64_text, parse_rfc3339, parse_u64
 from warchest.schemas import INVENTORY_COLUMNS
+from warchest.sources.bucket import object_reason
 
 DEFAULT_KEY_PREFIX = "warcs/"
 DEFAULT_RETENTION_YEARS = 5
@@ -195,3 +196,24 @@ def per_collection_outcomes(audited: DataFrame) -> DataFrame:
     return outcome_counts(audited, "collection_id").select(
         "collection_id", "rows", *OUTCOMES
     )
+
+
+def bucket_growth(objects: DataFrame) -> DataFrame:
+    """Objects and bytes written to the destination per day of ``last_modified`` and storage class.
+
+    Only rows that can answer a lookup count (see ``land_bucket_report``); a
+    missing day or class is its own group, never dropped. ``stored_bytes`` is
+    the running total of the class up to and including the day (missing days
+    first), the figure capacity planning reads. The daily sums are partial
+    aggregates per task, so a busy day or class never gathers in one place; the
+    running total then reads only the daily rows, which grow with the calendar,
+    not with the objects.
+    """
+    daily = objects.filter(object_reason().isNull()).groupBy(
+        F.to_date("last_modified").alias("day"), "storage_class"
+    ).agg(F.count(F.lit(1)).alias("objects"), F.sum("content_length").cast("bigint").alias("bytes"))
+    to_date = Window.partitionBy("storage_class").orderBy(F.col("day").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return daily.select("day", "storage_class", "objects", "bytes",
+                        F.sum("bytes").over(to_date).cast("bigint").alias("stored_bytes"))
