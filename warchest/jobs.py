@@ -365,7 +365,8 @@ def unresolvable_files(spark: SparkSession, tables_dir: str,
 def download_plan(spark: SparkSession, tables_dir: str, collection: int = 10007,
                   primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
     """Per file of one collection: failed, skip, fresh, resume, restart, done or stuck."""
-    return transfer_plan.download_plan(_files(spark, tables_dir), _landed(spark, tables_dir), collection, primary_prefix)
+    files = listing_source.land_files(spark, tables_dir, collection)
+    return transfer_plan.download_plan(files, _landed(spark, tables_dir), collection, primary_prefix)
 
 
 def mirror_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:

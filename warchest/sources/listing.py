@@ -50,9 +50,17 @@ FILE_COLUMNS = [
 ]
 
 
-def read_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed pages, exact copies once (a copy repeats ``page_url`` and ``fetched_at``)."""
-    return drop_copies(read_table(spark, tables_dir, "listing_pages"), ["page_url", "fetched_at"])
+def read_listing_pages(spark: SparkSession, tables_dir: str, collection: int | None = None) -> DataFrame:
+    """Landed pages, exact copies once (a copy repeats ``page_url`` and ``fetched_at``).
+
+    With ``collection``, only that collection's pages. Copies are exact, so the
+    filter runs before they are dropped and reaches the Parquet scan, which then
+    skips row groups of other collections.
+    """
+    pages = read_table(spark, tables_dir, "listing_pages")
+    if collection is not None:
+        pages = pages.filter(F.col("collection_id") == F.lit(collection))
+    return drop_copies(pages, ["page_url", "fetched_at"])
 
 
 def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
@@ -142,9 +150,10 @@ def file_rows(pages: DataFrame) -> DataFrame:
     return flat.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("checksums")
 
 
-def land_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every listed file row of the landed pages (copies of pages once), flagged."""
-    return file_rows(read_listing_pages(spark, tables_dir))
+def land_files(spark: SparkSession, tables_dir: str, collection: int | None = None) -> DataFrame:
+    """Every listed file row of the landed pages (copies of pages once), flagged; with ``collection``,
+    only the rows of that collection's pages."""
+    return file_rows(read_listing_pages(spark, tables_dir, collection))
 
 
 def valid_files(spark: SparkSession, tables_dir: str) -> DataFrame:
