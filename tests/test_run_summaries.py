@@ -80,11 +80,14 @@ def test_download_plan_takes_the_first_rule_that_applies(spark, sf001, odd):
                 assert (r.action, r.offset) == resume[name] and r.reason is None
 
 
-def test_mirror_plan_sums_each_collections_download_plan(spark, sf001, odd):
+def test_mirror_rows_are_each_collections_download_plan(spark, sf001, odd):
     from collections import Counter
 
     for folder in (sf001, odd):
         mirror = {r.collection_id: r for r in jobs.mirror_plan(spark, folder).collect()}
+        mirror_files = {}
+        for r in jobs.mirror_files(spark, folder).collect():
+            mirror_files.setdefault(r.collection_id, set()).add((r.filename, r.source_url, r.action, r.reason, r.offset))
         assert mirror
         # first valid warc listing of each (page collection, filename), by the listing order
         first = {}
@@ -98,6 +101,8 @@ def test_mirror_plan_sums_each_collections_download_plan(spark, sf001, odd):
         # every collection's row is the sum of that collection's own download plan
         for collection, row in mirror.items():
             plan = jobs.download_plan(spark, folder, collection).collect()
+            assert mirror_files[collection] == {tuple(r) for r in plan}
+            assert len(plan) == row.files
             sizes = {name: size for (c, name), (_, size) in first.items() if c == collection}
             actions = Counter(r.action for r in plan)
             for action in ("failed", "skip", "fresh", "resume", "restart", "done", "stuck"):

@@ -369,6 +369,11 @@ def download_plan(spark: SparkSession, tables_dir: str, collection: int = 10007,
     return transfer_plan.download_plan(files, _landed(spark, tables_dir), collection, primary_prefix)
 
 
+def mirror_files(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
+    """Per collection and file: what downloading every collection would do with it."""
+    return transfer_plan.mirror_files(_files(spark, tables_dir), _landed(spark, tables_dir), primary_prefix)
+
+
 def mirror_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
     """Per collection: what downloading every collection would fail, skip, finish or fetch, and the bytes to move."""
     return transfer_plan.mirror_plan(_files(spark, tables_dir), _landed(spark, tables_dir), primary_prefix)

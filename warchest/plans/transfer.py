@@ -304,6 +304,14 @@ def _download_actions(chosen: DataFrame, landed: DataFrame, primary_prefix: str)
                        offset.alias("offset"))
 
 
+def mirror_files(files: DataFrame, landed: DataFrame, primary_prefix: str) -> DataFrame:
+    """Download plans of every collection at once, one row per (collection, file): the work list of a
+    full mirror. Each collection's rows are what its own ``download_plan`` gives."""
+    plan = _download_actions(collection_files_to_transfer(files), landed, primary_prefix)
+    return plan.select(F.col("page_collection_id").alias("collection_id"), "filename", "source_url", "action",
+                       "reason", "offset")
+
+
 def mirror_plan(files: DataFrame, landed: DataFrame, primary_prefix: str) -> DataFrame:
     """Download plans of every collection at once, summed per collection.
 
