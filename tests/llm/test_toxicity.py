@@ -21,7 +21,7 @@ def test_held_out_labels(spark, data_root):
 
 def test_odd_rows(spark):
     # "grumbly" stands for an insult in these made-up texts
-    rows = [("you grumbly person", 1)] * 20 + [("a person like you", 0), ("some other words", None)] * 40 + [(None, 1)]
+    rows = [("you grumbly person", 1)] * 20 + [("a person like you", 0), ("some other words", None)] * 120 + [(None, 1)]
     df = spark.createDataFrame(rows, "text string, toxic int")
     model = train_toxicity(df)
     odd = spark.createDataFrame([("so GRUMBLY!", 1), ("so nice", 2), (None, 3), ("", 4), ("words " * 100000, 5)],
