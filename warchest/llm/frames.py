@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A table is sent whole to every task up to this many rows; beyond, both sides are shuffled.
@@ -25,3 +28,25 @@ def join_table(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -
     """
     small = table.limit(MOST_SENT + 1).count() <= MOST_SENT
     return rows.join(F.broadcast(table) if small else table, on, how)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a job's shuffle files are deleted when it ends, not when memory runs low.
+
+    For jobs whose result is written down: operators of many steps then hold the shuffles of one
+    step at a time on the executors' disks.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, without the plan that made it."""
+    with short_lived_shuffles(df.sparkSession):
+        return df.checkpoint()

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warchest.llm.frames import free_name
+from warchest.llm.frames import free_name, short_lived_shuffles
 from warchest.llm.rolling import mix, sliding_least, substring_hashes
 from warchest.llm.words import text_buffer
 from warchest.session import run_folder
@@ -206,8 +206,10 @@ def _blocks(text: np.ndarray, row: int, start: np.ndarray, n: np.ndarray, pivot:
         begin = np.maximum(s[owner], p[owner] + block * width)
         end = np.minimum(e[owner], p[owner] + (block + 1) * width)
         core_at = p[owner] + block * width + width - 1 - low
-        yield {"core": mix(cores[core_at]),
-               "whole": _joined(windows, begin - low, end - low), "row": np.full(len(owner), row),
+        whole = _joined(windows, begin - low, end - low)
+        # a single window is its own core: a few bits of it only deal the rows out
+        yield {"core": mix(cores[core_at]) if width > 1 else whole & np.uint64(0xFFFF),
+               "whole": whole, "row": np.full(len(owner), row),
                "start": begin, "n": end - begin, "pivot": p[owner]}
         at = until
 
@@ -306,7 +308,8 @@ class SuffixArrays:
         if not last:
             kept = kept | (F.col("state") < STAYS)
             self.levels.append((size, path))
-        scanned.where(kept).write.parquet(path)
+        with short_lived_shuffles(self.spark):
+            scanned.where(kept).write.parquet(path)
         return self.spark.read.schema(_ROW).parquet(path).where(kind.isin(REPEAT, OPEN)).select(
             "doc", "mark", "start", "n", "pivot", (kind == OPEN).alias("open"))
 
@@ -345,8 +348,11 @@ def repeated_bytes(texts: DataFrame, batches: int = 2) -> DataFrame:
         entries = texts.join(opened.hint("shuffle_hash"), ["doc", "mark"]).select(
             "doc", "mark", "text", "opened").mapInArrow(_cut(width), _ROW)
         kind = F.col("state").bitwiseAND(F.lit(3))
-        rows = _scanned(entries).where(kind != FIRST).select(
-            "doc", "mark", "start", "n", "pivot", (kind == OPEN).alias("open")).checkpoint()
+        path = f"{arrays.folder}/blocks-of-{width}"
+        with short_lived_shuffles(spark):
+            _scanned(entries).where(kind != FIRST if width > 1 else kind == REPEAT).select(
+                "doc", "mark", "start", "n", "pivot", (kind == OPEN).alias("open")).write.parquet(path)
+        rows = spark.read.parquet(path)
         repeats = repeats.unionByName(rows.where(~F.col("open")).select("doc", "mark", "start", "n"))
     return repeats.groupBy("doc", "mark").agg(
         F.collect_list(F.struct("start", "n")).alias("repeats"))
