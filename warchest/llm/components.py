@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from warchest.llm.frames import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is its least node.
@@ -15,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     to the checkpoint folder. Links with a null end and links from a node to itself are left out.
     """
     edges = links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().transform(stored)
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -25,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         joined = edges.join(least, "a")
         edges = (joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .unionByName(least.withColumnRenamed("least", "b")).distinct().checkpoint())
+                 .unionByName(least.withColumnRenamed("least", "b")).distinct().transform(stored))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warchest.llm.frames import free_name, join_table
+from warchest.llm.frames import free_name, join_table, stored
 from warchest.session import checkpoint_root
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -49,7 +49,7 @@ def _tokens(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """
     places = windows.select("key").distinct().select(
         "key", F.posexplode(F.split("key", " ")).alias("at", "word"))
-    vocabulary = places.select("word").distinct().checkpoint()
+    vocabulary = places.select("word").distinct().transform(stored)
     spoken = texts.select(F.explode(words_of(F.col("text"))).alias("word"))
     counts = join_table(spoken, vocabulary, "word").groupBy("word").agg(F.count("*").alias("n"))
     ranked = places.join(counts, "word", "left").groupBy("key").agg(
@@ -76,8 +76,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         doc: F.coalesce(F.col(f"`{id_column}`").cast("string"), F.lit("")), mark: F.xxhash64(text)})
     texts = keyed.select(F.col(doc).alias("doc"), F.col(mark).alias("mark"), text.alias("text"))
 
-    windows = _windows(benchmark, item_column, item_text_column, width).checkpoint()
-    tokens = _tokens(texts, windows).checkpoint()
+    windows = _windows(benchmark, item_column, item_text_column, width).transform(stored)
+    tokens = _tokens(texts, windows).transform(stored)
 
     words = texts.withColumn("words", words_of(F.col("text")))
     spoken = words.select("doc", "mark", F.size("words").alias("n"),
@@ -92,7 +92,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         p["start"].alias("start"), p["size"].alias("size"),
         F.array_join(F.slice("words", p["start"] + 1, p["size"]), " ").alias("key")))
     found = (words.join(starts, ["doc", "mark"]).select("doc", "mark", F.inline(passages))
-             .join(windows.select("key").distinct(), "key", "left_semi").distinct().checkpoint())
+             .join(windows.select("key").distinct(), "key", "left_semi").distinct().transform(stored))
 
     # words covered by overlapping windows count once: add what reaches past the ones before
     spans = F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("stop"))))

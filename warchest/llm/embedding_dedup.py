@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warchest.llm.components import connected_components
+from warchest.llm.frames import stored
 from warchest.session import checkpoint_root
 
 PROBES = 12
@@ -200,7 +201,7 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     size = common["length"]
     rows = rows.withColumn("class", F.when(F.col("length") == size, F.xxhash64("x")))
     classes = rows.where("class is not null").groupBy("class").agg(
-        F.count("*").alias("copies"), F.min("vec_id").alias("first"), F.first("x").alias("x")).checkpoint()
+        F.count("*").alias("copies"), F.min("vec_id").alias("first"), F.first("x").alias("x")).transform(stored)
 
     total = classes.count()
     drawn = classes.where(F.rand(9) < sample / total).select("x").limit(2 * sample).toArrow()
@@ -239,7 +240,7 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
              .withColumn("home", F.col("home") & (F.col("home_block") == own("home_blocks")))
              .withColumn("asks", F.col("query_block") == own("query_blocks")).select(*columns))
     links = (cells.repartition(*columns[:3]).sortWithinPartitions(*columns[:3])
-             .mapInArrow(_searcher(quantiser, threshold), "a long, n long, b long").checkpoint())
+             .mapInArrow(_searcher(quantiser, threshold), "a long, n long, b long").transform(stored))
 
     counts = links.groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("others"))
     groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "class")

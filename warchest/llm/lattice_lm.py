@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warchest.llm.frames import free_name
+from warchest.llm.frames import free_name, stored
 from warchest.llm.rolling import BYTE_VALUES, mix
 from warchest.llm.words import LOWER, SPACED_WORD, slices, text_buffer, words_of
 from warchest.session import checkpoint_root
@@ -198,7 +198,7 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary_file: str, id_column:
         F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(_LAST_ID)).alias("doc"),
         F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"), F.col(taught).alias("learn"))
     vocabulary = texts.select("text", "learn").mapInArrow(
-        _count, "key long, word binary, n long").groupBy("key", "word").agg(F.sum("n").alias("n")).checkpoint()
+        _count, "key long, word binary, n long").groupBy("key", "word").agg(F.sum("n").alias("n")).transform(stored)
     words, distinct, once = vocabulary.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
     ends = texts.where("learn").count()
@@ -207,7 +207,7 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary_file: str, id_column:
     pieces = Pieces.read(vocabulary_file)
     for _ in range(ROUNDS if words else 0):
         pieces = _fit(vocabulary, pieces)
-    scores = _word_scores(vocabulary, pieces, totals).checkpoint()
+    scores = _word_scores(vocabulary, pieces, totals).transform(stored)
     return _sums(texts, scores, totals).select(
         F.when(F.col("doc") != _LAST_ID, F.col("doc")).alias("doc_id"), F.col("learn").alias("learnt"),
         "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")

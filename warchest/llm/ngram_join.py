@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warchest.llm.components import connected_components
-from warchest.llm.frames import free_name
+from warchest.llm.frames import free_name, stored
 from warchest.llm.rolling import mix
 from warchest.llm.words import LOWER, TEXT_WORD, slices, text_buffer, words_of
 from warchest.session import checkpoint_root
@@ -222,10 +222,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.col(doc).alias("doc"), F.col(mark).alias("mark"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
     signed = texts.mapInArrow(
         _signer(prefix_length(threshold)),
-        "doc long, mark long, set_id long, size int, trees array<int>").checkpoint()
+        "doc long, mark long, set_id long, size int, trees array<int>").transform(stored)
     classes = signed.where("size > 0").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "mark")).alias("first"),
-        F.first("trees").alias("trees")).checkpoint()
+        F.first("trees").alias("trees")).transform(stored)
 
     filed = classes.select("set_id", "trees", F.posexplode("trees").alias("tree", "prefix"))
     tree_keys = [F.col("trees")[k] for k in range(TREES)]
@@ -243,7 +243,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         _deal, "tree int, prefix int, low int, high int, set_id long, copies long, block int, "
                "trees array<int>, shingles binary")
     links = (members.repartition(*cell).sortWithinPartitions(*cell)
-             .mapInArrow(_comparer(threshold), "a long, n long, b long").checkpoint())
+             .mapInArrow(_comparer(threshold), "a long, n long, b long").transform(stored))
 
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("others"))
     groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_id")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warchest.llm.frames import free_name
+from warchest.llm.frames import free_name, stored
 from warchest.session import checkpoint_root
 
 _STEP = 12
@@ -41,12 +41,12 @@ def assign_shards(rows: DataFrame, key_columns: list[str], size: Column, limit:
     place = F.xxhash64(F.monotonically_increasing_id())
     half = lambda value: F.substring(F.lpad(F.bin(value), 64, "0"), 1, _BITS // 2)
     kept = rows.withColumns({weight: F.coalesce(size.cast("long"), F.lit(0)),
-                             bits: F.concat(half(key), half(place))}).checkpoint()
+                             bits: F.concat(half(key), half(place))}).transform(stored)
 
     waiting = kept.select(F.col(bits).alias("bits"), F.col(weight).alias("weight"))
     directory = []
     for depth in range(0, _BITS, _STEP):
-        cells = _cells(waiting, depth, limit).checkpoint()
+        cells = _cells(waiting, depth, limit).transform(stored)
         directory.append((depth + _STEP, cells.where("shard is not null")))
         too_large = cells.where("shard is null").select("cell")
         if too_large.isEmpty():

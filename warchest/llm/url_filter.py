@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warchest.llm.frames import free_name, join_table
+from warchest.llm.frames import free_name, join_table, stored
 from warchest.session import checkpoint_root
 
 ORDER = 4
@@ -116,10 +116,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: s
     unseen = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     count = lambda verdict: F.count_if((F.col("verdict") == verdict) & ~unseen)
     grams = _grams(urls).groupBy("gram").agg(
-        count("allow").alias("accepted"), count("block").alias("rejected")).checkpoint()
-    model = _character_model(grams).checkpoint()
+        count("allow").alias("accepted"), count("block").alias("rejected")).transform(stored)
+    model = _character_model(grams).transform(stored)
     scores = join_table(_grams(urls), model, "gram").groupBy("url", "verdict").agg(
-        F.avg("gain").alias("score")).checkpoint()
+        F.avg("gain").alias("score")).transform(stored)
     limit = _best_limit(scores.where(unseen & F.col("verdict").isNotNull()).select(
         "score", (F.col("verdict") == "allow").alias("accepted")))
 
