@@ -62,8 +62,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' token ids, ready for training."""
-    encoded = encode_column(docs, tokenizer_file("word_bpe_49k.json"))
-    return encoded.select("doc_id", "lang", "source", F.size("bpe.ids").alias("n_tokens"), F.col("bpe.ids").alias("ids"))
+    encoded = encode_column(docs, tokenizer_file("word_bpe_49k.json"), parts=("n_tokens", "ids"), keep_text=False)
+    return encoded.select("doc_id", "lang", "source", "bpe.n_tokens", "bpe.ids")
 
 
 STAGES = [

@@ -33,7 +33,8 @@ def test_same_ids_and_decoded_texts(spark, file):
         assert row.bpe.ids == encoding.ids, row.text
         assert row.bpe.decoded == library.decode(encoding.ids, skip_special_tokens=False)
         assert row.ids == "x"
-    digests = encode_column(df, file, digests=True).orderBy("n").first().bpe
+    digests = encode_column(
+        df, file, parts=("n_tokens", "ids_sha256"), keep_text=False).orderBy("n").first().bpe
     ids = b"".join(k.to_bytes(4, "little") for k in want[0].ids)
-    assert (digests.n_tokens, bytes(digests.ids_sha256)) == (len(want[0].ids), hashlib.sha256(ids).digest())
+    assert (digests.n_tokens, digests.ids_sha256) == (len(want[0].ids), hashlib.sha256(ids).hexdigest())
     assert encode_column(df.limit(0), file).count() == 0

@@ -17,17 +17,21 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_TOKENS = {"ids": "array<int>", "decoded": "string"}
-_DIGESTS = {"n_tokens": "bigint", "ids_sha256": "binary", "decoded_sha256": "binary"}
+from warchest.llm.frames import free_name
+from warchest.llm.words import slices
+
+_PARTS = {"ids": T.ArrayType(T.IntegerType()), "decoded": T.StringType(), "n_tokens": T.LongType(),
+          "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}
 _SPACES = r"[\t-\r \x85\xa0  -     　]"
 _NO_RANK = np.int64(1) << 40
 #: Chunks whose ids a task remembers before it starts anew, so that its memory stays bounded.
-_MOST_KNOWN = 500_000
+_MOST_KNOWN = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -200,42 +204,51 @@ def _tokenizer(source: str) -> Tokenizer:
     return Tokenizer(source)
 
 
-def _groups(texts: list[str], limit: int = 8 << 20) -> Iterator[list[str]]:
-    group, held = [], 0
-    for text in texts:
-        group.append(text)
-        held += len(text)
-        if held >= limit:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
-
-
-def encode_column(docs: DataFrame, tokenizer_file: str, text_column: str = "text",
-                  output: str = "bpe", digests: bool = False) -> DataFrame:
-    """``docs`` with a struct column ``output``: ``ids`` and the text ``decoded`` from them.
-
-    With ``digests`` it holds instead ``n_tokens`` and SHA-256 hashes of both: ``ids_sha256``
-    (ids as little-endian 32-bit integers) and ``decoded_sha256`` (UTF-8), so that a check of a
-    large corpus need not move its tokens.
+def _results(tokenizer: Tokenizer, texts: list[str | None], parts: tuple[str, ...]) -> pa.StructArray:
+    ids = tokenizer.encode([text or "" for text in texts])
+    sizes = np.array([len(row) for row in ids], np.int64)
+    columns = {}
+    if "ids" in parts:
+        bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+        columns["ids"] = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(ids)))
+    if "n_tokens" in parts:
+        columns["n_tokens"] = pa.array(sizes)
+    if "ids_sha256" in parts:
+        columns["ids_sha256"] = pa.array([hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in ids])
+    if "decoded" in parts or "decoded_sha256" in parts:
+        decoded = [tokenizer.decode(row) for row in ids]
+        columns["decoded"] = pa.array(decoded, pa.string())
+        columns["decoded_sha256"] = pa.array([hashlib.sha256(text.encode()).hexdigest() for text in decoded])
+    return pa.StructArray.from_arrays([columns[part] for part in parts], list(parts))
+
+
+def encode_column(docs: DataFrame, tokenizer_file: str, text_column: str = "text", output: str = "bpe",
+                  parts: tuple[str, ...] = ("ids", "decoded"), keep_text: bool = True) -> DataFrame:
+    """``docs`` with a struct column ``output`` behind the others, which holds the ``parts`` named:
+
+    ``ids``, the text ``decoded`` from them, ``n_tokens``, and SHA-256 hashes in hex, ``ids_sha256`` (of
+    ids as little-endian 32-bit integers) and ``decoded_sha256`` (of UTF-8), by which large results can
+    be compared without moving them.
 
     The tokenizer file is read by the caller's process, so it need not lie where executors
     run. A null or empty text has no ids and decodes to an empty text. An existing column
-    named ``output`` is replaced; all others are returned as they are.
+    named ``output`` is replaced; the others are returned as they are, without the text if it is not to
+    be kept. Tasks hold the tokens of a few megabytes of text at a time.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         source = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def encode(column: pd.Series) -> pd.DataFrame:
-        tokenizer, rows = _tokenizer(source.value), []
-        for group in _groups(column.fillna("").tolist()):
-            for ids in tokenizer.encode(group):
-                text = tokenizer.decode(ids)
-                rows.append((len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).digest(),
-                             hashlib.sha256(text.encode()).digest()) if digests else (ids, text))
-        return pd.DataFrame(rows, columns=_DIGESTS if digests else _TOKENS)
-
-    kinds = _DIGESTS if digests else _TOKENS
-    kind = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in kinds.items()) + ">"
-    return docs.withColumn(output, F.pandas_udf(encode, kind)(F.col(f"`{text_column}`")))
+    # the text comes last under a name of its own, whatever the other columns are called
+    text = free_name(docs, "text")
+    kept = [name for name in docs.columns if name != output and (keep_text or name != text_column)]
+    rows = docs.select(*[F.col(f"`{name}`") for name in kept], F.col(f"`{text_column}`").alias(text))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(source.value)
+        for batch in batches:
+            for part in slices(batch, text):
+                found = _results(tokenizer, part.column(text).to_pylist(), parts)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], [*kept, output])
+
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField(output, T.StructType(
+        [T.StructField(part, _PARTS[part]) for part in parts]))])
+    return rows.mapInArrow(encode, schema)

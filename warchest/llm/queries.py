@@ -55,11 +55,10 @@ def _is_fold(id_column: str, folds: int, fold: int) -> Column:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every text and the text decoded from them, as counts and hashes."""
+    parts = ("n_tokens", "ids_sha256", "decoded_sha256")
     docs = encode_column(_table(spark, tables_dir, "documents").select("doc_id", "text"),
-                         tokenizer_file("word_bpe_49k.json"), digests=True)
-    return docs.select("doc_id", F.col("bpe.n_tokens").alias("n_tokens"),
-                       F.lower(F.hex("bpe.ids_sha256")).alias("ids_sha256"),
-                       F.lower(F.hex("bpe.decoded_sha256")).alias("decoded_sha256"))
+                         tokenizer_file("word_bpe_49k.json"), parts=parts, keep_text=False)
+    return docs.select("doc_id", *[f"bpe.{part}" for part in parts])
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
