@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from warchest.functions.locations import primary_location, split_locations, url_file_name
@@ -19,10 +18,9 @@ def one_column(spark, values, ddl, expr):
 
 
 def test_safe_local_names(spark):
-    names = ["a.warc.gz", "foo/", "foo/.", " a", "a//", "", ".", "..", "../x", "sub/dir/x", "./foo", "/etc/passwd",
-             "../../etc/passwd", "foo.warc.gz"]
-    expected = [True, True, True, True, True, False, False, False, False, False, False, False, False, True]
-    assert one_column(spark, names, "string", is_safe_local_name) == expected
+    safe = ["part-7.warc", "two words", " padded ", "..hidden", "trailing/", "trailing/."]
+    unsafe = ["", ".", "..", "/rooted", "year/month", "../up", "./here", "deep/er/still"]
+    assert one_column(spark, safe + unsafe, "string", is_safe_local_name) == [True] * 6 + [False] * 8
 
 
 def test_partial_name_and_keys(spark):
@@ -78,23 +76,36 @@ def test_backoff(spark):
     assert got == [dt.datetime(2026, 1, 1, 0, 0, 0, 250000), dt.datetime(2026, 1, 1, 0, 0, 1)]
 
 
-@pytest.mark.parametrize("status,header,result", [
-    (206, "bytes 100-999/1000", "ok"),
-    (206, "100-999/1000", "bad_format"),
-    (206, "bytes 100-999", "bad_format"),
-    (206, "bytes 100/1000", "bad_format"),
-    (206, "bytes x-999/1000", "bad_start"),
-    (206, "bytes 100-999/*", "bad_total"),
-    (206, "bytes 99-999/1000", "wrong_start"),
-    (206, "bytes 100-999/1001", "wrong_total"),
-    (206, "bytes 100-x/1000", "ok"),
-    (206, None, "missing"),
-    (200, None, "restart"),
-    (416, "bytes 100-999/1000", "bad_status"),
-])
-def test_range_check(spark, status, header, result):
-    df = spark.createDataFrame([(status, header, 100, 1000)], "s int, h string, es bigint, et bigint")
-    assert df.select(range_check("s", "h", "es", "et")).first()[0] == result
+def test_range_check(spark):
+    big = "9" * 40
+    cases = {
+        "ok": [(206, "bytes 7-41/42"), (206, "bytes 007-/0042"), (206, "bytes 7-later/42")],
+        "restart": [(200, None), (200, "bytes 7-41/42")],
+        "bad_status": [(304, "bytes 7-41/42"), (500, None)],
+        "missing": [(206, None)],
+        "bad_format": [(206, "octets 7-41/42"), (206, "bytes 7-41"), (206, "bytes 7/42"), (206, "")],
+        "bad_start": [(206, "bytes -41/42"), (206, "bytes +7-41/42")],
+        "bad_total": [(206, "bytes 7-41/"), (206, "bytes 7-41/42\n"), (206, "bytes 7-41/4e1")],
+        "wrong_start": [(206, "bytes 8-41/42"), (206, f"bytes {big}-41/43")],
+        "wrong_total": [(206, "bytes 7-41/43"), (206, f"bytes 7-41/{big}")],
+    }
+    rows = [(status, header, 7, 42, result) for result, given in cases.items() for status, header in given]
+    df = spark.createDataFrame(rows, "s int, h string, es bigint, et bigint, result string")
+    for row in df.select("*", range_check("s", "h", "es", "et").alias("got")).collect():
+        assert row.got == row.result, row
+
+
+def test_strict_texts_and_large_numbers(spark):
+    assert one_column(spark, ["5\n", "5"], "string", parse_u64) == [None, 5]
+    texts = ["2024-03-11T02:15:00Z\n", "2016-12-31T23:59:60Z", "2024-03-11T02:15:00+19:00", "2024-03-11T02:15:61Z",
+             "2024-03-11T02:15:00+24:00", "2024-03-11T24:15:00Z", "2024-03-11T02:15:00.1234567-00:30"]
+    assert one_column(spark, texts, "string", parse_rfc3339) == [
+        None, dt.datetime(2017, 1, 1), dt.datetime(2024, 3, 10, 7, 15), None, None, None,
+        dt.datetime(2024, 3, 11, 2, 45, 0, 123456)]
+    df = spark.createDataFrame([(404, "timeout"), (None, "timeout"), (502, "io")], "s int, k string")
+    assert [r[0] for r in df.select(is_retryable("s", "k")).collect()] == [False, True, True]
+    df = spark.createDataFrame([((1 << 63) - 1,)], "size bigint")
+    assert df.select(part_size("size")).first()[0] == -(-((1 << 63) - 1) // 10_000)
 
 
 def test_locations(spark):

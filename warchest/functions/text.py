@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 U64_MAX = "18446744073709551615"
 
 # RFC 3339 date-time: full date, 'T', time, optional fraction, 'Z' or a numeric offset.
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -35,7 +35,7 @@ def is_blank(c: Column | str) -> Column:
 
 def is_ascii_digits(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(col_of(c).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(col_of(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def is_u64_text(c: Column | str) -> Column:
@@ -43,7 +43,7 @@ def is_u64_text(c: Column | str) -> Column:
     c = col_of(c)
     digits = F.regexp_replace(c, r"^\+?0*", "")
     fits = (F.length(digits) < 20) | ((F.length(digits) == 20) & (digits <= F.lit(U64_MAX)))
-    return F.coalesce(c.rlike(r"^\+?[0-9]+$") & fits, F.lit(False))
+    return F.coalesce(c.rlike(r"^\+?[0-9]+\z") & fits, F.lit(False))
 
 
 def parse_u64(c: Column | str) -> Column:
@@ -55,14 +55,25 @@ def parse_u64(c: Column | str) -> Column:
 
 def is_rfc3339(c: Column | str) -> Column:
     """True when the text is an RFC 3339 date-time naming a real instant."""
-    c = col_of(c)
-    return F.coalesce(c.rlike(RFC3339_PATTERN) & F.try_to_timestamp(c).isNotNull(), F.lit(False))
+    return parse_rfc3339(c).isNotNull()
 
 
 def parse_rfc3339(c: Column | str) -> Column:
-    """The UTC instant of an RFC 3339 text, null when the text is anything else."""
+    """The UTC instant of an RFC 3339 text, null when the text is anything else.
+
+    Only the minute is read as a timestamp. Seconds, fraction and offset are added to it, so
+    that a leap second (60) and every offset up to 23:59 are read as well.
+    """
     c = col_of(c)
-    return F.when(is_rfc3339(c), F.try_to_timestamp(c))
+    part = lambda pattern: F.regexp_extract(c, pattern, 1)
+    number = lambda text: F.coalesce(text.try_cast("bigint"), F.lit(0))
+    second = number(F.substring(c, 18, 2))
+    micros = number(F.rpad(F.substring(part(r"\.([0-9]+)"), 1, 6), 6, "0"))
+    hours, minutes = number(part(r"[+-]([0-9]{2}):[0-9]{2}\z")), number(part(r"[+-][0-9]{2}:([0-9]{2})\z"))
+    offset = (hours * 60 + minutes) * F.when(c.rlike(r"-[0-9]{2}:[0-9]{2}\z"), -60).otherwise(60)
+    minute = F.unix_micros(F.try_to_timestamp(F.concat(F.substring(c, 1, 16), F.lit(":00Z"))))
+    good = c.rlike(RFC3339_PATTERN) & (second <= 60) & (hours <= 23) & (minutes <= 59)
+    return F.when(good, F.timestamp_micros(minute + (second - offset) * 1_000_000 + micros))
 
 
 def exact_sum(c: Column | str, precision: int = 38) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from warchest.functions.text import col_of, is_ascii_digits, is_u64_text
+from warchest.functions.text import col_of, is_ascii_digits
 
 # Smallest multipart part and most parts one upload may have.
 MIN_PART_SIZE = 8 * 1024 * 1024
@@ -39,10 +39,9 @@ def percent(received: Column | str, total: Column | str) -> Column:
 def is_retryable(status: Column | str, error_kind: Column | str) -> Column:
     """Server errors, 429 and timeouts or failed connects are retried; 404 never is."""
     status, error_kind = col_of(status), col_of(error_kind)
-    by_status = (status == 429) | status.between(500, 599)
-    return F.coalesce(by_status, F.lit(False)) | F.coalesce(
-        error_kind.isin(*RETRYABLE_ERROR_KINDS), F.lit(False)
-    )
+    retried = (status == 429) | status.between(500, 599)
+    by_kind = F.coalesce(error_kind.isin(*RETRYABLE_ERROR_KINDS), F.lit(False))
+    return F.when(status == 404, F.lit(False)).otherwise(F.coalesce(retried, F.lit(False)) | by_kind)
 
 
 def backoff_due(ts: Column | str, attempts: Column | str, base_ms: int = BASE_BACKOFF_MS) -> Column:
@@ -67,7 +66,7 @@ def ceil_div(a: Column | str, b: Column | str) -> Column:
     Integral division stays exact above 2^53, where a double ceil would not.
     """
     a, b = col_of(a).cast("bigint"), col_of(b).cast("bigint")
-    return F.call_function("div", a + b - 1, b)
+    return F.call_function("div", a, b) + (a % b > 0).cast("bigint")
 
 
 def range_check(status: Column | str, content_range: Column | str,
@@ -84,8 +83,9 @@ def range_check(status: Column | str, content_range: Column | str,
     total_txt = F.substring(rest, slash + 1, 1 << 30)
     dash = F.instr(bounds, "-")
     start_txt = F.substring_index(bounds, "-", 1)
-    start_ok = is_ascii_digits(start_txt) & is_u64_text(start_txt)
-    total_ok = is_ascii_digits(total_txt) & is_u64_text(total_txt)
+    start_ok, total_ok = is_ascii_digits(start_txt), is_ascii_digits(total_txt)
+    # compared as digits without leading zeros, so no run of them is too long
+    differs = lambda text, number: F.regexp_replace(text, "^0+(?=[0-9])", "") != col_of(number).cast("string")
     return (
         F.when(status == 200, "restart")
         .when(status != 206, "bad_status")
@@ -95,7 +95,7 @@ def range_check(status: Column | str, content_range: Column | str,
         .when(dash == 0, "bad_format")
         .when(~start_ok, "bad_start")
         .when(~total_ok, "bad_total")
-        .when(start_txt.cast("decimal(20,0)") != col_of(expected_start).cast("decimal(20,0)"), "wrong_start")
-        .when(total_txt.cast("decimal(20,0)") != col_of(expected_total).cast("decimal(20,0)"), "wrong_total")
+        .when(differs(start_txt, expected_start), "wrong_start")
+        .when(differs(total_txt, expected_total), "wrong_total")
         .otherwise("ok")
     )

@@ -2,7 +2,7 @@
 
 Each job takes a ``SparkSession`` and the folder holding the landed Parquet
 tables (``listing_pages.parquet``, ``inventory_rows.parquet`` and so on) and
-returns a DataFrame; nothing is collected. Parameters have the defaults a
+returns a DataFrame. Parameters have the defaults a
 scheduled run uses and can be overridden by keyword.
 """
 
@@ -19,6 +19,7 @@ from warchest.plans import inventory as inventory_plan
 from warchest.plans import outcomes as outcomes_plan
 from warchest.plans import transfer as transfer_plan
 from warchest.sources import bucket as bucket_source
+from warchest.sources import landed as landed_source
 from warchest.sources import listing as listing_source
 from warchest.sources import records as records_source
 from warchest.sources.inventory import inventory_rows, to_inventory_text
@@ -35,7 +36,8 @@ DEFAULT_BUCKET = "warc-archive"
 
 def _audited(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
              years: int = audit_plan.DEFAULT_RETENTION_YEARS,
-             key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
+             key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX, tagging: bool = False) -> DataFrame:
+    """``tagging`` says whether the caller tags expired objects afterwards; it changes no row."""
     return audit_plan.audit_rows(
         inventory_rows(spark, tables_dir), read_table(spark, tables_dir, "bucket_objects"),
         as_of, years, key_prefix,
@@ -197,10 +199,11 @@ def size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory_plan.size_quantiles(inventory_plan.first_seen(_files(spark, tables_dir).filter("valid")))
 
 
-def paged_listing(spark: SparkSession, tables_dir: str, page_size: int = 50) -> DataFrame:
+def paged_listing(spark: SparkSession, tables_dir: str, page_size: int = 50,
+                  order: tuple[str, ...] = ("collection_id", "filename")) -> DataFrame:
     """First-seen files cut into numbered pages with count, next and previous."""
     return inventory_plan.paged_listing(
-        inventory_plan.first_seen(_files(spark, tables_dir).filter("valid"), payload=["filetype"]), page_size
+        inventory_plan.first_seen(_files(spark, tables_dir).filter("valid"), payload=["filetype"]), page_size, order
     )
 
 
@@ -335,6 +338,11 @@ def verify_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfer_plan.verify_landed(_transfer_files(spark, tables_dir), _landed(spark, tables_dir))
 
 
+def hash_landed_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """sha1, md5 and length of every file whose bytes landed in pieces, and whether one is missing."""
+    return landed_source.hash_landed_bytes(read_table(spark, tables_dir, "landed_chunks"))
+
+
 def multipart_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per multipart upload part of every listed warc file."""
     return transfer_plan.multipart_plan(_transfer_files(spark, tables_dir))

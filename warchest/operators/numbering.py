@@ -1,82 +1,33 @@
-"""Consecutive row numbers over a total order, without a single-partition window.
-
-``row_number()`` over an un-partitioned window moves every row into one task.
-Instead the order is cut into buckets by value: the order columns alone are
-range-partitioned once and the first key of each partition becomes a bound (one
-row per partition reaches the driver). Every row is then placed in its bucket
-by comparing its key with the bounds (a balanced tree of comparisons), numbered
-inside its bucket by a window over the bucket, and shifted by the row counts of
-all earlier buckets. The buckets are fixed values, so the counts and the
-numbers agree however often Spark recomputes either side; the per-bucket counts
-are one row per bucket, bounded by the partition count, and are broadcast.
-"""
+"""Consecutive row numbers over a table of any size, without one task sorting it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# JSON options that keep timestamps to the microsecond (Spark's default keeps milliseconds)
-EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-
-def _bounds(df: DataFrame, order: list[str], partitions: int) -> list[Column]:
-    """First key of each range partition but the first, in order, as constant struct columns.
-
-    Any bounds in order give correct numbers, since every row is compared with
-    the same constants; exact ones keep the buckets as even as the range
-    partitions. The keys travel as JSON written and read by Spark itself, so
-    timestamps, decimals and doubles come back exactly, whatever the driver's
-    time zone.
-    """
-    key_type = df.select(F.struct(*order).alias("k")).schema["k"].dataType
-    ranged = df.select(*order).repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
-    firsts = (
-        ranged.groupBy("_pid").agg(F.min(F.struct(*order)).alias("_first"))
-        .orderBy("_pid").select(F.to_json("_first", EXACT_JSON).alias("_json")).collect()
-    )
-    return [F.from_json(F.lit(r["_json"]), key_type, EXACT_JSON) for r in firsts][1:]
-
-
-def _bucket(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index of the bucket of ``key`` among ``bounds[lo:hi]``, offset by ``lo`` (binary search)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _bucket(key, bounds, lo, mid)).otherwise(_bucket(key, bounds, mid + 1, hi))
+from warchest.session import checkpoint_root
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
                 partitions: int | None = None, total_name: str | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... following ``order``, which must be a total order.
 
-    With ``total_name`` the total row count is added as well, taken from the
-    same per-bucket counts.
+    The table is sorted over range partitions and written to the checkpoint folder with
+    each row's partition and place in it; a row's number is its place plus the rows of all
+    partitions before. With ``total_name`` the total row count is added as well.
     """
-    order = list(order)
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bound_cols = _bounds(df, order, n)
-    key = F.struct(*order)
-    bucketed = df.withColumn("_bucket", _bucket(key, bound_cols, 0, len(bound_cols)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_total"),
-    )
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    numbered = (
-        bucketed.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-    )
-    if total_name:
-        numbered = numbered.withColumn(total_name, F.col("_total").cast("bigint"))
-    return numbered.drop("_bucket", "_local", "_offset", "_total")
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumns({"_partition": F.spark_partition_id(), "_place": place + 1}).checkpoint())
+    counts = ranged.groupBy("_partition").agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(  # one row per partition
+        "_partition", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy(F.lit(0))).alias("_total"))
+    added = {name: F.col("_before") + F.col("_place")} | ({total_name: F.col("_total")} if total_name else {})
+    return ranged.join(F.broadcast(offsets), "_partition").withColumns(added).drop(
+        "_partition", "_place", "_before", "_total")

@@ -89,18 +89,14 @@ def first_record(records: DataFrame) -> DataFrame:
 def page_opts(records: DataFrame, limit: int | None = None, offset: int | None = None) -> DataFrame:
     """Records by id ascending, ``offset`` skipped, at most ``limit`` returned.
 
-    A bounded window is a top-k (no full sort); an open-ended one numbers rows
-    across partitions instead of pulling them into one task.
+    Rows are numbered over range partitions, so a page far into a large table is found
+    without sorting it in one task.
     """
-    offset = offset or 0
-    if limit is not None and limit + offset <= 100_000:
-        ordered = records.orderBy("id")
-        return ordered.offset(offset).limit(limit) if offset else ordered.limit(limit)
     numbered = number_rows(records, ["id"], name="_rn")
-    keep = F.col("_rn") > offset
+    keep = F.col("_rn") > (offset or 0)
     if limit is not None:
-        keep = keep & (F.col("_rn") <= offset + limit)
-    return numbered.filter(keep).drop("_rn")
+        keep = keep & (F.col("_rn") <= (offset or 0) + limit)
+    return numbered.filter(keep).drop("_rn").orderBy("id")
 
 
 def first_n(records: DataFrame, n: int = 3) -> DataFrame:

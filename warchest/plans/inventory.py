@@ -29,23 +29,6 @@ WARC = "warc"
 # Listing order of file rows: fetch time, page number, place on the page (page_url breaks ties).
 LISTING_ORDER = ("fetched_at", "page", "pos", "page_url")
 
-INVENTORY_OUTPUT = [
-    "collection_id",
-    "collection_name",
-    "account_id",
-    "filename",
-    "filetype",
-    "size_bytes",
-    "crawl_id",
-    "crawl_time",
-    "crawl_start",
-    "store_time",
-    "sha1",
-    "md5",
-    "primary_location",
-    "all_locations",
-]
-
 
 def _cid(df: DataFrame) -> Column:
     return F.col("page_collection_id").alias("collection_id")
@@ -407,8 +390,13 @@ def size_quantiles(firsts: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def paged_listing(firsts: DataFrame, page_size: int = 50,
                   order: tuple[str, ...] = ("collection_id", "filename")) -> DataFrame:
-    """Rows numbered in ``order``, cut into pages of ``page_size`` with count, next and previous."""
-    numbered = number_rows(firsts.select("collection_id", "filename"), list(order), total_name="count")
+    """Rows numbered in ``order``, cut into pages of ``page_size`` with count, next and previous.
+
+    ``order`` may name any columns of ``firsts``; the collection and file name settle ties.
+    """
+    keys = ["collection_id", "filename"]
+    numbered = number_rows(firsts.select(*dict.fromkeys([*keys, *order])), list(dict.fromkeys([*order, *keys])),
+                           total_name="count")
     page = F.call_function("div", F.col("row_number") + (page_size - 1), F.lit(page_size).cast("bigint"))
     last_page = F.call_function("div", F.col("count") + (page_size - 1), F.lit(page_size).cast("bigint"))
     out = numbered.withColumn("page", page)

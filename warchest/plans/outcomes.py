@@ -78,9 +78,8 @@ def latest_progress(events: DataFrame) -> DataFrame:
 
     One grouped aggregation computes the latest progress and the terminal flag together.
     """
-    named = events.filter(F.col("name").isNotNull())
     is_progress = F.col("kind") == "progress"
-    agg = named.groupBy("run_id", "name").agg(
+    agg = events.groupBy("run_id", "name").agg(
         F.max(F.when(is_progress, F.struct("ts", "seq", "received", "total"))).alias("_p"),
         F.max(F.col("kind").isin(*TERMINAL_KINDS)).alias("finished"),
     )

@@ -9,7 +9,6 @@ cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,7 +54,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else one below the warehouse.
 
     Streaming checkpoints and lineage-cutting tables go here, never to a
     machine-local temporary folder: executors may be lost at any time and the
@@ -66,13 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
-        # A local session has no executors to lose: a fresh folder on this machine will do.
-        root = tempfile.mkdtemp(prefix="warchest-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # the warehouse is the one other folder that every executor reaches
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

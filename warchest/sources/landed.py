@@ -1,72 +1,51 @@
-"""Hash the bytes of landed files: sha1 and md5 as lower-case hex.
-
-Small files go through Spark's ``binaryFile`` source and the built-in
-``sha1``/``md5`` functions; the length filter is pushed into the file listing,
-so their bytes are read once and only for them. Files above
-``large_file_bytes`` are never loaded whole: their paths are spread over tasks
-and each task streams its files in 64 KiB chunks through ``hashlib``.
-"""
+"""Hash landed files from the pieces in which their bytes arrived."""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Read size of the chunked hasher and the default size above which it is used.
-CHUNK_BYTES = 64 * 1024
-LARGE_FILE_BYTES = 256 * 1024 * 1024
-
-HASHED_SCHEMA = "name string, length bigint, sha1 string, md5 string"
-
-
-def _listing(spark: SparkSession, folder: str, glob: str | None) -> DataFrame:
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder)
-
-
-def _name(path_col) -> F.Column:
-    return F.regexp_extract(path_col, r"([^/]*)$", 1)
-
-
-def _hash_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs
-
-    for pdf in batches:
-        out = []
-        for path, length in zip(pdf["path"], pdf["length"]):
-            filesystem, inner = fs.FileSystem.from_uri(path)
-            sha1, md5 = hashlib.sha1(), hashlib.md5()
-            with filesystem.open_input_stream(inner) as stream:
-                while True:
-                    chunk = stream.read(CHUNK_BYTES)
-                    if not chunk:
-                        break
-                    sha1.update(chunk)
-                    md5.update(chunk)
-            out.append((path.rsplit("/", 1)[-1], int(length), sha1.hexdigest(), md5.hexdigest()))
-        yield pd.DataFrame(out, columns=["name", "length", "sha1", "md5"])
-
-
-def hash_landed_bytes(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES,
-                      glob: str | None = None, partitions: int | None = None) -> DataFrame:
-    """(name, length, sha1, md5) of every file in ``folder``."""
-    small = (
-        _listing(spark, folder, glob)
-        .filter(F.col("length") <= large_file_bytes)
-        .select(_name("path").alias("name"), "length", F.sha1("content").alias("sha1"), F.md5("content").alias("md5"))
-    )
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    large_paths = (
-        _listing(spark, folder, glob)
-        .filter(F.col("length") > large_file_bytes)
-        .select("path", "length")
-        .repartition(n)
-    )
-    large = large_paths.mapInPandas(_hash_paths, HASHED_SCHEMA)
-    return small.unionByName(large)
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+HASHED_SCHEMA = "name string, length bigint, sha1 string, md5 string, complete boolean"
+
+
+def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Feed each file's sorted pieces to running hashes; no more than a batch is held."""
+    name, length, complete, sums = None, 0, True, None
+
+    def result() -> list[dict]:
+        if sums is None:
+            return []
+        sha1, md5 = (digest.hexdigest() if complete else None for digest in sums)
+        return [{"name": name, "length": length, "sha1": sha1, "md5": md5, "complete": complete}]
+
+    schema = pa.schema([("name", pa.string()), ("length", pa.int64()), ("sha1", pa.string()),
+                        ("md5", pa.string()), ("complete", pa.bool_())])
+    for batch in batches:
+        done = []
+        for file, offset, data in zip(*(column.to_pylist() for column in batch.columns)):
+            if sums is None or file != name:
+                done += result()
+                name, length, complete, sums = file, 0, True, (hashlib.sha1(), hashlib.md5())
+            end = offset + len(data)
+            if offset > length:
+                complete = False
+            elif end > length:  # a piece that landed twice, in whole or in part, counts once
+                for digest in sums:
+                    digest.update(data[length - offset :])
+            length = max(length, end)
+        yield pa.RecordBatch.from_pylist(done, schema=schema)
+    yield pa.RecordBatch.from_pylist(result(), schema=schema)
+
+
+def hash_landed_bytes(chunks: DataFrame) -> DataFrame:
+    """(name, length, sha1, md5, complete) of every file of ``chunks`` (name, offset, data).
+
+    Pieces may come in any order and more than once. A file that lacks a piece before its
+    last one is not complete and has no hashes. Pieces without a name, offset or data are left out.
+    """
+    pieces = chunks.select("name", "offset", "data").dropna()
+    return (pieces.repartition("name").sortWithinPartitions("name", "offset")
+            .mapInArrow(_hash, HASHED_SCHEMA))

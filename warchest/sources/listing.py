@@ -144,8 +144,10 @@ def file_rows(pages: DataFrame) -> DataFrame:
         F.col("f.store_time").alias("store_time"),
         F.col("f.locations").alias("locations"),
     )
-    checks = [(name, F.col(name).isNull()) for name in REQUIRED_FILE_FIELDS]
-    checks += [(name, F.col(name) < 0) for name in UNSIGNED_FILE_FIELDS]
+    fields = [*REQUIRED_FILE_FIELDS, *[name for name in UNSIGNED_FILE_FIELDS if name not in REQUIRED_FILE_FIELDS]]
+    missing = lambda name: F.col(name).isNull() if name in REQUIRED_FILE_FIELDS else F.lit(False)
+    negative = lambda name: F.col(name) < 0 if name in UNSIGNED_FILE_FIELDS else F.lit(False)
+    checks = [(name, missing(name) | negative(name)) for name in fields]
     reason = first_reason(checks)
     return flat.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("checksums")
 
