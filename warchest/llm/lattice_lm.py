@@ -232,9 +232,22 @@ def _word_scores(vocabulary: DataFrame, pieces: Pieces, totals: Totals) -> DataF
     return vocabulary.mapInArrow(score, "key long, n long, score double")
 
 
+def _frequent_from(scores: DataFrame) -> int:
+    """The least power of two that at most ``FREQUENT`` words reach in number."""
+    power = F.floor(F.log2("n")).cast("int").alias("power")
+    bins = scores.where("n > 0").groupBy(power).count().collect()
+    least, held = 1 << 62, 0
+    for row in sorted(bins, reverse=True):
+        held += row["count"]
+        if held > FREQUENT:
+            break
+        least = 1 << row["power"]
+    return least
+
+
 def _sums(texts: DataFrame, scores: DataFrame, totals: Totals) -> DataFrame:
     """Add up the scores of each text's words."""
-    top = scores.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas().sort_values("key")
+    top = scores.where(F.col("n") >= _frequent_from(scores)).toPandas().sort_values("key")
     frequent = texts.sparkSession.sparkContext.broadcast(
         (top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64), top["score"].to_numpy(float)))
     end_base = float(totals.base(totals.texts))
