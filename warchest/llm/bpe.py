@@ -13,7 +13,6 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from warchest.llm.frames import free_name
-from warchest.llm.words import slices
+from warchest.llm.words import slices, tidy
 
 _PARTS = {"ids": T.ArrayType(T.IntegerType()), "decoded": T.StringType(), "n_tokens": T.LongType(),
           "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}
 _SPACES = r"[\t-\r \x85\xa0  -     　]"
 _NO_RANK = np.int64(1) << 40
 #: Chunks whose ids a task remembers before it starts anew, so that its memory stays bounded.
-_MOST_KNOWN = 300_000
+_MOST_KNOWN = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -199,11 +198,6 @@ def _gather(ids: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.nda
     return ids[index], ends
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(source: str) -> Tokenizer:
-    return Tokenizer(source)
-
-
 def _results(tokenizer: Tokenizer, texts: list[str | None], parts: tuple[str, ...]) -> pa.StructArray:
     ids = tokenizer.encode([text or "" for text in texts])
     sizes = np.array([len(row) for row in ids], np.int64)
@@ -243,12 +237,12 @@ def encode_column(docs: DataFrame, tokenizer_file: str, text_column: str = "text
     rows = docs.select(*[F.col(f"`{name}`") for name in kept], F.col(f"`{text_column}`").alias(text))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(source.value)
+        tokenizer = Tokenizer(source.value)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit=2 << 20):
                 found = _results(tokenizer, part.column(text).to_pylist(), parts)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], [*kept, output])
 
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField(output, T.StructType(
         [T.StructField(part, _PARTS[part]) for part in parts]))])
-    return rows.mapInArrow(encode, schema)
+    return rows.mapInArrow(tidy(encode), schema)

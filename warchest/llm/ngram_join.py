@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from warchest.llm.components import connected_components
 from warchest.llm.frames import free_name, stored
 from warchest.llm.rolling import mix
-from warchest.llm.words import LOWER, TEXT_WORD, slices, text_buffer, words_of
+from warchest.llm.words import LOWER, TEXT_WORD, slices, text_buffer, tidy, words_of
 from warchest.session import checkpoint_root
 
 SHINGLE = 5
@@ -221,7 +221,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = _keyed(docs, id_column, text_column, doc, mark).select(
         F.col(doc).alias("doc"), F.col(mark).alias("mark"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
     signed = texts.mapInArrow(
-        _signer(prefix_length(threshold)),
+        tidy(_signer(prefix_length(threshold))),
         "doc long, mark long, set_id long, size int, trees array<int>").transform(stored)
     classes = signed.where("size > 0").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "mark")).alias("first"),
@@ -240,10 +240,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         "set_id", "copies", "trees", "met")
     cell = ["tree", "prefix", "low", "high"]
     members = texts.join(open_classes.hint("shuffle_hash"), ["doc", "mark"]).mapInArrow(
-        _deal, "tree int, prefix int, low int, high int, set_id long, copies long, block int, "
+        tidy(_deal), "tree int, prefix int, low int, high int, set_id long, copies long, block int, "
                "trees array<int>, shingles binary")
     links = (members.repartition(*cell).sortWithinPartitions(*cell)
-             .mapInArrow(_comparer(threshold), "a long, n long, b long").transform(stored))
+             .mapInArrow(tidy(_comparer(threshold)), "a long, n long, b long").transform(stored))
 
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("others"))
     groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_id")

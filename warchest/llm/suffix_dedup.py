@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from warchest.llm.frames import free_name, short_lived_shuffles
 from warchest.llm.rolling import mix, sliding_least, substring_hashes
-from warchest.llm.words import text_buffer
+from warchest.llm.words import text_buffer, tidy
 from warchest.session import run_folder
 
 LENGTH = 100
@@ -269,7 +269,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _scanned(entries: DataFrame) -> DataFrame:
     """Bring entries of one core together, sort them and judge each."""
     return (entries.repartition("core").sortWithinPartitions("core", "whole", "doc", "start")
-            .mapInArrow(_scan, _ROW))
+            .mapInArrow(tidy(_scan), _ROW))
 
 
 class SuffixArrays:
@@ -294,7 +294,7 @@ class SuffixArrays:
         while self.levels and self.levels[-1][0] == size:
             merging.append(self.levels.pop()[1])
             size *= 2
-        entries = texts.mapInArrow(_sample, _ROW)
+        entries = texts.mapInArrow(tidy(_sample), _ROW)
         for path in merging:
             entries = entries.unionByName(self._level(path))
         for _, path in self.levels:
@@ -346,7 +346,7 @@ def repeated_bytes(texts: DataFrame, batches: int = 2) -> DataFrame:
         opened = rows.where("open").groupBy("doc", "mark").agg(
             F.collect_list(F.struct("start", "n", "pivot")).alias("opened"))
         entries = texts.join(opened.hint("shuffle_hash"), ["doc", "mark"]).select(
-            "doc", "mark", "text", "opened").mapInArrow(_cut(width), _ROW)
+            "doc", "mark", "text", "opened").mapInArrow(tidy(_cut(width)), _ROW)
         kind = F.col("state").bitwiseAND(F.lit(3))
         path = f"{arrays.folder}/blocks-of-{width}"
         with short_lived_shuffles(spark):

@@ -7,7 +7,9 @@ counted, joined and compared across tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -62,6 +64,29 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def tidy(step: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``step`` for ``mapInArrow``, returning its memory to the system when a task ends.
+
+    Spark keeps Python workers for later tasks; without this, each holds on to what its
+    largest task needed, beside the memory that other steps need by then.
+    """
+
+    def run(batches: Batches) -> Batches:
+        try:
+            yield from step(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+
+    return run
+
+
 @dataclass
 class Words:
     """Words in order of appearance: their row, their bytes' bounds in the buffer, their hash."""
