@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,7 +132,7 @@ def train_languages(labelled: DataFrame, text_column: str = "text", lang_column:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", rows=1024):
+            for part in slices(batch, "text", limit=1 << 20, rows=512):
                 x = features(part.column("text")).astype(np.float16)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("lang"), pa.array([row.tobytes() for row in x], pa.binary())], ["lang", "x"])
@@ -164,16 +163,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
         return docs.withColumn(output, unknown)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def identify(column: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_arrays([pa.array(column, pa.string())], ["text"])
+    def identify(column: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([column], ["text"])
         parts = [shared.value.predict(features(part.column("text")))
-                 for part in slices(batch, "text", rows=1024)]
+                 for part in slices(batch, "text", limit=1 << 20, rows=512)]
         langs, scores = zip(*parts) if parts else ([], [])
-        return pd.DataFrame({"lang": np.concatenate([*langs, np.empty(0, object)]),
-                             "score": np.concatenate([*scores, np.empty(0)])})
+        return pa.StructArray.from_arrays([
+            pa.array(np.concatenate([*langs, np.empty(0, object)]), pa.string()),
+            pa.array(np.concatenate([*scores, np.empty(0)]), pa.float64())], ["lang", "score"])
 
     found = free_name(docs, "found")
-    guess = F.pandas_udf(identify, "struct<lang: string, score: double>")(text)
+    # declared so that a filter on the language does not have it found a second time
+    guess = F.arrow_udf(identify, "struct<lang: string, score: double>").asNondeterministic()(text)
     lettered: Column = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return docs.withColumn(found, guess).withColumn(
         output, F.when(lettered, F.col(found)).otherwise(unknown)).drop(found)

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,13 +126,14 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float] | None, text
         return docs.withColumn(output, F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(column: pd.Series) -> pd.Series:
+    def score(column: pa.Array) -> pa.Array:
         weights, bias = shared.value
-        batch = pa.RecordBatch.from_arrays([pa.array(column, pa.string())], ["text"])
+        batch = pa.RecordBatch.from_arrays([column], ["text"])
         scores = [np.empty(0)]
         for part in slices(batch, "text"):
             bins, limits = word_bins(part.column("text"))
             scores.append(1 / (1 + np.exp(-np.clip(_sums(weights[bins], limits) + bias, -30, 30))))
-        return pd.Series(np.concatenate(scores))
+        return pa.array(np.concatenate(scores))
 
-    return docs.withColumn(output, F.pandas_udf(score, "double")(F.col(f"`{text_column}`")))
+    return docs.withColumn(output, F.arrow_udf(score, "double").asNondeterministic()(
+        F.col(f"`{text_column}`")))
