@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warchest.session import run_folder
+
 #: A table is sent whole to every task up to this many rows; beyond, both sides are shuffled.
 MOST_SENT = 200_000
 
@@ -47,6 +49,8 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, without the plan that made it."""
+    """``df`` written as a table below the shared checkpoint folder, without the plan that made it."""
+    path = run_folder(df.sparkSession, "step")
     with short_lived_shuffles(df.sparkSession):
-        return df.checkpoint()
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
