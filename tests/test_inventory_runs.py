@@ -73,17 +73,17 @@ def test_stream_inventory_equals_full_build(spark, sf001, scratch):
     inventory = inventory_rows(spark, sf001)
     checkpoint = os.path.join(out, "checkpoint")
     # one file per micro-batch: the re-landed copy arrives in a batch of its own
-    query = streaming_jobs.inventory_stream(spark, landing, collections, inventory, out, checkpoint,
+    query = streaming_jobs.inventory_stream(spark, landing, out, checkpoint,
                                             max_files_per_trigger=1, metrics_name="listed")
     metrics = [p["observedMetrics"]["listed"] for p in query.recentProgress if p.get("observedMetrics")]
     landed_rows = sum(listing.file_rows(spark.read.parquet(os.path.join(landing, f))).count()
                       for f in os.listdir(landing))
     assert len(metrics) == 4 and sum(m["rows"] for m in metrics) == landed_rows
     # a restart on the same checkpoint finds nothing new and adds nothing
-    streaming_jobs.inventory_stream(spark, landing, collections, inventory, out, checkpoint, max_files_per_trigger=1)
+    streaming_jobs.inventory_stream(spark, landing, out, checkpoint, max_files_per_trigger=1)
     batches = {r.batch_id for r in spark.read.parquet(os.path.join(out, "appended")).select("batch_id").collect()}
     assert len(batches) >= 3
-    got = streaming_jobs.appended_inventory(spark, out)
+    got = streaming_jobs.appended_inventory(spark, out, collections, inventory)
     want = jobs.build_inventory(spark, sf001, full=True)
     pairs = ["collection_id", "filename"]
     assert got.count() == got.select(*pairs).distinct().count()
@@ -109,13 +109,15 @@ def test_stream_quarantines_a_bad_row_once_across_batches(spark, sf001, scratch)
     shutil.copy(os.path.join(landing, "part-0.parquet"), os.path.join(landing, "part-1.parquet"))
     out = os.path.join(scratch, "out")
     collections = spark.read.parquet(os.path.join(sf001, "collections.parquet"))
-    streaming_jobs.inventory_stream(spark, landing, collections, inventory_rows(spark, sf001).limit(0), out,
-                                    os.path.join(out, "checkpoint"), max_files_per_trigger=1)
+    streaming_jobs.inventory_stream(spark, landing, out, os.path.join(out, "checkpoint"), max_files_per_trigger=1)
     bad = streaming_jobs.quarantined_rows(spark, out).collect()
     assert sorted((r.page_url, r.pos, r.reason) for r in bad) == sorted(
         (r.page_url, 0, "size") for r in damaged.collect() if r.files
     )
-    good = streaming_jobs.appended_inventory(spark, out)
+    nothing = inventory_rows(spark, sf001).limit(0)
+    # files that landed before their collection's record show up once it is there
+    assert streaming_jobs.appended_inventory(spark, out, collections.limit(0), nothing).count() == 0
+    good = streaming_jobs.appended_inventory(spark, out, collections, nothing)
     assert good.count() == good.select("collection_id", "filename").distinct().count() > 0
 
 

@@ -82,6 +82,11 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_source.land_files(spark, tables_dir)
 
 
+def _listings(spark: SparkSession, tables_dir: str, collection: int | None = None) -> DataFrame:
+    """File rows with repeated pages left in, for jobs whose answer repeats cannot change."""
+    return listing_source.land_files(spark, tables_dir, collection, copies=True)
+
+
 def _landed_files_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed file rows written once as Parquet in the shared checkpoint folder and read back.
 
@@ -98,7 +103,8 @@ def _landed_files_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listing_source.read_listing_pages(spark, tables_dir)
+    """Landed pages, repeats left in: jobs take the latest fetch or the largest of each."""
+    return listing_source.read_listing_pages(spark, tables_dir, copies=True)
 
 
 def _collections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,12 +167,12 @@ def merge_summary(spark: SparkSession, tables_dir: str, primary_prefix: str = DE
 
 def inventory_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files added to or removed from each collection since the earlier inventory."""
-    return inventory_plan.inventory_drift(_files(spark, tables_dir), inventory_rows(spark, tables_dir))
+    return inventory_plan.inventory_drift(_listings(spark, tables_dir), inventory_rows(spark, tables_dir))
 
 
 def count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collections whose reported count differs from the distinct files listed."""
-    return inventory_plan.count_drift(_pages(spark, tables_dir), _files(spark, tables_dir))
+    return inventory_plan.count_drift(_pages(spark, tables_dir), _listings(spark, tables_dir))
 
 
 def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,13 +182,13 @@ def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checksum_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose inventory row disagrees with the current listing on size or sha1."""
-    firsts = inventory_plan.first_seen(_files(spark, tables_dir).filter("valid"))
+    firsts = inventory_plan.first_seen(_listings(spark, tables_dir).filter("valid"))
     return inventory_plan.checksum_conflicts(firsts, audit_plan.parse_rows(inventory_rows(spark, tables_dir)))
 
 
 def account_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: listed warc files and bytes next to what its collections report."""
-    firsts = inventory_plan.first_seen(_files(spark, tables_dir).filter("valid"))
+    firsts = inventory_plan.first_seen(_listings(spark, tables_dir).filter("valid"))
     return inventory_plan.account_bytes(
         firsts, records_source.current_accounts(spark, tables_dir),
         records_source.current_collections(spark, tables_dir),
@@ -191,19 +197,19 @@ def account_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_files_per_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct listed file names per collection."""
-    return inventory_plan.approx_files_per_collection(_files(spark, tables_dir))
+    return inventory_plan.approx_files_per_collection(_listings(spark, tables_dir))
 
 
 def size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90, p99 of file size per file type."""
-    return inventory_plan.size_quantiles(inventory_plan.first_seen(_files(spark, tables_dir).filter("valid")))
+    return inventory_plan.size_quantiles(inventory_plan.first_seen(_listings(spark, tables_dir).filter("valid")))
 
 
 def paged_listing(spark: SparkSession, tables_dir: str, page_size: int = 50,
                   order: tuple[str, ...] = ("collection_id", "filename")) -> DataFrame:
     """First-seen files cut into numbered pages with count, next and previous."""
     return inventory_plan.paged_listing(
-        inventory_plan.first_seen(_files(spark, tables_dir).filter("valid"), payload=["filetype"]), page_size, order
+        inventory_plan.first_seen(_listings(spark, tables_dir).filter("valid"), payload=["filetype"]), page_size, order
     )
 
 
@@ -302,7 +308,7 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _transfer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transfer_plan.files_to_transfer(_files(spark, tables_dir))
+    return transfer_plan.files_to_transfer(_listings(spark, tables_dir))
 
 
 def land_bucket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,6 +321,13 @@ def bucket_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_plan.bucket_growth(read_table(spark, tables_dir, "bucket_objects"))
 
 
+def orphan_objects(spark: SparkSession, tables_dir: str,
+                   key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
+    """Objects that no listing or inventory accounts for, to review before they cost more storage."""
+    return audit_plan.orphan_objects(read_table(spark, tables_dir, "bucket_objects"), _listings(spark, tables_dir),
+                                     inventory_rows(spark, tables_dir), key_prefix)
+
+
 def store_skip_plan(spark: SparkSession, tables_dir: str,
                     key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
     """Per file: skip, upload, refuse or error against the bucket."""
@@ -350,12 +363,12 @@ def multipart_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def safe_local_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed file names and whether each can be written as one plain file."""
-    return transfer_plan.safe_local_names(_files(spark, tables_dir))
+    return transfer_plan.safe_local_names(_listings(spark, tables_dir))
 
 
 def url_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local file name derived from each listed download URL."""
-    return transfer_plan.url_file_names(_files(spark, tables_dir))
+    return transfer_plan.url_file_names(_listings(spark, tables_dir))
 
 
 def primary_locations(spark: SparkSession, tables_dir: str,
@@ -373,18 +386,18 @@ def unresolvable_files(spark: SparkSession, tables_dir: str,
 def download_plan(spark: SparkSession, tables_dir: str, collection: int = 10007,
                   primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
     """Per file of one collection: failed, skip, fresh, resume, restart, done or stuck."""
-    files = listing_source.land_files(spark, tables_dir, collection)
+    files = _listings(spark, tables_dir, collection)
     return transfer_plan.download_plan(files, _landed(spark, tables_dir), collection, primary_prefix)
 
 
 def mirror_files(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
     """Per collection and file: what downloading every collection would do with it."""
-    return transfer_plan.mirror_files(_files(spark, tables_dir), _landed(spark, tables_dir), primary_prefix)
+    return transfer_plan.mirror_files(_listings(spark, tables_dir), _landed(spark, tables_dir), primary_prefix)
 
 
 def mirror_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
     """Per collection: what downloading every collection would fail, skip, finish or fetch, and the bytes to move."""
-    return transfer_plan.mirror_plan(_files(spark, tables_dir), _landed(spark, tables_dir), primary_prefix)
+    return transfer_plan.mirror_plan(_listings(spark, tables_dir), _landed(spark, tables_dir), primary_prefix)
 
 
 def sync_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX,
@@ -451,6 +464,17 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes_plan.run_report(_events(spark, tables_dir))
 
 
+def run_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: time span, bytes of finished transfers and bytes per second, to compare runs."""
+    return outcomes_plan.run_throughput(_events(spark, tables_dir))
+
+
+def confirm_uploads(spark: SparkSession, tables_dir: str, bucket: str = "archive-copy.example") -> DataFrame:
+    """Uploads the log reports as done, checked against the bucket report: copies lost or cut short."""
+    return outcomes_plan.confirm_uploads(_events(spark, tables_dir), read_table(spark, tables_dir, "bucket_objects"),
+                                         bucket)
+
+
 # ---------------------------------------------------------------- sharing samples
 
 SHARED_TABLES = ("accounts", "collections", "listing_pages")
@@ -469,10 +493,10 @@ def leak_scan(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = SH
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_outcomes(spark: SparkSession, tables_dir: str, purpose: str) -> str:
+def _stream_outcomes(spark: SparkSession, tables_dir: str, purpose: str, part: str) -> str:
     out = run_folder(spark, purpose)
     streaming_jobs.outcome_stream(spark, tables_dir, out, os.path.join(out, "checkpoint"),
-                                  glob="transfer_events.parquet")
+                                  glob="transfer_events.parquet", parts=(part,))
     return out
 
 
@@ -480,10 +504,10 @@ def stream_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory rows appended by the landing-page stream (run until caught up)."""
     out = run_folder(spark, "stream-inventory")
     streaming_jobs.inventory_stream(
-        spark, tables_dir, _collections(spark, tables_dir), inventory_rows(spark, tables_dir),
-        out, os.path.join(out, "checkpoint"), glob="listing_pages.parquet",
+        spark, tables_dir, out, os.path.join(out, "checkpoint"), glob="listing_pages.parquet",
     )
-    return streaming_jobs.appended_inventory(spark, out)
+    return streaming_jobs.appended_inventory(
+        spark, out, _collections(spark, tables_dir), inventory_rows(spark, tables_dir))
 
 
 def stream_transfer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,19 +520,19 @@ def stream_transfer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_thin_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thinned progress after the outcome-log stream caught up."""
-    return streaming_jobs.thinned_progress(spark, _stream_outcomes(spark, tables_dir, "stream-thin"))
+    return streaming_jobs.thinned_progress(spark, _stream_outcomes(spark, tables_dir, "stream-thin", "progress"))
 
 
 def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and rows per kind after the outcome-log stream caught up."""
-    return streaming_jobs.event_counts(spark, _stream_outcomes(spark, tables_dir, "stream-counters"))
+    return streaming_jobs.event_counts(spark, _stream_outcomes(spark, tables_dir, "stream-counters", "counts"))
 
 
 def stream_counters_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and rows per run and kind after the outcome-log stream caught up."""
-    return streaming_jobs.event_counts_by_run(spark, _stream_outcomes(spark, tables_dir, "stream-counters-by-run"))
+    return streaming_jobs.event_counts_by_run(spark, _stream_outcomes(spark, tables_dir, "stream-counters-by-run", "counts"))
 
 
 def stream_retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retry queue after the outcome-log stream caught up."""
-    return streaming_jobs.live_retry_queue(spark, _stream_outcomes(spark, tables_dir, "stream-retry"))
+    return streaming_jobs.live_retry_queue(spark, _stream_outcomes(spark, tables_dir, "stream-retry", "terminal"))

@@ -191,6 +191,18 @@ def destination_keys(inventory: DataFrame, key_prefix: str | None, bucket: str)
     return rows.select("filename", key.alias("dest_key"), bucket_location(bucket, key).alias("location"))
 
 
+def orphan_objects(objects: DataFrame, files: DataFrame, inventory: DataFrame,
+                   key_prefix: str | None = DEFAULT_KEY_PREFIX) -> DataFrame:
+    """Objects whose key is that of no valid listed file and no inventory row: storage to review.
+
+    Names are reduced to distinct keys first, so the join moves each key once.
+    """
+    names = files.filter("valid").select("filename").unionByName(
+        inventory.filter(~is_blank("filename")).select("filename"))
+    known = names.select(F.concat(F.lit(key_prefix or ""), "filename").alias("key")).distinct()
+    return objects.join(known, "key", "left_anti").select("key", "content_length", "storage_class", "last_modified")
+
+
 def per_collection_outcomes(audited: DataFrame) -> DataFrame:
     """Rows and rows per outcome for each collection id as written."""
     return outcome_counts(audited, "collection_id").select(

@@ -152,34 +152,75 @@ def failure_breakdown(events: DataFrame) -> DataFrame:
     ).withColumn("retryable", is_retryable("status", "error_kind"))
 
 
+def confirm_uploads(events: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
+    """The latest finished upload of each key of ``bucket``, checked against the bucket report.
+
+    ``state`` is missing (no such object), unknown (its lookup failed or a length is not known),
+    wrong_length or held.
+    """
+    root = f"s3://{bucket}/"
+    uploads = terminal_outcomes(events).filter((F.col("kind") == "downloaded") & F.col("location").startswith(root))
+    latest = uploads.groupBy(F.col("location").substr(F.lit(len(root) + 1), F.length("location")).alias("key")).agg(
+        F.max(F.struct("ts", "seq", "run_id", "received")).alias("_u")
+    )
+    held = objects.select("key", "content_length", "lookup_error", F.lit(True).alias("_found"))
+    received, length = F.col("_u.received"), F.col("content_length")
+    state = (
+        F.when(F.col("_found").isNull(), "missing")
+        .when(F.col("lookup_error").isNotNull() | received.isNull() | length.isNull(), "unknown")
+        .when(length != received, "wrong_length")
+        .otherwise("held")
+    )
+    return latest.join(held, "key", "left").select(
+        "key", F.col("_u.run_id").alias("run_id"), F.col("_u.ts").alias("uploaded_at"), received.alias("received"),
+        "content_length", state.alias("state"),
+    )
+
+
+def run_throughput(events: DataFrame) -> DataFrame:
+    """Per run: first and last event, bytes of finished transfers and bytes per second between the two.
+
+    The rate is null for a run whose events all carry one time.
+    """
+    seconds = (F.unix_micros("ended") - F.unix_micros("started")) / F.lit(1e6)
+    bytes_done = F.coalesce("bytes_downloaded", F.lit(0).cast("decimal(38,0)"))
+    return _runs(events).select(
+        "run_id", "started", "ended", bytes_done.alias("bytes"),
+        F.when(seconds > 0, bytes_done.cast("double") / seconds).alias("bytes_per_second"),
+    )
+
+
 def run_report(events: DataFrame) -> DataFrame:
     """Per run: first and last event, files touched, bytes finished, files left unfinished, stream failures.
 
-    Two grouped passes: per (run, file), then per run; stream failures are
-    counted over distinct events of that kind only.
+    Stream failures are counted over distinct events of that kind only.
     """
+    failures = drop_copies(events.filter(F.col("kind") == "stream_failed").select("run_id", "seq"), ["seq"]).groupBy(
+        "run_id"
+    ).agg(F.count(F.lit(1)).alias("stream_failures"))
+    return _runs(events).join(failures, "run_id", "left").select(
+        "run_id",
+        "started",
+        "ended",
+        "files",
+        F.coalesce("bytes_downloaded", F.lit(0).cast("decimal(38,0)")).alias("bytes_downloaded"),
+        "unfinished",
+        F.coalesce("stream_failures", F.lit(0)).cast("bigint").alias("stream_failures"),
+    )
+
+
+def _runs(events: DataFrame) -> DataFrame:
+    """Time span, files, finished bytes and unfinished files per run, summed per (run, file) first."""
     per_file = events.groupBy("run_id", "name").agg(
         F.min("ts").alias("_start"),
         F.max("ts").alias("_end"),
         F.max(F.when(F.col("kind").isin(*TERMINAL_KINDS) & F.col("name").isNotNull(),
                      F.struct("ts", "seq", "kind", "received"))).alias("_t"),
     )
-    per_run = per_file.groupBy("run_id").agg(
+    return per_file.groupBy("run_id").agg(
         F.min("_start").alias("started"),
         F.max("_end").alias("ended"),
         F.count("name").alias("files"),
         exact_sum(F.when(F.col("_t.kind") == "downloaded", F.col("_t.received"))).alias("bytes_downloaded"),
         F.count_if(F.col("name").isNotNull() & F.col("_t").isNull()).cast("bigint").alias("unfinished"),
     )
-    failures = drop_copies(events.filter(F.col("kind") == "stream_failed").select("run_id", "seq"), ["seq"]).groupBy(
-        "run_id"
-    ).agg(F.count(F.lit(1)).alias("stream_failures"))
-    return per_run.join(failures, "run_id", "left").select(
-        "run_id",
-        "started",
-        "ended",
-        "files",
-        F.coalesce("bytes_downloaded", F.lit(0).cast("decimal(38,0)")).alias("bytes_downloaded"),
-        "unfinished",
-        F.coalesce("stream_failures", F.lit(0)).cast("bigint").alias("stream_failures"),
-    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warchest.operators.records import drop_copies, first_reason
+from warchest.operators.records import first_reason
 from warchest.schemas import LISTING_PAGE_JSON
 from warchest.sources.tables import read_table
 
@@ -50,17 +50,38 @@ FILE_COLUMNS = [
 ]
 
 
-def read_listing_pages(spark: SparkSession, tables_dir: str, collection: int | None = None) -> DataFrame:
+PAGE_KEY = ["page_url", "fetched_at"]
+# Keys of repeated pages are sent to every task up to this many; beyond, both sides are shuffled.
+MOST_REPEATED = 100_000
+
+
+def read_listing_pages(spark: SparkSession, tables_dir: str, collection: int | None = None,
+                       copies: bool = False) -> DataFrame:
     """Landed pages, exact copies once (a copy repeats ``page_url`` and ``fetched_at``).
 
     With ``collection``, only that collection's pages. Copies are exact, so the
     filter runs before they are dropped and reaches the Parquet scan, which then
-    skips row groups of other collections.
+    skips row groups of other collections. With ``copies`` repeated pages stay
+    in, for readers whose answer they cannot change.
+
+    Repeats are found from the keys alone and told apart by their place in the
+    landed files, so the nested file lists are not sorted or shuffled for them.
     """
     pages = read_table(spark, tables_dir, "listing_pages")
     if collection is not None:
         pages = pages.filter(F.col("collection_id") == F.lit(collection))
-    return drop_copies(pages, ["page_url", "fetched_at"])
+    if copies:
+        return pages
+    placed = pages.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    repeated = placed.groupBy(*PAGE_KEY).agg(
+        F.count(F.lit(1)).alias("_times"), F.min("_place").alias("_first")
+    ).filter("_times > 1").drop("_times")
+    few = repeated.limit(MOST_REPEATED + 1).count() <= MOST_REPEATED
+    return (
+        placed.join(F.broadcast(repeated) if few else repeated, PAGE_KEY, "left")
+        .filter(F.col("_first").isNull() | (F.col("_place") == F.col("_first")))
+        .select(*pages.columns)
+    )
 
 
 def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
@@ -152,10 +173,11 @@ def file_rows(pages: DataFrame) -> DataFrame:
     return flat.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("checksums")
 
 
-def land_files(spark: SparkSession, tables_dir: str, collection: int | None = None) -> DataFrame:
-    """Every listed file row of the landed pages (copies of pages once), flagged; with ``collection``,
-    only the rows of that collection's pages."""
-    return file_rows(read_listing_pages(spark, tables_dir, collection))
+def land_files(spark: SparkSession, tables_dir: str, collection: int | None = None,
+               copies: bool = False) -> DataFrame:
+    """Every listed file row of the landed pages, flagged; ``collection`` and ``copies`` as in
+    ``read_listing_pages``."""
+    return file_rows(read_listing_pages(spark, tables_dir, collection, copies))
 
 
 def valid_files(spark: SparkSession, tables_dir: str) -> DataFrame:
