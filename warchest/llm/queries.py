@@ -107,9 +107,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance that each text is toxic, learnt from the labels of three quarters of the ids."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = _is_fold("doc_id", 4, 2)
-    # an id that was labelled twice counts as toxic if one label says so
-    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train_toxicity(docs.where(~held_out).join(labels, "doc_id", "left"))
+    model = train_toxicity(docs.where(~held_out), _table(spark, tables_dir, "labels"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))

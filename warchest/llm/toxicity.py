@@ -80,15 +80,21 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return weights, bias
 
 
-def train_toxicity(docs: DataFrame, text_column: str = "text", label_column: str = "toxic",
-                   sample: int = 12000, seed: int = 3) -> tuple[np.ndarray, float] | None:
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                   label_column: str = "toxic", sample: int = 12000,
+                   seed: int = 3) -> tuple[np.ndarray, float] | None:
     """Fit on at most about ``sample`` texts: a quarter confirmed toxic, the rest from all texts.
 
-    ``label_column`` is 1 (toxic), 0 (reviewed and clean) or null. Zeros only serve to
-    estimate the share of toxic texts. Only word bins leave the cluster. None without a toxic text.
+    ``labels`` marks ids with 1 (toxic), 0 (reviewed and clean) or null; an id labelled twice is
+    toxic if one label says so. Zeros only serve to estimate the share of toxic texts. Labels are
+    joined to ids alone, so no text is shuffled, and only word bins leave the cluster. None
+    without a toxic text.
     """
-    rows = docs.select(F.col(f"`{text_column}`").alias("text"),
-                       F.col(f"`{label_column}`").cast("int").alias("toxic")).where("text is not null")
+    texts = docs.select(F.col(f"`{id_column}`").alias("id"),
+                        F.col(f"`{text_column}`").alias("text")).where("text is not null")
+    marks = labels.groupBy(F.col(f"`{id_column}`").alias("id")).agg(
+        F.max(F.col(f"`{label_column}`").cast("int")).alias("toxic"))
+    rows = texts.select("id").join(marks, "id", "left")
     n, reviewed, toxic = rows.agg(
         F.count("*"), F.count("toxic"), F.count(F.when(F.col("toxic") == 1, 1))).first()
     if not toxic:
@@ -102,8 +108,9 @@ def train_toxicity(docs: DataFrame, text_column: str = "text", label_column: str
                     [bins[a:b].astype(np.int32).tobytes() for a, b in zip(limits[:-1], limits[1:])],
                     pa.binary())], ["positive", "bins"])
 
-    positive = rows.where((F.col("toxic") == 1) & (F.rand(seed) < sample / 4 / toxic))
-    others = rows.where(F.rand(seed + 1) < sample * 3 / 4 / n)
+    confirmed = rows.where((F.col("toxic") == 1) & (F.rand(seed) < sample / 4 / toxic)).select("id")
+    positive = texts.join(F.broadcast(confirmed), "id", "left_semi")  # about sample / 4 ids
+    others = texts.where(F.rand(seed + 1) < sample * 3 / 4 / n)
     drawn = positive.select("text", F.lit(True).alias("positive")).unionByName(
         others.select("text", F.lit(False).alias("positive")))
     found = drawn.mapInArrow(describe, "positive boolean, bins binary").toPandas()
