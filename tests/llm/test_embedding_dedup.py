@@ -42,6 +42,18 @@ def test_equals_all_pairs_with_one_list(spark, monkeypatch):
     assert similar_vectors(df.limit(0)).count() == 0
 
 
+def test_dense_group_over_many_lists_and_shelves(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LIST_SIZE", 20)
+    monkeypatch.setattr(embedding_dedup, "SHELF_BYTES", 300 * 8 * 8)
+    rng = np.random.default_rng(3)
+    dense = np.eye(8)[0] + rng.normal(size=(700, 8)) * 0.1
+    rows = [(k, v.tolist()) for k, v in enumerate(np.r_[dense, rng.normal(size=(300, 8))])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    expected = by_hand(rows)
+    assert sum(n > 500 for _, n, _ in expected) > 300
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in similar_vectors(df).collect()) == expected
+
+
 def test_recall_over_many_lists(spark, data_root, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "LIST_SIZE", 50)
     df = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))

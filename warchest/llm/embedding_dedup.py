@@ -2,14 +2,16 @@
 
 Every vector lies in the coarse list of its nearest centroid as a short code: what the
 centroid leaves over is cut into parts, each replaced by the nearest entry of a small codebook.
-A vector searches the ``PROBES`` lists nearest to it. There the distance of its exact self to the
-codes comes from one table look-up per part, and pairs that can reach the threshold are compared exactly.
-Since the error of each code is stored with it, the look-ups never drop a pair: only
-a pair whose vectors search none of each other's lists can be missed.
+A vector searches every list that can hold one within the threshold, by the triangle inequality:
+the border between the list's centroid and its own, and the list's farthest member, must be near enough.
+There the distance of its exact self to the codes comes from one table look-up per part, and pairs that
+can reach the threshold are compared exactly. Since the error of each code is stored with it, no pair is missed.
 
 Centroids and codebooks are fitted on a bounded sample, but every vector is indexed and searches.
-Equal vectors are one class from the start. Long lists are cut into blocks, and a
-block yields a count and one group link per vector, never its pairs.
+Equal vectors are one class from the start. The lists are taken a bounded shelf at a time: every task
+holds the shelf and streams its own vectors past it, so that vectors are never shuffled per list.
+A task yields a count and one group link per vector, never its pairs. Where lists cannot be told apart
+by the threshold, the comparisons grow with the square of the vectors.
 """
 
 from __future__ import annotations
@@ -23,15 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warchest.llm.components import connected_components
-from warchest.llm.frames import stored
-from warchest.session import checkpoint_root
+from warchest.llm.frames import short_lived_shuffles, stored
+from warchest.session import checkpoint_root, run_folder
 
-PROBES = 12
 PARTS = 8
 CODES = 64
 LIST_SIZE = 1000
 MOST_LISTS = 4096
 BLOCK = 2048
+QUERIES = 512
+SHELF_BYTES = 32 << 20
+_LINKS = "a long, n long, b long"
 
 
 def _centroids(x: np.ndarray, count: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -63,13 +67,11 @@ class Quantiser:
         books = [_centroids(rest[:, a:b], CODES, rng) for a, b in zip(cuts[:-1], cuts[1:])]
         return Quantiser(centres, books, cuts)
 
-    def lists_of(self, x: np.ndarray) -> np.ndarray:
-        """The lists nearest to each row, its own first."""
-        near = x @ self.centres.T - (self.centres**2).sum(axis=1) / 2
-        count = min(PROBES, near.shape[1])
-        best = np.argpartition(-near, count - 1, axis=1)[:, :count]
-        order = np.argsort(-np.take_along_axis(near, best, axis=1), axis=1, kind="stable")
-        return np.take_along_axis(best, order, axis=1)
+    def list_of(self, x: np.ndarray) -> np.ndarray:
+        """The list nearest to each row."""
+        half = (self.centres**2).sum(axis=1) / 2
+        return np.concatenate([(x[at : at + QUERIES] @ self.centres.T - half).argmax(axis=1)
+                               for at in range(0, len(x), QUERIES)])
 
     def encode(self, x: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the rows of list ``own``, and the vectors that the codes stand for."""
@@ -83,19 +85,14 @@ class Quantiser:
         return codes, stands
 
     def looked_up(self, queries: np.ndarray, codes: np.ndarray, own: int) -> np.ndarray:
-        """Product of each query with what each code stands for, from one table per part."""
-        total = np.repeat((queries @ self.centres[own])[:, None], len(codes), axis=1)
+        """Product of what each code stands for with each query, from one table per part."""
+        total = np.repeat((queries @ self.centres[own]).astype(np.float32)[None], len(codes), axis=0)
         for k, book in enumerate(self.books):
-            table = queries[:, self.cuts[k] : self.cuts[k + 1]] @ book.T
-            total += table[:, codes[:, k]]
+            table = book @ queries[:, self.cuts[k] : self.cuts[k + 1]].T
+            total += table.astype(np.float32)[codes[:, k]]
         return total
 
 
-_ROW = pa.schema([("list", pa.int32()), ("home_block", pa.int32()), ("query_block", pa.int32()),
-                  ("id", pa.int64()), ("copies", pa.int64()), ("lists", pa.list_(pa.int32())),
-                  ("home", pa.bool_()), ("asks", pa.bool_()), ("unit", pa.binary())])
-
-
 def _units(column: pa.Array) -> np.ndarray:
     size = len(column[0]) if len(column) else 0
     x = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
@@ -103,80 +100,179 @@ def _units(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _search(group: dict[str, list], quantiser: Quantiser, threshold: float) -> list[tuple[int, int, int]]:
-    """(class, vectors linked, least class of its local group) for one block of a list and its queries."""
-    own = group["list"][0]
-    x = np.frombuffer(b"".join(group["unit"]), np.float64).reshape(len(group["id"]), -1)
-    ids, copies = np.array(group["id"]), np.array(group["copies"])
-    home, asks = np.flatnonzero(group["home"]), np.flatnonzero(group["asks"])
-    if not len(home) or not len(asks):
-        return []
-    codes, stands = quantiser.encode(x[home], own)
-    # a pair at the threshold differs by at most `apart`, so its product can exceed the looked-up
-    # one only by what the code lost of the vector itself and by `apart` times the code's error
-    apart = np.sqrt(2 - 2 * threshold)
-    error = x[home] - stands
-    slack = (error * x[home]).sum(axis=1) + apart * np.linalg.norm(error, axis=1) + 1e-9
-    rows, columns = [], []
-    for at in range(0, len(asks), 512):
-        part = asks[at : at + 512]
-        q, h = np.nonzero(quantiser.looked_up(x[part], codes, own) + slack >= threshold)
-        q, h = part[q], home[h]
-        for low in range(0, len(q), 1 << 16):
-            a, b = q[low : low + (1 << 16)], h[low : low + (1 << 16)]
-            good = (ids[a] != ids[b]) & ((x[a] * x[b]).sum(axis=1) >= threshold)
-            rows.append(a[good])
-            columns.append(b[good])
-    q, h = np.concatenate(rows), np.concatenate(columns)
-    if not len(q):
-        return []
-    links = np.bincount(q, weights=copies[h], minlength=len(ids))
-    # the other vector counts the link where it finds this one itself, else here
-    lists = np.array(group["lists"])
-    alone = ~(lists[h] == lists[q, :1]).any(axis=1)
-    links += np.bincount(h[alone], weights=copies[q[alone]], minlength=len(ids))
-    least = ids.copy()
+@dataclass
+class Shelf:
+    """Members of some lists with their codes, sorted by list."""
+
+    quantiser: Quantiser
+    threshold: float
+    ids: np.ndarray
+    copies: np.ndarray
+    x: np.ndarray
+    codes: np.ndarray
+    slack: np.ndarray
+    lists: np.ndarray
+    bounds: np.ndarray
+    reach: np.ndarray
+
+    @staticmethod
+    def fill(rows: pa.Table, quantiser: Quantiser, threshold: float) -> Shelf:
+        rows = rows.sort_by("list")
+        x = _matrix(rows["unit"])
+        lists, at = np.unique(rows["list"].to_numpy(), return_index=True)
+        bounds = np.r_[at, len(x)]
+        codes, slack, reach = [], [], []
+        for own, low, high in zip(lists, bounds[:-1], bounds[1:]):
+            part = x[low:high]
+            code, stands = quantiser.encode(part, own)
+            # a pair at the threshold differs by at most `apart`, so its product can exceed the looked-up
+            # one only by what the code lost of the vector itself and by `apart` times the code's error
+            error = part - stands
+            codes.append(code)
+            slack.append((error * part).sum(axis=1) + _apart(threshold) * np.linalg.norm(error, axis=1) + 1e-5)
+            reach.append(np.linalg.norm(part - quantiser.centres[own], axis=1).max())
+        return Shelf(quantiser, threshold, rows["id"].to_numpy(), rows["copies"].to_numpy(), x,
+                     np.concatenate(codes), np.concatenate(slack), lists, bounds, np.array(reach))
+
+    def open_lists(self, x: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Whether each list (column) can hold a vector within the threshold of each row of ``x``."""
+        centres, mine = self.quantiser.centres[self.lists], self.quantiser.centres[own]
+        square, own_square = (centres**2).sum(axis=1), (mine**2).sum(axis=1)
+        near = x @ centres.T - square / 2
+        behind = ((x * mine).sum(axis=1) - own_square / 2)[:, None] - near
+        between = np.sqrt(np.maximum(own_square[:, None] + square - 2 * mine @ centres.T, 0))
+        away = np.sqrt(np.maximum(1 - 2 * near, 0))
+        apart = _apart(self.threshold)
+        return (behind <= apart * between + 1e-6) & (away <= self.reach + apart + 1e-6)
+
+    def partners(self, x: np.ndarray, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs (row of ``x``, member) of at least the threshold's cosine, in bounded parts."""
+        for at in range(0, len(x), QUERIES):
+            allowed = self.open_lists(x[at : at + QUERIES], own[at : at + QUERIES])
+            for k in np.flatnonzero(allowed.any(axis=0)):
+                asks = at + np.flatnonzero(allowed[:, k])
+                for low in range(self.bounds[k], self.bounds[k + 1], BLOCK):
+                    part = slice(low, min(low + BLOCK, self.bounds[k + 1]))
+                    q, h = self._compare(x[asks], part, self.lists[k])
+                    if len(q):
+                        yield asks[q], low + h
+
+    def _compare(self, x: np.ndarray, part: slice, own: int) -> tuple[np.ndarray, np.ndarray]:
+        members = self.x[part]
+        close = self.quantiser.looked_up(x, self.codes[part], own) >= (
+            self.threshold - self.slack[part]).astype(np.float32)[:, None]
+        h, q = np.nonzero(close)
+        if len(h) > close.size >> 7:
+            product = (members @ x.T)[h, q]
+            # summed in one order for both directions of a pair, so that they agree at the threshold
+            edge = np.flatnonzero(np.abs(product - self.threshold) < 1e-12)
+            product[edge] = (members[h[edge]] * x[q[edge]]).sum(axis=1)
+        else:
+            product = (members[h] * x[q]).sum(axis=1)
+        good = product >= self.threshold
+        return q[good], h[good]
+
+
+def _apart(threshold: float) -> float:
+    """The largest distance of two unit vectors of at least this cosine."""
+    return float(np.sqrt(2 - 2 * threshold))
+
+
+def _matrix(units: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(units.to_pylist()), np.float64).reshape(len(units), -1)
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the least node of each node's group, after the nodes ``a`` are linked to ``b``."""
     while True:
-        before = least.copy()
-        np.minimum.at(least, q, least[h])
-        np.minimum.at(least, h, least[q])
-        if (least == before).all():
-            break
-    return [(int(ids[k]), int(links[k]), int(least[k])) for k in np.union1d(q, h)]
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
 
 
-def _searcher(quantiser, threshold: float):
-    names = [f.name for f in _ROW]
-    key_names = ("list", "home_block", "query_block")
+def _searcher(shared, number: int):
+    """Links of streamed vectors with those of shelf ``number``: vector, links, one of its group."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, group = None, {}
+        shelf = shared.value
+        size = len(shelf.ids)
+        root, links = np.arange(size), np.zeros(size, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = np.stack([batch.column(name).to_numpy() for name in key_names])
-            edges = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0), True])
-            found = []
-            for low, high in zip(edges[:-1], edges[1:]):
-                now = tuple(keys[:, low])
-                if now != key:
-                    found += _search(group, quantiser.value, threshold) if key else []
-                    key, group = now, {name: [] for name in names}
-                part = batch.slice(low, high - low)
-                for name in names:
-                    group[name] += part.column(name).to_pylist()
-            yield _links(found)
-        if key:
-            yield _links(_search(group, quantiser.value, threshold))
+            x, ids = _matrix(batch.column("unit")), batch.column("id").to_numpy()
+            copies = batch.column("copies").to_numpy()
+            # vectors of this shelf come past it too and count their own side of a link
+            later = batch.column("shelf").to_numpy() > number
+            found = np.zeros(len(x), np.int64)
+            # members come first, so that the least node of a group is always one of them
+            root = np.r_[root, size + np.arange(len(x))]
+            for q, h in shelf.partners(x, batch.column("list").to_numpy()):
+                other = ids[q] != shelf.ids[h]
+                q, h = q[other], h[other]
+                np.add.at(found, q, shelf.copies[h])
+                np.add.at(links, h[later[q]], copies[q[later[q]]])
+                root = _join(root, size + q, h)
+            linked = np.flatnonzero(found)
+            yield _links(ids[linked], found[linked], shelf.ids[root[size + linked]])
+            root = root[:size]
+        linked = np.flatnonzero((links > 0) | (root != np.arange(size)))
+        yield _links(shelf.ids[linked], links[linked], shelf.ids[root[linked]])
 
     return search
 
 
-def _links(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    columns = list(zip(*found)) or [(), (), ()]
+def _links(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "n", "b"])
 
 
+def _write_links(classes: DataFrame, size: int, threshold: float, sample: int, folder: str) -> None:
+    """Append the links between ``classes`` (class, copies, x), vectors of ``size`` numbers, to ``folder``."""
+    spark = classes.sparkSession
+    total = classes.count()
+    drawn = classes.where(F.rand(9) < sample / total).select("x").limit(2 * sample).toArrow()
+    if not drawn.num_rows:
+        drawn = classes.select("x").limit(sample).toArrow()
+    lists = min(MOST_LISTS, max(1, total // LIST_SIZE))
+    quantiser = Quantiser.fit(_units(drawn["x"].combine_chunks()), lists)
+    shared = spark.sparkContext.broadcast(quantiser)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = _units(batch.column("x"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shared.value.list_of(x), pa.int32()), batch.column("class"), batch.column("copies"),
+                     pa.array([row.tobytes() for row in x], pa.binary())], ["list", "id", "copies", "unit"])
+
+    parts = max(4 * spark.sparkContext.defaultParallelism, total * size * 8 // SHELF_BYTES)
+    placed = (classes.select("class", "copies", "x")
+              .mapInArrow(place, "list int, id long, copies long, unit binary")
+              .repartitionByRange(parts, "list", "id").sortWithinPartitions("list").transform(stored))
+    room = max(1, SHELF_BYTES // (8 * size))
+    starts, at = [], 0
+    for row in placed.groupBy("list").count().orderBy("list").collect():
+        starts.append((row["list"], at, row["count"]))
+        at += row["count"]
+    starts = spark.createDataFrame(starts, "list int, start long, members long")
+    shelved = placed.join(F.broadcast(starts), "list").select(
+        "list", "id", "copies", "unit",
+        F.floor((F.col("start") + F.pmod("id", "members")) / room).cast("int").alias("shelf"))
+    for number in range(-(-total // room)):
+        rows = shelved.where(F.col("shelf") == number).select("list", "id", "copies", "unit").toArrow()
+        if rows.num_rows:
+            shelf = spark.sparkContext.broadcast(Shelf.fill(rows, quantiser, threshold))
+            with short_lived_shuffles(spark):
+                shelved.where(F.col("shelf") >= number).mapInArrow(
+                    _searcher(shelf, number), _LINKS).write.mode("append").parquet(folder)
+            shelf.destroy()
+
+
 def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                     threshold: float = 0.9, sample: int = 20_000) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
@@ -203,44 +299,9 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     classes = rows.where("class is not null").groupBy("class").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first"), F.first("x").alias("x")).transform(stored)
 
-    total = classes.count()
-    drawn = classes.where(F.rand(9) < sample / total).select("x").limit(2 * sample).toArrow()
-    if not drawn.num_rows:
-        drawn = classes.select("x").limit(sample).toArrow()
-    lists = min(MOST_LISTS, max(1, total // LIST_SIZE))
-    quantiser = spark.sparkContext.broadcast(
-        Quantiser.fit(_units(drawn["x"].combine_chunks()), lists))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = _units(batch.column("x"))
-                near = quantiser.value.lists_of(x).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("class"), batch.column("copies"), pa.array(list(near), pa.list_(pa.int32())),
-                     pa.array([row.tobytes() for row in x], pa.binary())], ["id", "copies", "lists", "unit"])
-
-    placed = classes.select("class", "copies", "x").mapInArrow(
-        place, "id long, copies long, lists array<int>, unit binary")
-    asking = placed.withColumn("list", F.explode("lists")).withColumn("home", F.col("list") == F.col("lists")[0])
-    blocks = lambda members: F.ceil(members / BLOCK).cast("int")
-    sizes = asking.groupBy("list").agg(blocks(F.count_if("home")).alias("home_blocks"),
-                                       blocks(F.count("*")).alias("query_blocks")).where("home_blocks > 0")
-    own = lambda count: F.pmod("id", F.col(count)).cast("int")
-    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
-    dealt = asking.join(F.broadcast(sizes), "list")
-    columns = ["list", "home_block", "query_block", "id", "copies", "lists", "home", "asks", "unit"]
-    # a row stands once in a cell, as a member of the list, as a query or as both
-    cells = dealt.withColumn("cell", F.explode(F.array_distinct(F.concat(
-        F.transform(every("home_blocks"), lambda b: F.struct(b.alias("h"), own("query_blocks").alias("q"))),
-        F.when(F.col("home"), F.transform(
-            every("query_blocks"), lambda b: F.struct(own("home_blocks").alias("h"), b.alias("q")))).otherwise(
-                F.array().cast("array<struct<h: int, q: int>>"))))))
-    cells = (cells.withColumns({"home_block": F.col("cell.h"), "query_block": F.col("cell.q")})
-             .withColumn("home", F.col("home") & (F.col("home_block") == own("home_blocks")))
-             .withColumn("asks", F.col("query_block") == own("query_blocks")).select(*columns))
-    links = (cells.repartition(*columns[:3]).sortWithinPartitions(*columns[:3])
-             .mapInArrow(_searcher(quantiser, threshold), "a long, n long, b long").transform(stored))
+    folder = run_folder(spark, "vector-links")
+    _write_links(classes, size, threshold, sample, folder)
+    links = spark.read.schema(_LINKS).parquet(folder)
 
     counts = links.groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("others"))
     groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "class")
