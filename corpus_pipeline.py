@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from warchest.llm.bpe import encode_column
 from warchest.llm.decontamination import find_leaks
 from warchest.llm.frames import free_name
-from warchest.llm.language_id import UNKNOWN, identify_languages, train_languages
+from warchest.llm.language_id import has_letter, identify_languages, train_languages
 from warchest.llm.ngram_join import keep_one_per_group
 from warchest.llm.queries import tokenizer_file
 from warchest.llm.suffix_dedup import remove_repeats
@@ -24,11 +24,15 @@ from warchest.sources.tables import table_path
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter.
 
-    Where a document names no language, the predicted one is filled in.
+    Where a document names no language, the predicted one is filled in. If none names one, there
+    is nothing to learn from, and ``lang`` stays null.
     """
+    model = train_languages(docs)
+    docs = docs.where(has_letter(F.col("text")))
+    if model is None:
+        return docs
     language = free_name(docs, "language")
-    found = identify_languages(docs, train_languages(docs), output=language)
-    return found.where(F.col(language)["lang"] != UNKNOWN).withColumn(
+    return identify_languages(docs, model, output=language).withColumn(
         "lang", F.coalesce("lang", F.col(language)["lang"])).drop(language)
 
 

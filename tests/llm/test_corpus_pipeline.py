@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, known_language, run
 
 
 def test_stages_keep_clean_documents_and_remove_the_rest(spark, scratch):
@@ -34,3 +34,11 @@ def test_stages_keep_clean_documents_and_remove_the_rest(spark, scratch):
     assert set(left["benchmark_leaks"]) == {*range(12), 15, 16}
     assert all(r.n_tokens == len(r.ids) > 0 for r in left["tokens"].values())
     assert {r.doc_id for r in run(spark, scratch).collect()} == set(left["tokens"])
+
+
+def test_documents_stay_where_none_names_a_language(spark, scratch):
+    rows = [(1, "a plain text", None), (2, "ein anderer Text", None), (3, None, None), (4, "", None), (5, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = known_language(spark, docs, scratch)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text, r.lang) for r in left.collect()) == [(*row[:2], None) for row in rows[:2]]

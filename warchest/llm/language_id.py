@@ -150,6 +150,11 @@ def train_languages(labelled: DataFrame, text_column: str = "text", lang_column:
         for family in sorted(set(families.tolist()))})
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column: str = "text",
                        output: str = "language") -> DataFrame:
     """``docs`` with a struct ``output``: lang and score (0 to 1).
@@ -175,6 +180,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
     found = free_name(docs, "found")
     # declared so that a filter on the language does not have it found a second time
     guess = F.arrow_udf(identify, "struct<lang: string, score: double>").asNondeterministic()(text)
-    lettered: Column = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return docs.withColumn(found, guess).withColumn(
-        output, F.when(lettered, F.col(found)).otherwise(unknown)).drop(found)
+        output, F.when(has_letter(text), F.col(found)).otherwise(unknown)).drop(found)
