@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from warchest.llm.bpe import encode_column
 from warchest.llm.decontamination import find_leaks
 from warchest.llm.embedding_dedup import similar_vectors
+from warchest.llm.importance_resampling import resample
 from warchest.llm.language_id import identify_languages, train_languages
 from warchest.llm.lattice_lm import score_texts
 from warchest.llm.ngram_join import similar_documents
+from warchest.llm.quality import describe_texts, score_quality, train_quality
 from warchest.llm.sharding import assign_shards
 from warchest.llm.suffix_dedup import remove_repeats
 from warchest.llm.toxicity import score_toxicity, train_toxicity
 from warchest.llm.url_filter import judge_urls
+from warchest.llm.whitening import whiten
 
 #: Bytes of text in a shard of the sharding job.
 SHARD_BYTES = 64 << 20
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 #: (verdict, domain/path) of the URL job.
 URL_RULES = [
     ("allow", "com/"),
@@ -135,3 +139,24 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
         F.col("language.score").alias("score"))
+
+
+def target_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A twentieth of the longer documents, drawn by how much they read like the benchmark texts."""
+    return resample(_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                    _table(spark, tables_dir, "benchmark").select("text"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each text is of good quality, learnt from the labels of four fifths of the ids."""
+    docs = describe_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    held_out = _is_fold("doc_id", 5, 0)
+    model = train_quality(docs.where(~held_out), _table(spark, tables_dir, "labels"))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("good").alias("score"),
+        (F.col("good") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the four leading components of all distinct ones, each of unit variance."""
+    return whiten(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
