@@ -38,19 +38,23 @@ def is_ascii_digits(c: Column | str) -> Column:
     return F.coalesce(col_of(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
-def is_u64_text(c: Column | str) -> Column:
-    """An optional '+' then ASCII digits whose value fits an unsigned 64-bit integer."""
-    c = col_of(c)
-    digits = F.regexp_replace(c, r"^\+?0*", "")
-    fits = (F.length(digits) < 20) | ((F.length(digits) == 20) & (digits <= F.lit(U64_MAX)))
-    return F.coalesce(c.rlike(r"^\+?[0-9]+\z") & fits, F.lit(False))
+UNSIGNED_PATTERN = r"^\+?[0-9]+\z"
 
 
 def parse_u64(c: Column | str) -> Column:
-    """Exact DECIMAL(20,0) of a strict unsigned text, else null."""
+    """Exact DECIMAL(20,0) of an optional '+' and ASCII digits within an unsigned 64-bit integer, else null."""
+    c = col_of(c)
+    value = c.try_cast("decimal(20,0)")
+    return F.when(c.rlike(UNSIGNED_PATTERN) & (value <= F.lit(U64_MAX).cast("decimal(20,0)")), value)
+
+
+def parse_id(c: Column | str) -> Column:
+    """BIGINT of an id written as an optional '+' and ASCII digits; null for other text and larger ids.
+
+    Leading zeros don't matter: '007', '+7' and '7' are one id.
+    """
     c = col_of(c)
-    digits = F.regexp_replace(c, r"^\+", "")
-    return F.when(is_u64_text(c), digits.try_cast("decimal(20,0)"))
+    return F.when(c.rlike(UNSIGNED_PATTERN), c.try_cast("bigint"))
 
 
 def is_rfc3339(c: Column | str) -> Column:
@@ -61,10 +65,14 @@ def is_rfc3339(c: Column | str) -> Column:
 def parse_rfc3339(c: Column | str) -> Column:
     """The UTC instant of an RFC 3339 text, null when the text is anything else.
 
-    Only the minute is read as a timestamp. Seconds, fraction and offset are added to it, so
-    that a leap second (60) and every offset up to 23:59 are read as well.
+    Spark's own cast reads all ordinary times. It refuses leap seconds (60) and offsets beyond 18
+    hours; for them only the minute is read as a timestamp and the rest is added to it.
     """
     c = col_of(c)
+    return F.when(c.rlike(RFC3339_PATTERN), F.coalesce(c.try_cast("timestamp"), _parse_by_minute(c)))
+
+
+def _parse_by_minute(c: Column) -> Column:
     part = lambda pattern: F.regexp_extract(c, pattern, 1)
     number = lambda text: F.coalesce(text.try_cast("bigint"), F.lit(0))
     second = number(F.substring(c, 18, 2))
@@ -72,7 +80,7 @@ def parse_rfc3339(c: Column | str) -> Column:
     hours, minutes = number(part(r"[+-]([0-9]{2}):[0-9]{2}\z")), number(part(r"[+-][0-9]{2}:([0-9]{2})\z"))
     offset = (hours * 60 + minutes) * F.when(c.rlike(r"-[0-9]{2}:[0-9]{2}\z"), -60).otherwise(60)
     minute = F.unix_micros(F.try_to_timestamp(F.concat(F.substring(c, 1, 16), F.lit(":00Z"))))
-    good = c.rlike(RFC3339_PATTERN) & (second <= 60) & (hours <= 23) & (minutes <= 59)
+    good = (second <= 60) & (hours <= 23) & (minutes <= 59)
     return F.when(good, F.timestamp_micros(minute + (second - offset) * 1_000_000 + micros))
 
 

@@ -63,9 +63,10 @@ def part_count(size: Column | str, part: Column | str) -> Column:
 def ceil_div(a: Column | str, b: Column | str) -> Column:
     """ceil(a / b) for non-negative integers, by integral division.
 
-    Integral division stays exact above 2^53, where a double ceil would not.
+    Integral division stays exact above 2^53, where a double ceil would not, and takes every
+    unsigned 64-bit size.
     """
-    a, b = col_of(a).cast("bigint"), col_of(b).cast("bigint")
+    a, b = col_of(a).cast("decimal(20,0)"), col_of(b).cast("decimal(20,0)")
     return F.call_function("div", a, b) + (a % b > 0).cast("bigint")
 
 

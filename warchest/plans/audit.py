@@ -2,8 +2,7 @@
 
 Every inventory row is parsed strictly, looked up in the bucket report by its
 destination key (an equi-join on a plain key column, so Spark can pick a
-sort-merge or hash join and split skewed partitions), and classified. Rows
-that fail to parse never enter the join.
+sort-merge or hash join and split skewed partitions), and classified.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warchest.functions.names import bucket_location, destination_key
-from warchest.functions.text import is_blank, is_rfc3339, is_u64_text, parse_rfc3339, parse_u64
+from warchest.functions.text import exact_sum, is_blank, parse_rfc3339, parse_u64
 from warchest.schemas import INVENTORY_COLUMNS
 from warchest.sources.bucket import object_reason
 
@@ -35,19 +34,15 @@ def parse_rows(inventory: DataFrame) -> DataFrame:
     digits within the unsigned 64-bit range (bad_size), a store time that is not
     RFC 3339 (bad_store_time). Other columns are not looked at.
     """
-    size_txt, time_txt = F.col("size_bytes"), F.col("store_time")
+    parsed = inventory.withColumns({"size": parse_u64("size_bytes"), "store_time_at": parse_rfc3339("store_time")})
     reason = (
-        F.when(is_blank("filename") | is_blank(size_txt), "missing_field")
-        .when(~is_u64_text(size_txt), "bad_size")
-        .when(~is_rfc3339(time_txt), "bad_store_time")
-    )
-    ok = reason.isNull()
-    return (
-        inventory.withColumn("reason", reason)
-        .withColumn("ok", ok)
-        .withColumn("size", F.when(ok, parse_u64(size_txt)))
-        .withColumn("store_time_at", F.when(ok, parse_rfc3339(time_txt)))
+        F.when(is_blank("filename") | is_blank("size_bytes"), "missing_field")
+        .when(F.col("size").isNull(), "bad_size")
+        .when(F.col("store_time_at").isNull(), "bad_store_time")
     )
+    ok = F.col("reason").isNull()
+    return parsed.withColumn("reason", reason).withColumns({
+        "ok": ok, "size": F.when(ok, F.col("size")), "store_time_at": F.when(ok, F.col("store_time_at"))})
 
 
 def parse_inventory(inventory: DataFrame) -> DataFrame:
@@ -93,53 +88,37 @@ def audit_rows(inventory: DataFrame, objects: DataFrame, as_of, years: int = DEF
     (null or negative as 0) equal to size (matched_size), else unmatched.
     """
     parsed = parse_rows(inventory).withColumn("dest_key", destination_key("filename", key_prefix))
-    cutoff = retention_cutoff(as_of, years)
+    # rows that fail to parse look up a key that no object has, one each, so that they spread over all tasks
+    nowhere = F.concat(F.lit("\x00"), F.monotonically_increasing_id().cast("string"))
+    rows = parsed.withColumn("_lookup", F.when(F.col("ok"), F.col("dest_key")).otherwise(nowhere)).join(
+        bucket_lookup(objects, key_prefix), F.col("_lookup") == F.col("_obj_key"), "left")
 
-    good = parsed.filter("ok").join(
-        bucket_lookup(objects, key_prefix), F.col("dest_key") == F.col("_obj_key"), "left"
-    )
-    expired = F.col("store_time_at") < cutoff
+    expired = F.col("store_time_at") < retention_cutoff(as_of, years)
     present = F.col("_obj_key").isNotNull()
     stored_sha1 = F.col("_obj_sha1")
     length = F.when(F.col("_obj_length") >= 0, F.col("_obj_length")).otherwise(F.lit(0)).cast("decimal(20,0)")
-    outcome = (
-        F.when(~present & expired, F.lit("skipped"))
-        .when(~present, F.lit("not_found"))
-        .when(F.col("_obj_error").isNotNull(), F.lit("errored"))
-        .when(expired, F.lit("expired"))
-        .when(stored_sha1.isNotNull() & (stored_sha1 == F.coalesce(F.col("sha1"), F.lit(""))), F.lit("matched_sha1"))
-        .when(stored_sha1.isNotNull(), F.lit("unmatched"))
-        .when(length == F.col("size"), F.lit("matched_size"))
-        .otherwise(F.lit("unmatched"))
-    )
-    reason = (
-        F.when(~present & expired, F.lit("not_found_expired"))
-        .when(~present | F.col("_obj_error").isNotNull() | expired, F.lit(None).cast("string"))
-        .when(stored_sha1.isNotNull() & (stored_sha1 == F.coalesce(F.col("sha1"), F.lit(""))), F.lit(None).cast("string"))
-        .when(stored_sha1.isNotNull(), F.lit("sha1_differs"))
-        .when(length == F.col("size"), F.lit(None).cast("string"))
-        .otherwise(F.lit("size_differs"))
+    told = lambda outcome, reason=None: F.struct(F.lit(outcome).alias("outcome"),
+                                                 F.lit(reason).cast("string").alias("reason"))
+    judged = (
+        F.when(~F.col("ok"), F.struct(F.lit("skipped").alias("outcome"), F.col("reason")))
+        .when(~present & expired, told("skipped", "not_found_expired"))
+        .when(~present, told("not_found"))
+        .when(F.col("_obj_error").isNotNull(), told("errored"))
+        .when(expired, told("expired"))
+        .when(stored_sha1 == F.coalesce(F.col("sha1"), F.lit("")), told("matched_sha1"))
+        .when(stored_sha1.isNotNull(), told("unmatched", "sha1_differs"))
+        .when(length == F.col("size"), told("matched_size"))
+        .otherwise(told("unmatched", "size_differs"))
     )
-    audited_good = good.select(
+    return rows.withColumn("_judged", judged).select(
         *INVENTORY_COLUMNS,
         "dest_key",
         "size",
-        F.col("store_time_at"),
-        outcome.alias("outcome"),
-        reason.alias("reason"),
+        "store_time_at",
+        "_judged.outcome",
+        "_judged.reason",
         F.col("_obj_class").alias("storage_class"),
-    )
-    audited_bad = parsed.filter("NOT ok").select(
-        *INVENTORY_COLUMNS,
-        "dest_key",
-        F.lit(None).cast("decimal(20,0)").alias("size"),
-        F.lit(None).cast("timestamp").alias("store_time_at"),
-        F.lit("skipped").alias("outcome"),
-        "reason",
-        F.lit(None).cast("string").alias("storage_class"),
-    )
-    return audited_good.unionByName(audited_bad).withColumn(
-        "queued", F.col("outcome").isin(*QUEUED_OUTCOMES)
+        F.col("_judged.outcome").isin(*QUEUED_OUTCOMES).alias("queued"),
     )
 
 
@@ -223,9 +202,9 @@ def bucket_growth(objects: DataFrame) -> DataFrame:
     """
     daily = objects.filter(object_reason().isNull()).groupBy(
         F.to_date("last_modified").alias("day"), "storage_class"
-    ).agg(F.count(F.lit(1)).alias("objects"), F.sum("content_length").cast("bigint").alias("bytes"))
+    ).agg(F.count(F.lit(1)).alias("objects"), exact_sum("content_length").alias("bytes"))
     to_date = Window.partitionBy("storage_class").orderBy(F.col("day").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return daily.select("day", "storage_class", "objects", "bytes",
-                        F.sum("bytes").over(to_date).cast("bigint").alias("stored_bytes"))
+                        exact_sum("bytes").over(to_date).alias("stored_bytes"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warchest.functions.locations import join_locations, primary_location
-from warchest.functions.text import exact_sum, is_ascii_digits, is_blank
+from warchest.functions.text import exact_sum, is_blank, parse_id
 from warchest.operators.numbering import number_rows
 from warchest.operators.running import running_sums
 from warchest.sources.inventory import cached_pairs
@@ -57,10 +57,7 @@ def first_seen_files(files: DataFrame) -> DataFrame:
 
 def cached_counts(inventory: DataFrame) -> DataFrame:
     """Distinct cached filenames per numeric collection id."""
-    pairs = inventory.filter(~is_blank("filename") & is_ascii_digits("collection_id")).select(
-        F.col("collection_id").try_cast("bigint").alias("collection_id"), "filename"
-    )
-    return pairs.distinct().groupBy("collection_id").agg(F.count(F.lit(1)).alias("files"))
+    return cached_pairs(inventory).groupBy("collection_id").agg(F.count(F.lit(1)).alias("files"))
 
 
 def first_page_totals(pages: DataFrame) -> DataFrame:
@@ -74,12 +71,14 @@ def resync_plan(pages: DataFrame, collections: DataFrame, inventory: DataFrame)
 
     skip when the counts are equal and non-zero (equal adds and deletes are not
     seen, by design), shrunk when the cache holds more, first when it holds
-    nothing, else delta.
+    nothing, else delta. Here a cached id counts for a collection only if its
+    text is the id in plain decimal, without '+' or leading zeros.
     """
     ids = collections.select(F.col("id").alias("collection_id")).distinct()
     totals = first_page_totals(pages).join(ids, "collection_id", "left_semi")
     cached = (
-        cached_pairs(inventory)
+        inventory.filter(~is_blank("filename"))
+        .select("collection_id", "filename").distinct()
         .groupBy(F.col("collection_id").alias("cid_text"))
         .agg(F.count(F.lit(1)).alias("cached"))
     )
@@ -109,15 +108,9 @@ def latest_page_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def _known_pairs(inventory: DataFrame) -> DataFrame:
-    return cached_pairs(inventory).select(F.col("collection_id").alias("_cid_text"), F.col("filename").alias("_fn"))
-
-
-def _drop_known(rows: DataFrame, inventory: DataFrame) -> DataFrame:
+def drop_known(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rows whose (collection_id, filename) the earlier inventory does not hold."""
-    known = _known_pairs(inventory)
-    cond = (F.col("collection_id").cast("string") == F.col("_cid_text")) & (F.col("filename") == F.col("_fn"))
-    return rows.join(known, cond, "left_anti")
+    return rows.join(cached_pairs(inventory), ["collection_id", "filename"], "left_anti")
 
 
 def page_progress(pages: DataFrame, files: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -133,7 +126,7 @@ def page_progress(pages: DataFrame, files: DataFrame, inventory: DataFrame) -> D
     ).select(_cid(files), "page", "pos", "filename")
     per_page = rows.groupBy("collection_id", "page").agg(F.count(F.lit(1)).alias("_rows"))
     firsts = rows.groupBy("collection_id", "filename").agg(F.min(F.struct("page", "pos"))["page"].alias("page"))
-    new_per_page = _drop_known(firsts, inventory).groupBy("collection_id", "page").agg(
+    new_per_page = drop_known(firsts, inventory).groupBy("collection_id", "page").agg(
         F.count(F.lit(1)).alias("new_files")
     )
     out = (
@@ -224,7 +217,7 @@ def build_inventory(files: DataFrame, pages: DataFrame, collections: DataFrame,
     firsts = rows.groupBy("collection_id", "filename").agg(
         F.min_by(F.struct(*payload), F.struct(*LISTING_ORDER)).alias("_f")
     ).select("collection_id", "filename", *[F.col("_f")[c].alias(c) for c in payload])
-    fresh = _drop_known(firsts, inventory)
+    fresh = drop_known(firsts, inventory)
     return fresh.select(
         F.col("collection_id").cast("bigint").alias("collection_id"),
         "collection_name",
@@ -284,10 +277,8 @@ def inventory_drift(files: DataFrame, inventory: DataFrame) -> DataFrame:
     listed = files.filter("valid").filter(F.col("filetype") == WARC).select(
         _cid(files), "filename", F.lit(True).alias("_l"), F.lit(False).alias("_c")
     )
-    cached = inventory.filter(~is_blank("filename") & is_ascii_digits("collection_id")).select(
-        F.col("collection_id").try_cast("bigint").alias("collection_id"), "filename",
-        F.lit(False).alias("_l"), F.lit(True).alias("_c"),
-    )
+    cached = cached_pairs(inventory).select(
+        "collection_id", "filename", F.lit(False).alias("_l"), F.lit(True).alias("_c"))
     sides = listed.unionByName(cached).groupBy("collection_id", "filename").agg(
         F.max("_l").alias("_l"), F.max("_c").alias("_c")
     )
@@ -330,8 +321,8 @@ def checksum_conflicts(firsts: DataFrame, parsed_inventory: DataFrame) -> DataFr
     listed = firsts.filter(F.col("filetype") == WARC).select(
         "collection_id", "filename", F.col("size").alias("listed_size"), F.col("sha1").alias("listed_sha1")
     )
-    inv = parsed_inventory.filter("ok").filter(is_ascii_digits("collection_id")).select(
-        F.col("collection_id").try_cast("bigint").alias("collection_id"),
+    inv = parsed_inventory.filter("ok").select(
+        parse_id("collection_id").alias("collection_id"),
         "filename",
         F.col("size").alias("inventory_size"),
         F.col("sha1").alias("inventory_sha1"),

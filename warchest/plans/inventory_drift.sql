@@ -20,7 +20,8 @@ valid as (
 )
 , listed as (select distinct page_collection_id as collection_id, filename from valid where filetype = 'warc'),
 cached as (select distinct cast(collection_id as bigint) as collection_id, filename from inventory_rows
-           where filename is not null and filename <> '' and regexp_matches(collection_id, '^[0-9]+$'))
+           where filename is not null and filename <> '' and regexp_full_match(collection_id, '\+?[0-9]+')
+  and try_cast(collection_id as bigint) is not null)
 select coalesce(l.collection_id, c.collection_id) as collection_id, coalesce(l.filename, c.filename) as filename,
   case when c.filename is null then 'added' else 'removed' end as change
 from listed l full outer join cached c on l.collection_id = c.collection_id and l.filename = c.filename

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warchest.functions.text import is_ascii_digits, is_blank
+from warchest.functions.text import is_blank, parse_id
 from warchest.schemas import INVENTORY_COLUMNS, INVENTORY_ROWS
 from warchest.sources.tables import read_table
 
@@ -49,14 +49,12 @@ def inventory_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cached_pairs(inventory: DataFrame) -> DataFrame:
-    """Distinct (collection_id text, filename) of usable inventory rows.
+    """Distinct (collection_id, filename) of usable inventory rows, the id as a number.
 
-    Rows with a blank filename or a collection id that is not a decimal number
-    are ignored. ``collection_id`` stays text: it matches a listed collection
-    when it equals the id written in decimal.
+    Rows with a blank filename or a collection id that is no number are ignored (see ``parse_id``).
     """
-    usable = inventory.filter(~is_blank("filename") & is_ascii_digits("collection_id"))
-    return usable.select("collection_id", "filename").distinct()
+    pairs = inventory.filter(~is_blank("filename")).select(parse_id("collection_id").alias("collection_id"), "filename")
+    return pairs.filter("collection_id is not null").distinct()
 
 
 def to_inventory_text(rows: DataFrame) -> DataFrame:
