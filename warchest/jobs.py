@@ -8,6 +8,7 @@ scheduled run uses and can be overridden by keyword.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,14 @@ from warchest.sources import bucket as bucket_source
 from warchest.sources import landed as landed_source
 from warchest.sources import listing as listing_source
 from warchest.sources import records as records_source
-from warchest.sources.inventory import inventory_rows, to_inventory_text
+from warchest.sources.inventory import (
+    append_inventory,
+    inventory_rows,
+    read_inventory,
+    read_inventory_csv,
+    to_inventory_text,
+)
+from warchest.sources.runs import finished_runs
 from warchest.sources.tables import read_table
 from warchest.session import run_folder
 from warchest.streaming import jobs as streaming_jobs
@@ -33,6 +41,8 @@ DEFAULT_AS_OF = "2027-01-01T00:00:00Z"
 DEFAULT_PRIMARY_PREFIX = "https://warcs.archive.example/webdatafile/"
 DEFAULT_BUCKET = "warc-archive"
 
+log = logging.getLogger(__name__)
+
 
 def _audited(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
              years: int = audit_plan.DEFAULT_RETENTION_YEARS,
@@ -405,7 +415,46 @@ def sync_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAUL
               key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
     """Plan a sync run from the re-transfer queue."""
     objects = read_table(spark, tables_dir, "bucket_objects")
-    queue = audit_plan.requeue(audit_plan.audit_rows(inventory_rows(spark, tables_dir), objects, as_of, years, key_prefix))
+    audited = audit_plan.audit_rows(inventory_rows(spark, tables_dir), objects, as_of, years, key_prefix)
+    queue = _queue_file(spark, audited, run_folder(spark, "sync-plan"))
+    return transfer_plan.sync_plan(queue, objects, primary_prefix, key_prefix, "bigint").drop("collection_id")
+
+
+def _queue_file(spark: SparkSession, audited: DataFrame, folder: str) -> DataFrame:
+    """The re-transfer queue, written as CSV below ``folder`` and read back as a sync run reads it."""
+    path, counts = audit_plan.write_queue(audited, os.path.join(folder, "queue"))
+    log.info("audit: %s; queue in %s", counts, path)
+    return read_inventory_csv(spark, path)
+
+
+def refresh_inventory(spark: SparkSession, tables_dir: str, inventory: str,
+                      primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
+    """Append the listed files that the inventory kept in folder ``inventory`` lacks, and read all of it.
+
+    A new inventory starts with the earlier one of the landed tables. Each append counts as a whole or not at
+    all, and what to append is worked out from what is there: a rerun, also after a stop, adds no file twice.
+    """
+    if not finished_runs(spark, inventory):
+        append_inventory(inventory_rows(spark, tables_dir), inventory)
+    append_inventory(inventory_plan.build_inventory(
+        _landed_files_table(spark, tables_dir), _pages(spark, tables_dir), _collections(spark, tables_dir),
+        read_inventory(spark, inventory), primary_prefix, full=True), inventory)
+    return read_inventory(spark, inventory)
+
+
+def sync_cycle(spark: SparkSession, tables_dir: str, folder: str | None = None,
+               primary_prefix: str = DEFAULT_PRIMARY_PREFIX, as_of=DEFAULT_AS_OF,
+               years: int = audit_plan.DEFAULT_RETENTION_YEARS,
+               key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
+    """One full cycle: refresh the inventory files, audit them, write the re-transfer queue and plan from it.
+
+    ``folder`` keeps the inventory (``inventory/``) and every cycle's queue (``queue/``); pass the same one to
+    each cycle. Without it a new one below the checkpoint folder is used.
+    """
+    folder = folder or run_folder(spark, "sync-cycle")
+    objects = read_table(spark, tables_dir, "bucket_objects")
+    inventory = refresh_inventory(spark, tables_dir, os.path.join(folder, "inventory"), primary_prefix)
+    queue = _queue_file(spark, audit_plan.audit_rows(inventory, objects, as_of, years, key_prefix), folder)
     return transfer_plan.sync_plan(queue, objects, primary_prefix, key_prefix)
 
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from warchest.functions.names import bucket_location, destination_key
 from warchest.functions.text import exact_sum, is_blank, parse_rfc3339, parse_u64
 from warchest.schemas import INVENTORY_COLUMNS
 from warchest.sources.bucket import object_reason
+from warchest.sources.inventory import append_inventory
 
 DEFAULT_KEY_PREFIX = "warcs/"
 DEFAULT_RETENTION_YEARS = 5
@@ -163,6 +164,17 @@ def expiry_tag_list(audited: DataFrame) -> DataFrame:
     )
 
 
+def write_queue(audited: DataFrame, folder: str) -> tuple[str, dict[str, int]]:
+    """Write the re-transfer queue as inventory CSV; returns its path and the outcome counts of the audit.
+
+    Both come from one pass over the audited rows.
+    """
+    seen = Observation("audit")
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
+    path = append_inventory(requeue(audited.observe(seen, *counts)), folder)
+    return path, seen.get
+
+
 def destination_keys(inventory: DataFrame, key_prefix: str | None, bucket: str) -> DataFrame:
     """Key and location text of every inventory row with a filename (repeats kept)."""
     rows = inventory.filter(~is_blank("filename"))

@@ -333,18 +333,20 @@ def mirror_plan(files: DataFrame, landed: DataFrame, primary_prefix: str) -> Dat
 
 
 def sync_plan(queue: DataFrame, objects: DataFrame, primary_prefix: str,
-              key_prefix: str | None = DEFAULT_KEY_PREFIX) -> DataFrame:
+              key_prefix: str | None = DEFAULT_KEY_PREFIX, size_type: str = "decimal(20,0)") -> DataFrame:
     """Plan a sync run from re-transfer queue rows (inventory layout, text).
 
     Each row is rebuilt from its text: strict size, blank sha1 as null,
     locations from the joined column (empty pieces dropped; the stored primary
     column is ignored). Then: bad size fails, no source URL fails, the store
     rule for the object at the key decides skip or lookup failure, an empty file
-    is refused, and everything else is uploaded in parts.
+    is refused, and everything else is uploaded in parts. A size that does not
+    fit ``size_type`` is a bad one.
     """
     rows = queue.filter(~is_blank("filename")).select(
+        "collection_id",
         "filename",
-        parse_u64("size_bytes").try_cast("bigint").alias("size"),
+        parse_u64("size_bytes").try_cast(size_type).alias("size"),
         blank_to_null("sha1").alias("sha1"),
         primary_location(split_locations("all_locations"), primary_prefix).alias("source_url"),
         destination_key("filename", key_prefix).alias("dest_key"),
@@ -364,7 +366,7 @@ def sync_plan(queue: DataFrame, objects: DataFrame, primary_prefix: str,
         .when(F.col("source_url").isNull(), "unresolved_location")
         .when(store == "error", "lookup_error")
     )
-    planned = joined.select("filename", "size", "source_url", "dest_key", action.alias("action"), reason.alias("reason"))
+    planned = joined.select("collection_id", "filename", "size", "source_url", "dest_key", action.alias("action"), reason.alias("reason"))
     psize = part_size("size")
     return planned.select(
         "*",

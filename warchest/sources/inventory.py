@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from warchest.functions.text import is_blank, parse_id
 from warchest.schemas import INVENTORY_COLUMNS, INVENTORY_ROWS
+from warchest.sources.runs import finished_runs, new_run
 from warchest.sources.tables import read_table
 
 CSV_OPTIONS = {
@@ -26,7 +27,11 @@ CSV_OPTIONS = {
 }
 
 
-def read_inventory_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+#: Rows of one CSV file at most: a file with line breaks inside values is read by one task.
+FILE_ROWS = 1_000_000
+
+
+def read_inventory_csv(spark: SparkSession, path: str | list[str], strict: bool = True) -> DataFrame:
     """Read inventory CSV files by position with every column as text.
 
     ``multiLine`` keeps quoted newlines inside one value; each part file is then
@@ -40,7 +45,20 @@ def read_inventory_csv(spark: SparkSession, path: str, strict: bool = True) -> D
 def write_inventory_csv(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Append rows in the inventory layout; every part file starts with the header."""
     text = rows.select(*[F.col(c).cast("string").alias(c) for c in INVENTORY_COLUMNS])
-    text.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    text.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", FILE_ROWS).csv(path)
+
+
+def append_inventory(rows: DataFrame, folder: str) -> str:
+    """Add ``rows`` to the inventory kept in ``folder`` as one run: all of them, or none if the run stops."""
+    path = new_run(folder)
+    write_inventory_csv(rows, path, mode="error")
+    return path
+
+
+def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The inventory kept in ``folder``: the rows of all finished runs, failing on a ragged row."""
+    runs = finished_runs(spark, folder)
+    return read_inventory_csv(spark, runs) if runs else spark.createDataFrame([], INVENTORY_ROWS)
 
 
 def inventory_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
