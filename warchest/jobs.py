@@ -13,9 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warchest.operators import leaks, masking
+from warchest.operators import leaks, masking, samples
 from warchest.plans import audit as audit_plan
 from warchest.plans import catalog as catalog_plan
+from warchest.plans import history as history_plan
 from warchest.plans import inventory as inventory_plan
 from warchest.plans import outcomes as outcomes_plan
 from warchest.plans import transfer as transfer_plan
@@ -23,6 +24,7 @@ from warchest.sources import bucket as bucket_source
 from warchest.sources import landed as landed_source
 from warchest.sources import listing as listing_source
 from warchest.sources import records as records_source
+from warchest.sources import responses as responses_source
 from warchest.sources.inventory import (
     append_inventory,
     inventory_rows,
@@ -250,6 +252,17 @@ def land_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records_source.land_collections(spark, tables_dir).select("id", "fetched_at", "valid", "reasons")
 
 
+def read_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of stored account and collection responses, and why a response or record cannot be used."""
+    return responses_source.response_report(read_table(spark, tables_dir, "api_responses"))
+
+
+def collection_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each collection's name, account, state, visibility or deletion changed between fetches."""
+    records = responses_source.read_records(read_table(spark, tables_dir, "api_responses"), "collection")
+    return history_plan.record_versions(records.filter("reason is null"), history_plan.COLLECTION_FIELDS)
+
+
 def webdata_filter(spark: SparkSession, tables_dir: str, **conditions) -> DataFrame:
     """Listed files selected by name, type, collection, crawl and crawl-time bounds."""
     files = _files(spark, tables_dir).filter("valid")
@@ -535,6 +548,21 @@ def mask_accounts(spark: SparkSession, tables_dir: str,
     return masking.mask(read_table(spark, tables_dir, "accounts"), fake_filename)
 
 
+def share_samples(spark: SparkSession, tables_dir: str,
+                  fake_filename: str = masking.DEFAULT_FAKE_FILENAME) -> DataFrame:
+    """Masked samples of stored API responses; the run fails if the leak rules find anything in them.
+
+    The samples are written down before they are scanned, so that what is returned is what was scanned.
+    """
+    responses = read_table(spark, tables_dir, "api_responses").filter(responses_source.good_status())
+    path = os.path.join(run_folder(spark, "samples"), "samples")
+    responses.select("response_id", "endpoint", samples.masked_json("body", fake_filename).alias("sample")).filter(
+        "sample is not null").write.parquet(path)
+    masked = spark.read.parquet(path)
+    leaks.assert_no_leaks(samples.sample_leaks(masked, "sample", "api_responses"))
+    return masked
+
+
 def leak_scan(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = SHARED_TABLES) -> DataFrame:
     """Private-looking string values in the shared tables, with how many rows hold each."""
     return leaks.leak_scan_tables([(name, read_table(spark, tables_dir, name)) for name in tables])

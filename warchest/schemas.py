@@ -196,7 +196,16 @@ RANGE_RESPONSES = _struct(
     ("content_range", S),
 )
 
+API_RESPONSES = _struct(
+    ("response_id", L),
+    ("fetched_at", TS),
+    ("endpoint", S),
+    ("status", I),
+    ("body", S),
+)
+
 TABLES: dict[str, T.StructType] = {
+    "api_responses": API_RESPONSES,
     "listing_pages": LISTING_PAGES,
     "accounts": ACCOUNTS,
     "collections": COLLECTIONS,
