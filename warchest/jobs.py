@@ -22,6 +22,7 @@ from warchest.plans import outcomes as outcomes_plan
 from warchest.plans import transfer as transfer_plan
 from warchest.sources import bucket as bucket_source
 from warchest.sources import landed as landed_source
+from warchest.sources import landing as landing_source
 from warchest.sources import listing as listing_source
 from warchest.sources import records as records_source
 from warchest.sources import responses as responses_source
@@ -252,6 +253,22 @@ def land_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records_source.land_collections(spark, tables_dir).select("id", "fetched_at", "valid", "reasons")
 
 
+def landing_report(spark: SparkSession, tables_dir: str, out: str | None = None, strict: bool = False) -> DataFrame:
+    """Land every source in one run and count its valid records and those set aside, per reason.
+
+    ``out`` keeps the typed tables (``tables/``) and the ``quarantine/``; landing the same input again adds
+    nothing. Without it a new folder below the checkpoint folder is used. ``strict`` fails on any invalid record.
+    """
+    return landing_source.land_all(spark, tables_dir, out or run_folder(spark, "landing"), strict)
+
+
+def land_api_responses(spark: SparkSession, tables_dir: str, out: str | None = None,
+                       strict: bool = False) -> DataFrame:
+    """Land the records of stored API responses as ``landing_report`` lands the other sources."""
+    return landing_source.land_all(spark, tables_dir, out or run_folder(spark, "landing"), strict,
+                                   landing_source.RESPONSE_SOURCES)
+
+
 def read_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of stored account and collection responses, and why a response or record cannot be used."""
     return responses_source.response_report(read_table(spark, tables_dir, "api_responses"))

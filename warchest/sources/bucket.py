@@ -30,14 +30,3 @@ def land_bucket_report(objects: DataFrame) -> DataFrame:
         F.col("metadata")["sha1"].alias("sha1"),
         object_reason().alias("reason"),
     ).withColumn("valid", F.col("reason").isNull()).select("key", "content_length", "sha1", "valid", "reason")
-
-
-def write_object_table(landed: DataFrame, path: str, buckets: int = 0, mode: str = "overwrite") -> None:
-    """Write the object table keyed by key (lookup-error rows kept, flagged).
-
-    With ``buckets`` the table is written as a bucketed saveAsTable-style layout
-    is not used; instead rows are clustered by key so audits that join on key
-    read sorted runs.
-    """
-    out = landed.repartition(buckets, "key") if buckets else landed
-    out.sortWithinPartitions("key").write.mode(mode).parquet(path)

@@ -178,32 +178,3 @@ def land_files(spark: SparkSession, tables_dir: str, collection: int | None = No
     """Every listed file row of the landed pages, flagged; ``collection`` and ``copies`` as in
     ``read_listing_pages``."""
     return file_rows(read_listing_pages(spark, tables_dir, collection, copies))
-
-
-def valid_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listed file rows that carry every required field in range."""
-    return land_files(spark, tables_dir).filter("valid")
-
-
-def split_valid(files: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Valid rows and the quarantine of invalid ones; ``strict`` fails on any invalid row."""
-    good = files.filter("valid")
-    bad = files.filter("NOT valid")
-    if strict:
-        first_bad = bad.select("page_url", "pos", "reason").limit(1).collect()
-        if first_bad:
-            row = first_bad[0]
-            raise ValueError(f"invalid file row at {row.page_url}#{row.pos}: {row.reason}")
-    return good, bad
-
-
-def write_manifest(files: DataFrame, manifest_path: str, quarantine_path: str,
-                   strict: bool = False, mode: str = "append") -> None:
-    """Write valid file rows to the manifest table and invalid ones to the quarantine.
-
-    The manifest is partitioned by the page's collection so later per-collection
-    jobs prune whole folders.
-    """
-    good, bad = split_valid(files, strict)
-    good.drop("valid", "reason").write.mode(mode).partitionBy("page_collection_id").parquet(manifest_path)
-    bad.write.mode(mode).parquet(quarantine_path)

@@ -110,14 +110,3 @@ def public_accounts(accounts: DataFrame) -> DataFrame:
 def public_collections(collections: DataFrame) -> DataFrame:
     """Public view of collections: private fields and fetch time dropped."""
     return collections.drop(*PRIVATE_COLLECTION_COLUMNS, "fetched_at")
-
-
-def write_records(landed: DataFrame, table_path: str, quarantine_path: str,
-                  strict: bool = False, mode: str = "append") -> None:
-    """Write valid records to their table and invalid ones, with reasons, to the quarantine."""
-    if strict:
-        bad = landed.filter("NOT valid").select("id", "reasons").limit(1).collect()
-        if bad:
-            raise ValueError(f"invalid record {bad[0].id}: {bad[0].reasons}")
-    landed.filter("valid").drop("valid", "reasons").write.mode(mode).parquet(table_path)
-    landed.filter("NOT valid").write.mode(mode).parquet(quarantine_path)
