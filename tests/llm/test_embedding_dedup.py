@@ -9,11 +9,13 @@ from warchest.llm.embedding_dedup import similar_vectors
 
 
 def by_hand(rows, threshold=0.9):
-    good = [k for k, (_, v) in enumerate(rows) if v and len(v) == 8 and all(
-        c is not None and np.isfinite(c) for c in v) and any(v)]
-    x = np.array([rows[k][1] for k in good], float)
+    good = [k for k, (_, v) in enumerate(rows) if v and all(c is not None and np.isfinite(c) for c in v) and any(v)]
+    size = np.array([len(rows[k][1]) for k in good])
+    x = np.zeros((len(good), size.max()))
+    for place, k in enumerate(good):
+        x[place, : size[place]] = rows[k][1]
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    near = x @ x.T >= threshold
+    near = (x @ x.T >= threshold) & (size[:, None] == size)
     np.fill_diagonal(near, False)
     group = np.array([rows[k][0] for k in good])
     for _ in range(len(good)):
@@ -29,6 +31,7 @@ def made_up_vectors():
     rows = [(k, v.tolist()) for k, v in enumerate(x)]
     rows += [(300 + k, rows[0][1]) for k in range(5)]
     odd = [None, [], [0.0] * 8, [float("nan")] + [1.0] * 7, [None] + [1.0] * 7, [1.0] * 3, [float("inf")] * 8]
+    rows += [(600 + k, v[:5].tolist()) for k, v in enumerate(x[:60])]  # a second length
     return rows + [(400 + k, v) for k, v in enumerate(odd)] + [(500, [2 * c for c in rows[3][1]]), (3, rows[9][1])]
 
 
@@ -44,7 +47,8 @@ def test_equals_all_pairs_with_one_list(spark, monkeypatch):
 
 def test_dense_group_over_many_lists_and_shelves(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "LIST_SIZE", 20)
-    monkeypatch.setattr(embedding_dedup, "SHELF_BYTES", 300 * 8 * 8)
+    monkeypatch.setattr(embedding_dedup, "SHELF_BYTES", 60 * 8 * 8)
+    monkeypatch.setattr(embedding_dedup, "GROUP", 3)
     rng = np.random.default_rng(3)
     dense = np.eye(8)[0] + rng.normal(size=(700, 8)) * 0.1
     rows = [(k, v.tolist()) for k, v in enumerate(np.r_[dense, rng.normal(size=(300, 8))])]
@@ -54,11 +58,15 @@ def test_dense_group_over_many_lists_and_shelves(spark, monkeypatch):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in similar_vectors(df).collect()) == expected
 
 
-def test_recall_over_many_lists(spark, data_root, monkeypatch):
+def test_near_copies_of_given_vectors(spark, data_root, monkeypatch):
+    """Given vectors with made-up near copies, so that there are links to find."""
     monkeypatch.setattr(embedding_dedup, "LIST_SIZE", 50)
-    df = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
-    x = np.array([r.embedding for r in df.orderBy("vec_id").collect()], float)
+    given = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet")).orderBy("vec_id").collect()
+    x = np.array([r.embedding for r in given], float)
+    noise = np.random.default_rng(1).normal(size=(900, x.shape[1])) * 0.2 * np.abs(x).mean()
+    x = np.r_[x, x[np.arange(900) % 300] + noise]
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    links = int((x @ x.T >= 0.9).sum()) - len(x)
-    got = sum(r.n_links for r in similar_vectors(df).collect())
-    assert 0.9 * links <= got <= links
+    links = (x @ x.T >= 0.9).sum(axis=1) - 1
+    assert links.sum() > 1000
+    assert {r.vec_id: r.n_links for r in similar_vectors(df.repartition(4)).collect()} == dict(enumerate(links.tolist()))

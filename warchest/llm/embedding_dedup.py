@@ -8,10 +8,11 @@ There the distance of its exact self to the codes comes from one table look-up p
 can reach the threshold are compared exactly. Since the error of each code is stored with it, no pair is missed.
 
 Centroids and codebooks are fitted on a bounded sample, but every vector is indexed and searches.
-Equal vectors are one class from the start. The lists are taken a bounded shelf at a time: every task
-holds the shelf and streams its own vectors past it, so that vectors are never shuffled per list.
-A task yields a count and one group link per vector, never its pairs. Where lists cannot be told apart
-by the threshold, the comparisons grow with the square of the vectors.
+Equal vectors are one class from the start. Lists are packed into shelves of bounded size. A vector is sent
+to each shelf with a list that it must search, and one task compares the members of a shelf with the
+vectors of some other shelves, so that a dense region is shared among many tasks. A task yields a count and
+one group link per vector, never its pairs. Where lists cannot be told apart by the threshold, the
+comparisons grow with the square of the vectors.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ MOST_LISTS = 4096
 BLOCK = 2048
 QUERIES = 512
 SHELF_BYTES = 32 << 20
+#: A small table is cut into about so many shelves, so that several tasks share it.
+LEAST_SHELVES = 16
+#: The vectors of so many shelves are compared with one shelf by one task.
+GROUP = 16
+MOST_TASKS = 100_000
 _LINKS = "a long, n long, b long"
 
 
@@ -73,6 +79,21 @@ class Quantiser:
         return np.concatenate([(x[at : at + QUERIES] @ self.centres.T - half).argmax(axis=1)
                                for at in range(0, len(x), QUERIES)])
 
+    def open_lists(self, lists: np.ndarray, reach: np.ndarray, threshold: float, x: np.ndarray,
+                   own: np.ndarray) -> np.ndarray:
+        """Whether each of ``lists`` (column) can hold a vector within the threshold of each row of ``x``.
+
+        ``own`` is the list of each row, ``reach`` the distance of each list's farthest member from its centre.
+        """
+        centres, mine = self.centres[lists], self.centres[own]
+        square, own_square = (centres**2).sum(axis=1), (mine**2).sum(axis=1)
+        near = x @ centres.T - square / 2
+        behind = ((x * mine).sum(axis=1) - own_square / 2)[:, None] - near
+        between = np.sqrt(np.maximum(own_square[:, None] + square - 2 * mine @ centres.T, 0))
+        away = np.sqrt(np.maximum(1 - 2 * near, 0))
+        apart = _apart(threshold)
+        return (behind <= apart * between + 1e-6) & (away <= reach + apart + 1e-6)
+
     def encode(self, x: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the rows of list ``own``, and the vectors that the codes stand for."""
         rest = x - self.centres[own]
@@ -134,21 +155,11 @@ class Shelf:
         return Shelf(quantiser, threshold, rows["id"].to_numpy(), rows["copies"].to_numpy(), x,
                      np.concatenate(codes), np.concatenate(slack), lists, bounds, np.array(reach))
 
-    def open_lists(self, x: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Whether each list (column) can hold a vector within the threshold of each row of ``x``."""
-        centres, mine = self.quantiser.centres[self.lists], self.quantiser.centres[own]
-        square, own_square = (centres**2).sum(axis=1), (mine**2).sum(axis=1)
-        near = x @ centres.T - square / 2
-        behind = ((x * mine).sum(axis=1) - own_square / 2)[:, None] - near
-        between = np.sqrt(np.maximum(own_square[:, None] + square - 2 * mine @ centres.T, 0))
-        away = np.sqrt(np.maximum(1 - 2 * near, 0))
-        apart = _apart(self.threshold)
-        return (behind <= apart * between + 1e-6) & (away <= self.reach + apart + 1e-6)
-
     def partners(self, x: np.ndarray, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs (row of ``x``, member) of at least the threshold's cosine, in bounded parts."""
         for at in range(0, len(x), QUERIES):
-            allowed = self.open_lists(x[at : at + QUERIES], own[at : at + QUERIES])
+            allowed = self.quantiser.open_lists(self.lists, self.reach, self.threshold, x[at : at + QUERIES],
+                                                own[at : at + QUERIES])
             for k in np.flatnonzero(allowed.any(axis=0)):
                 asks = at + np.flatnonzero(allowed[:, k])
                 for low in range(self.bounds[k], self.bounds[k + 1], BLOCK):
@@ -195,40 +206,97 @@ def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def _searcher(shared, number: int):
-    """Links of streamed vectors with those of shelf ``number``: vector, links, one of its group."""
+class _Search:
+    """The links of one shelf with the vectors that are sent past it."""
+
+    def __init__(self, shelf: Shelf) -> None:
+        self.shelf = shelf
+        self.root, self.links = np.arange(len(shelf.ids)), np.zeros(len(shelf.ids), np.int64)
+
+    def compare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Vectors of the batch that have links: vector, links, one of its group."""
+        shelf, size = self.shelf, len(self.shelf.ids)
+        x, ids = _matrix(batch.column("unit")), batch.column("id").to_numpy()
+        copies = batch.column("copies").to_numpy()
+        # the shelf's own vectors come past it too and count their own side of a link
+        guest = batch.column("guest").to_numpy(zero_copy_only=False)
+        found = np.zeros(len(x), np.int64)
+        # members come first, so that the least node of a group is always one of them
+        root = np.r_[self.root, size + np.arange(len(x))]
+        for q, h in shelf.partners(x, batch.column("list").to_numpy()):
+            other = ids[q] != shelf.ids[h]
+            q, h = q[other], h[other]
+            np.add.at(found, q, shelf.copies[h])
+            np.add.at(self.links, h[guest[q]], copies[q[guest[q]]])
+            root = _join(root, size + q, h)
+        linked = np.flatnonzero(found)
+        self.root = root[:size]
+        return _links(ids[linked], found[linked], shelf.ids[root[size + linked]])
+
+    def members(self) -> pa.RecordBatch:
+        linked = np.flatnonzero((self.links > 0) | (self.root != np.arange(len(self.root))))
+        return _links(self.shelf.ids[linked], self.links[linked], self.shelf.ids[self.root[linked]])
+
+
+def _links(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "n", "b"])
+
+
+def _searcher(shared, threshold: float):
+    """Compare each shelf's members, which come first, with the vectors that follow them."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shelf = shared.value
-        size = len(shelf.ids)
-        root, links = np.arange(size), np.zeros(size, np.int64)
+        unit, members, at_work = None, [], None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, ids = _matrix(batch.column("unit")), batch.column("id").to_numpy()
-            copies = batch.column("copies").to_numpy()
-            # vectors of this shelf come past it too and count their own side of a link
-            later = batch.column("shelf").to_numpy() > number
-            found = np.zeros(len(x), np.int64)
-            # members come first, so that the least node of a group is always one of them
-            root = np.r_[root, size + np.arange(len(x))]
-            for q, h in shelf.partners(x, batch.column("list").to_numpy()):
-                other = ids[q] != shelf.ids[h]
-                q, h = q[other], h[other]
-                np.add.at(found, q, shelf.copies[h])
-                np.add.at(links, h[later[q]], copies[q[later[q]]])
-                root = _join(root, size + q, h)
-            linked = np.flatnonzero(found)
-            yield _links(ids[linked], found[linked], shelf.ids[root[size + linked]])
-            root = root[:size]
-        linked = np.flatnonzero((links > 0) | (root != np.arange(size)))
-        yield _links(shelf.ids[linked], links[linked], shelf.ids[root[linked]])
+            keys = np.column_stack([batch.column(name).to_numpy(zero_copy_only=False) for name in
+                                    ("shelf", "party", "visits")]).astype(np.int64)
+            cuts = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                if low == high:
+                    continue
+                part, key = batch.slice(low, high - low), tuple(keys[low, :2])
+                if key != unit:
+                    if at_work:
+                        yield at_work.members()
+                    unit, members, at_work = key, [], None
+                if not keys[low, 2]:
+                    members.append(part)
+                    continue
+                if at_work is None:
+                    at_work = _Search(Shelf.fill(pa.Table.from_batches(members), shared.value, threshold))
+                    members = []
+                for start in range(0, part.num_rows, BLOCK):
+                    yield at_work.compare(part.slice(start, BLOCK))
+        if at_work:
+            yield at_work.members()
 
     return search
 
 
-def _links(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "n", "b"])
+def _visits(shared, lists: np.ndarray, reach: np.ndarray, first: np.ndarray, last: np.ndarray, threshold: float):
+    """Each vector once per shelf that it visits. Two shelves meet at one of them, so that each hosts half of the others."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.zeros((len(lists), last.max() + 2), np.int32)  # list by shelf: where the list lies
+        edges[np.arange(len(lists)), first] += 1
+        edges[np.arange(len(lists)), last + 1] -= 1
+        lies = np.cumsum(edges, axis=1)[:, :-1].astype(np.float32)
+        for batch in batches:
+            for at in range(0, batch.num_rows, QUERIES):
+                part = batch.slice(at, QUERIES)
+                own = part.column("shelf").to_numpy()
+                allowed = shared.value.open_lists(lists, reach, threshold, _matrix(part.column("unit")),
+                                                  part.column("list").to_numpy())
+                row, shelf = np.nonzero(allowed.astype(np.float32) @ lies > 0)
+                mine = own[row]
+                host = np.where((mine + shelf) % 2 == 0, np.minimum(mine, shelf), np.maximum(mine, shelf)) == shelf
+                row, shelf, mine = row[host], shelf[host], mine[host]
+                visitors = part.select(["list", "id", "copies", "unit"]).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays(
+                    [*visitors.columns, pa.array(shelf, pa.int32()), pa.array(mine // GROUP, pa.int32()),
+                     pa.array(mine != shelf)], ["list", "id", "copies", "unit", "shelf", "party", "guest"])
+
+    return route
 
 
 def _write_links(classes: DataFrame, size: int, threshold: float, sample: int, folder: str) -> None:
@@ -238,39 +306,42 @@ def _write_links(classes: DataFrame, size: int, threshold: float, sample: int, f
     drawn = classes.where(F.rand(9) < sample / total).select("x").limit(2 * sample).toArrow()
     if not drawn.num_rows:
         drawn = classes.select("x").limit(sample).toArrow()
-    lists = min(MOST_LISTS, max(1, total // LIST_SIZE))
-    quantiser = Quantiser.fit(_units(drawn["x"].combine_chunks()), lists)
+    count = min(MOST_LISTS, max(1, total // LIST_SIZE))
+    quantiser = Quantiser.fit(_units(drawn["x"].combine_chunks()), count)
     shared = spark.sparkContext.broadcast(quantiser)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = _units(batch.column("x"))
+                own = shared.value.list_of(x)
+                away = np.linalg.norm(x - shared.value.centres[own], axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shared.value.list_of(x), pa.int32()), batch.column("class"), batch.column("copies"),
-                     pa.array([row.tobytes() for row in x], pa.binary())], ["list", "id", "copies", "unit"])
-
-    parts = max(4 * spark.sparkContext.defaultParallelism, total * size * 8 // SHELF_BYTES)
-    placed = (classes.select("class", "copies", "x")
-              .mapInArrow(place, "list int, id long, copies long, unit binary")
-              .repartitionByRange(parts, "list", "id").sortWithinPartitions("list").transform(stored))
-    room = max(1, SHELF_BYTES // (8 * size))
-    starts, at = [], 0
-    for row in placed.groupBy("list").count().orderBy("list").collect():
-        starts.append((row["list"], at, row["count"]))
-        at += row["count"]
-    starts = spark.createDataFrame(starts, "list int, start long, members long")
+                    [pa.array(own, pa.int32()), pa.array(away), batch.column("class"), batch.column("copies"),
+                     pa.array([row.tobytes() for row in x], pa.binary())], ["list", "away", "id", "copies", "unit"])
+
+    placed = stored(classes.select("class", "copies", "x").mapInArrow(
+        place, "list int, away double, id long, copies long, unit binary"))
+    room = max(1, min(SHELF_BYTES // (8 * size), max(LIST_SIZE, total // LEAST_SHELVES)))
+    found = placed.groupBy("list").agg(F.count("*").alias("members"), F.max("away").alias("reach")).orderBy("list")
+    lists, members, reach = (np.array(column) for column in zip(*found.collect()))  # at most MOST_LISTS rows
+    start = np.cumsum(members) - members
+    starts = spark.createDataFrame(list(zip(lists.tolist(), start.tolist(), members.tolist())),
+                                   "list int, start long, members long")
     shelved = placed.join(F.broadcast(starts), "list").select(
         "list", "id", "copies", "unit",
         F.floor((F.col("start") + F.pmod("id", "members")) / room).cast("int").alias("shelf"))
-    for number in range(-(-total // room)):
-        rows = shelved.where(F.col("shelf") == number).select("list", "id", "copies", "unit").toArrow()
-        if rows.num_rows:
-            shelf = spark.sparkContext.broadcast(Shelf.fill(rows, quantiser, threshold))
-            with short_lived_shuffles(spark):
-                shelved.where(F.col("shelf") >= number).mapInArrow(
-                    _searcher(shelf, number), _LINKS).write.mode("append").parquet(folder)
-            shelf.destroy()
+    visits = shelved.mapInArrow(
+        _visits(shared, lists, reach, start // room, (start + members - 1) // room, threshold),
+        "list int, id long, copies long, unit binary, shelf int, party int, guest boolean")
+    # which parties visit which shelf: each of them meets the members of that shelf
+    parties = stored(visits.select("shelf", "party").distinct())
+    hosts = shelved.join(parties, "shelf").select(*shelved.columns, "party", F.lit(False).alias("guest"),
+                                                  F.lit(False).alias("visits"))
+    meetings = hosts.unionByName(visits.withColumn("visits", F.lit(True))).repartition(
+        min(parties.count(), MOST_TASKS), "shelf", "party").sortWithinPartitions("shelf", "party", "visits")
+    with short_lived_shuffles(spark):
+        meetings.mapInArrow(_searcher(shared, threshold), _LINKS).write.mode("append").parquet(folder)
 
 
 def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -279,8 +350,8 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id
     that can be reached over links. Null, empty or zero vectors, and those with null or
-    non-finite components, link with nothing; so do vectors of another length than most. Rows that
-    share an id are vectors of their own. Null ids stay null and are never a component's smallest.
+    non-finite components, link with nothing. Only vectors of equal length are compared, with one index per
+    length. Rows that share an id are vectors of their own. Null ids stay null and are never a component's smallest.
     ``sample`` bounds the vectors that centroids and codebooks are fitted on.
     """
     spark = vectors.sparkSession
@@ -290,17 +361,14 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     usable = F.coalesce(finite & F.exists(value, lambda v: v != 0), F.lit(False))
     rows = vectors.select(F.col(f"`{id_column}`").cast("long").alias("vec_id"),
                           F.when(usable, value).alias("x")).withColumn("length", F.size("x"))
-    common = rows.where("x is not null").groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                           F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    size = common["length"]
-    rows = rows.withColumn("class", F.when(F.col("length") == size, F.xxhash64("x")))
-    classes = rows.where("class is not null").groupBy("class").agg(
+    rows = rows.withColumn("class", F.when(F.col("x").isNotNull(), F.xxhash64("x")))
+    classes = rows.where("class is not null").groupBy("length", "class").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first"), F.first("x").alias("x")).transform(stored)
 
     folder = run_folder(spark, "vector-links")
-    _write_links(classes, size, threshold, sample, folder)
+    spark.createDataFrame([], _LINKS).write.parquet(folder)
+    for found in classes.groupBy("length").count().where("count > 1").orderBy("length").collect():
+        _write_links(classes.where(F.col("length") == found["length"]), found["length"], threshold, sample, folder)
     links = spark.read.schema(_LINKS).parquet(folder)
 
     counts = links.groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("others"))
