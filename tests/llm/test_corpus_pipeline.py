@@ -42,3 +42,22 @@ def test_documents_stay_where_none_names_a_language(spark, scratch):
     left = known_language(spark, docs, scratch)
     assert left.columns == docs.columns
     assert sorted((r.doc_id, r.text, r.lang) for r in left.collect()) == [(*row[:2], None) for row in rows[:2]]
+
+
+def test_odd_tables(spark, scratch):
+    """No optional columns, extra ones whose names the stages use themselves, a very long text, and no rows."""
+    rng = random.Random(8)
+    long = " ".join(rng.choices([f"w{k}" for k in range(9000)], k=300_000))
+    rows = [(1, long, "a", "b"), (2, "a short text of its own", "c", "d"), (3, None, None, None)]
+    spark.createDataFrame([(1, "nothing of the kind")], "item_id long, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    table = spark.createDataFrame(rows, "doc_id long, text string, _dedup string, bpe string")
+    for size in (3, 0):
+        docs = table.limit(size)
+        for name, stage in STAGES:
+            out = f"{scratch}/{size}-{name}"
+            stage(spark, docs, scratch).write.parquet(out)
+            if name != STAGES[-1][0]:
+                assert spark.read.parquet(out).columns == table.columns
+            docs = spark.read.parquet(out)
+        assert {r.doc_id for r in docs.collect()} == ({1, 2} if size else set())

@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 from collections import Counter
 from functools import lru_cache
 
@@ -21,7 +22,9 @@ def vocabulary_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_word_probability_sums_all_segmentations(vocabulary_file):
+@pytest.mark.parametrize("few", [0, 64])
+def test_word_probability_sums_all_segmentations(vocabulary_file, monkeypatch, few):
+    monkeypatch.setattr(lattice_lm, "FEW", few)
     pieces = Pieces.read(vocabulary_file)
     chance = dict(zip(pieces.keys.tolist(), np.exp(pieces.logs)))
 
@@ -43,6 +46,21 @@ def test_word_probability_sums_all_segmentations(vocabulary_file):
         assert 1 <= counts.sum() <= len(data)
 
 
+def test_long_words(vocabulary_file, monkeypatch):
+    pieces = Pieces.read(vocabulary_file)
+    rng = np.random.default_rng(5)
+    word = rng.choice(np.frombuffer(b"etaoinshrdlu\xc3\xa9", np.uint8), 900)
+    counts = np.zeros((2, len(pieces.keys)))
+    one = lattice_logs(word[None], pieces, np.full(1, 3.0), counts[0])
+    monkeypatch.setattr(lattice_lm, "FEW", 0)
+    assert np.allclose(one, lattice_logs(word[None], pieces, np.full(1, 3.0), counts[1]), rtol=1e-10)
+    assert np.allclose(counts[0], counts[1], atol=1e-9)
+    monkeypatch.undo()
+    began = time.process_time()
+    assert lattice_logs(np.resize(word, 1_000_000)[None], pieces)[0] < -1e6
+    assert time.process_time() - began < 60
+
+
 def test_base_scores_and_counts(spark, vocabulary_file, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT", 3)
     texts = ["the cat", "The dog  the", "a cat cat", "new words here", "", None, "x" * 3000, "the cat", "dog"]

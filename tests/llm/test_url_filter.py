@@ -61,3 +61,10 @@ def test_smoothed_probabilities(spark):
     table = spark.createDataFrame([(g, n, 0) for g, n in grams.items()], "gram string, accepted long, rejected long")
     for row in url_filter._character_model(table).collect():
         assert math.isclose(row.gain, math.log(chance(row.gram) * 256), rel_tol=1e-9)
+
+
+def test_very_long_url(spark):
+    long = "http://a.com/" + "ab/" * 300_000
+    df = spark.createDataFrame([(long,), ("http://a.com/ab/",), ("http://b.net/es/",)], "url string")
+    got = {len(r.url): r.judged for r in judge_urls(df, RULES).collect()}
+    assert got[len(long)].verdict == "allow" and math.isfinite(got[len(long)].score)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warchest.llm.frames import free_name, join_table, stored
+from warchest.llm.frames import MOST_SENT, free_name, join_table, stored
 from warchest.session import checkpoint_root
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -51,7 +51,10 @@ def _tokens(texts: DataFrame, windows: DataFrame) -> DataFrame:
         "key", F.posexplode(F.split("key", " ")).alias("at", "word"))
     vocabulary = places.select("word").distinct().transform(stored)
     spoken = texts.select(F.explode(words_of(F.col("text"))).alias("word"))
-    counts = join_table(spoken, vocabulary, "word").groupBy("word").agg(F.count("*").alias("n"))
+    if vocabulary.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        spoken = spoken.join(F.broadcast(vocabulary), "word")
+    # words are counted before they meet a larger vocabulary, so that a frequent one is not moved
+    counts = spoken.groupBy("word").agg(F.count("*").alias("n"))
     ranked = places.join(counts, "word", "left").groupBy("key").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at")).alias("rarest"),
         F.count("*").cast("int").alias("size"))

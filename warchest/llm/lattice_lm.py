@@ -30,6 +30,8 @@ from warchest.llm.words import LOWER, SPACED_WORD, slices, text_buffer, words_of
 from warchest.session import checkpoint_root
 
 FREQUENT = 1 << 16
+#: Fewer words of one length are scored one by one, in time proportional to their length.
+FEW = 64
 ROUNDS = 2
 _STEP = np.uint64(0xD1342543DE82EF95)
 _START = "▁".encode()
@@ -98,6 +100,9 @@ def lattice_logs(text: np.ndarray, pieces: Pieces, weights: np.ndarray | None =
 
     With ``weights`` per word, adds the expected number of uses of each piece to ``counts``.
     """
+    if len(text) < FEW:
+        return np.array([_word_log(word, pieces, 0.0 if weights is None else weights[k], counts)
+                         for k, word in enumerate(text)])
     forward = np.full((text.shape[1] + 1, len(text)), -np.inf)
     forward[0] = 0
     arcs = list(_arcs(text, pieces))
@@ -115,6 +120,53 @@ def lattice_logs(text: np.ndarray, pieces: Pieces, weights: np.ndarray | None =
     return total
 
 
+def _sweep(low: np.ndarray, high: np.ndarray, weight: np.ndarray, size: int, longest: int) -> np.ndarray:
+    """Log of the summed weights of all paths from place 0 to each place up to ``size``.
+
+    Sums are kept as plain numbers, those that later arcs can reach scaled up whenever they become small.
+    """
+    order = np.argsort(high, kind="stable")
+    ends = np.searchsorted(high[order], np.arange(size + 2)).tolist()
+    low, weight = low[order].tolist(), weight[order].tolist()
+    sums, logs, scale = [1.0] + [0.0] * size, [0.0] * (size + 1), 0.0
+    for place in range(1, size + 1):
+        total = 0.0
+        for arc in range(ends[place], ends[place + 1]):
+            total += sums[low[arc]] * weight[arc]
+        sums[place] = total
+        logs[place] = math.log(total) + scale
+        if total < 1e-100:
+            for near in range(max(0, place - longest), place + 1):
+                sums[near] *= 1e100
+            scale -= math.log(1e100)
+    return np.array(logs)
+
+
+def _word_log(word: np.ndarray, pieces: Pieces, weight: float, counts: np.ndarray | None) -> float:
+    """``lattice_logs`` of one word of any length: the arcs of one length are found at all places at once."""
+    size = len(word)
+    values, found = BYTE_VALUES[word], []
+    state = np.zeros(size, np.uint64)
+    for byte in _START:
+        state[:1] = state[:1] * _STEP + BYTE_VALUES[byte]
+    for length in range(1, min(size, pieces.longest) + 1):
+        state = state[: size - length + 1] * _STEP + values[length - 1 :]
+        key = mix(state)
+        place = np.minimum(np.searchsorted(pieces.keys, key), len(pieces.keys) - 1)
+        start = np.flatnonzero(pieces.keys[place] == key)
+        found.append(np.stack([start, start + length, place[start]]))
+    if not found:
+        return 0.0
+    low, high, place = np.concatenate(found, axis=1)
+    chance = np.exp(pieces.logs[place])
+    forward = _sweep(low, high, chance, size, pieces.longest)
+    if counts is not None:
+        backward = _sweep(size - high, size - low, chance, size, pieces.longest)[::-1]
+        used = np.exp(forward[low] + pieces.logs[place] + backward[high] - forward[-1])
+        counts += np.bincount(place, used * weight, len(counts))
+    return float(forward[-1])
+
+
 def _by_length(words: pa.Array, cells: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(places, matrix of bytes) of words of one length at a time, in parts of bounded size."""
     data, bounds = text_buffer(words)

@@ -1,10 +1,10 @@
-"""Join documents whose word n-grams overlap, with a MinHash LSH forest.
+"""Join documents whose word n-grams overlap, found by the prefixes of their MinHash signatures.
 
 Documents are sets of ``SHINGLE`` consecutive words. Each of ``TREES`` trees files a set
 under a sequence of least hashes; two sets share the first d of them with probability J**d
-for a Jaccard similarity J. Starting from the longest sequences, the matched prefix is
-shortened until a pair at the threshold meets in at least one tree with the wanted recall.
-Sets under one prefix are then compared exactly.
+for a Jaccard similarity J. The prefix is as long as it may be for a pair at the threshold to
+meet in at least one tree with the wanted recall; this depends on the threshold alone, so it is
+one length for all sets. Sets under one prefix are then compared exactly.
 
 Nothing here grows with the square of a group's copies: equal sets are one class from the
 start. A prefix that many classes share is compared in blocks, block against block, and
@@ -31,7 +31,9 @@ SHINGLE = 5
 TREES = 16
 LONGEST = 8
 RECALL = 0.998
+#: Classes, and shingles of them together, that are compared at once.
 BLOCK = 512
+BLOCK_SHINGLES = 4 << 20
 _FACTORS = np.random.default_rng(77).integers(1, 1 << 63, (TREES, LONGEST), dtype=np.uint64) | np.uint64(1)
 
 #: Weight of the k-th word of a shingle.
@@ -118,7 +120,7 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k, row in enumerate(part.select(["set_id", "copies", "trees", "met"]).to_pylist()):
                 own = shingles[limits[k] : limits[k + 1]].tobytes()
                 for met in row["met"]:
-                    blocks = -(-met["members"] // BLOCK)
+                    blocks = max(-(-met["members"] // BLOCK), -(-met["shingles"] // BLOCK_SHINGLES))
                     block = row["set_id"] % blocks
                     for other in range(blocks):
                         rows.append({**row, "tree": met["tree"], "prefix": met["prefix"],
@@ -225,16 +227,17 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         "doc long, mark long, set_id long, size int, trees array<int>").transform(stored)
     classes = signed.where("size > 0").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "mark")).alias("first"),
-        F.first("trees").alias("trees")).transform(stored)
+        F.first("trees").alias("trees"), F.first("size").alias("size")).transform(stored)
 
-    filed = classes.select("set_id", "trees", F.posexplode("trees").alias("tree", "prefix"))
+    filed = classes.select("set_id", "size", "trees", F.posexplode("trees").alias("tree", "prefix"))
     tree_keys = [F.col("trees")[k] for k in range(TREES)]
     spread = F.array(*[F.min(key) != F.max(key) for key in tree_keys])
     # a prefix whose classes all meet in an earlier tree has nothing left to compare
-    shared = (filed.groupBy("tree", "prefix").agg(F.count("*").alias("members"), spread.alias("spread"))
+    shared = (filed.groupBy("tree", "prefix").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"),
+                                                 spread.alias("spread"))
               .where("members > 1 and forall(slice(spread, 1, tree), apart -> apart)"))
     met = filed.join(shared, ["tree", "prefix"]).groupBy("set_id").agg(
-        F.collect_list(F.struct("tree", "prefix", "members")).alias("met"))
+        F.collect_list(F.struct("tree", "prefix", "members", "shingles")).alias("met"))
     open_classes = classes.join(met, "set_id").select(
         F.col("first.doc").alias("doc"), F.col("first.mark").alias("mark"),
         "set_id", "copies", "trees", "met")

@@ -22,6 +22,8 @@ from warchest.session import checkpoint_root
 ORDER = 4
 _SMOOTHING = 2.0
 _CHARACTERS = 256
+#: Long URLs are taken apart in pieces of so many characters, since finding a place in a text takes a walk to it.
+_PIECE = 1000
 _START, _END = "\x02", "\x03"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,11 +54,14 @@ def _fitting(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
 
 
 def _grams(urls: DataFrame) -> DataFrame:
-    """Each character of each URL with the ``ORDER`` before it."""
+    """Each character of each URL with the ``ORDER`` before it; the other columns, without the URL, beside it."""
     padded = F.concat(F.lit(_START * ORDER), "url", F.lit(_END))
-    return (urls.withColumn("padded", padded)
-            .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("url") + 1)))
-            .withColumn("gram", F.expr(f"substring(padded, at, {ORDER + 1})")).drop("padded", "at"))
+    pieces = F.transform(F.sequence(F.lit(0), F.length("url"), F.lit(_PIECE)),
+                         lambda at: F.substring(padded, at + 1, F.lit(_PIECE + ORDER)))
+    kept = [name for name in urls.columns if name != "url"]
+    return (urls.select(*kept, F.explode(pieces).alias("piece"))
+            .select(*kept, "piece", F.explode(F.sequence(F.lit(1), F.length("piece") - ORDER)).alias("at"))
+            .select(*kept, F.expr(f"substring(piece, at, {ORDER + 1})").alias("gram")))
 
 
 def _character_model(grams: DataFrame) -> DataFrame:
@@ -111,23 +116,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: s
     checkpoint_root(pages.sparkSession)
     key, score = free_name(pages, "url"), free_name(pages, "score")
     url = F.coalesce(F.col(f"`{url_column}`"), F.lit(""))
-    urls = pages.select(url.alias("url")).distinct().withColumn(
-        "verdict", _fitting(host_of(F.col("url")), path_of(F.col("url")), rules)["verdict"])
-    unseen = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    count = lambda verdict: F.count_if((F.col("verdict") == verdict) & ~unseen)
+    urls = pages.select(url.alias("url")).distinct().select(
+        "url", F.md5("url").alias("id"), (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("unseen"),
+        _fitting(host_of(F.col("url")), path_of(F.col("url")), rules)["verdict"].alias("verdict"))
+    count = lambda verdict: F.count_if((F.col("verdict") == verdict) & ~F.col("unseen"))
     grams = _grams(urls).groupBy("gram").agg(
         count("allow").alias("accepted"), count("block").alias("rejected")).transform(stored)
     model = _character_model(grams).transform(stored)
-    scores = join_table(_grams(urls), model, "gram").groupBy("url", "verdict").agg(
+    scores = join_table(_grams(urls), model, "gram").groupBy("id", "unseen", "verdict").agg(
         F.avg("gain").alias("score")).transform(stored)
-    limit = _best_limit(scores.where(unseen & F.col("verdict").isNotNull()).select(
+    limit = _best_limit(scores.where(F.col("unseen") & F.col("verdict").isNotNull()).select(
         "score", (F.col("verdict") == "allow").alias("accepted")))
 
     host, path = host_of(url), path_of(url)
     fitting = _fitting(host, path, rules)
     by_model = F.when(F.col(score) >= limit, "allow").otherwise("block")
-    scored = scores.select(F.col("url").alias(key), F.col("score").alias(score))
-    return pages.withColumn(key, url).join(scored, key, "left").withColumn(output, F.struct(
+    scored = scores.select(F.col("id").alias(key), F.col("score").alias(score))
+    return pages.withColumn(key, F.md5(url)).join(scored, key, "left").withColumn(output, F.struct(
         host.alias("host"), path.alias("path"), fitting["rule"].alias("rule"),
         F.coalesce(fitting["verdict"], by_model).alias("verdict"),
         F.col(score).alias("score"))).drop(key, score)
