@@ -25,9 +25,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Drop documents without a language: null texts and texts without a letter.
 
     Where a document names no language, the predicted one is filled in. If none names one, there
-    is nothing to learn from, and ``lang`` stays null.
+    is nothing to learn from, and ``lang`` stays null or absent.
     """
-    model = train_languages(docs)
+    model = train_languages(docs) if "lang" in docs.columns else None
     docs = docs.where(has_letter(F.col("text")))
     if model is None:
         return docs
@@ -51,10 +51,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     cut = remove_repeats(docs, output=dedup)
     rest = F.replace(F.make_valid_utf8(F.col(dedup)["kept"].cast("string")), F.lit("\ufffd"), F.lit(""))
     changed = F.size(F.col(dedup)["removed"]) > 0
-    return (cut.where(~changed | (F.octet_length(F.col(dedup)["kept"]) > 0))
-            .withColumns({"text": F.when(changed, rest).otherwise(F.col("text")),
-                          "n_chars": F.when(changed, F.length(rest).cast("long")).otherwise(F.col("n_chars"))})
-            .drop(dedup))
+    new = {"text": F.when(changed, rest).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(changed, F.length(rest).cast("long")).otherwise(F.col("n_chars"))
+    return cut.where(~changed | (F.octet_length(F.col(dedup)["kept"]) > 0)).withColumns(new).drop(dedup)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -66,8 +66,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' token ids, ready for training."""
-    encoded = encode_column(docs, tokenizer_file("word_bpe_49k.json"), parts=("n_tokens", "ids"), keep_text=False)
-    return encoded.select("doc_id", "lang", "source", "bpe.n_tokens", "bpe.ids")
+    kept = docs.select("text", *[name for name in ("doc_id", "lang", "source") if name in docs.columns])
+    encoded = encode_column(kept, tokenizer_file("word_bpe_49k.json"), parts=("n_tokens", "ids"), keep_text=False)
+    return encoded.select("bpe.*", *kept.columns[1:]).select(*kept.columns[1:], "n_tokens", "ids")
 
 
 STAGES = [
