@@ -50,7 +50,7 @@ def test_dense_group_over_many_lists_and_shelves(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "SHELF_BYTES", 60 * 8 * 8)
     monkeypatch.setattr(embedding_dedup, "GROUP", 3)
     rng = np.random.default_rng(3)
-    dense = np.eye(8)[0] + rng.normal(size=(700, 8)) * 0.1
+    dense = np.eye(8)[0] + rng.normal(size=(701, 8)) * 0.1  # the last shelf has room for a single vector
     rows = [(k, v.tolist()) for k, v in enumerate(np.r_[dense, rng.normal(size=(300, 8))])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
     expected = by_hand(rows)

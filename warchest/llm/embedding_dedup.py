@@ -262,6 +262,8 @@ def _searcher(shared, threshold: float):
                 if not keys[low, 2]:
                     members.append(part)
                     continue
+                if at_work is None and not members:
+                    continue  # a shelf that no vector has fallen into
                 if at_work is None:
                     at_work = _Search(Shelf.fill(pa.Table.from_batches(members), shared.value, threshold))
                     members = []
