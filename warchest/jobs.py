@@ -381,6 +381,14 @@ def local_skip_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfer_plan.local_skip_plan(_transfer_files(spark, tables_dir), _landed(spark, tables_dir))
 
 
+def preservation_report(spark: SparkSession, tables_dir: str,
+                        key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
+    """Per listed warc file: in the inventory, held by the bucket and locally, and its last transfer's outcome."""
+    return transfer_plan.preservation_report(
+        _transfer_files(spark, tables_dir), inventory_rows(spark, tables_dir),
+        read_table(spark, tables_dir, "bucket_objects"), _landed(spark, tables_dir), _events(spark, tables_dir), key_prefix)
+
+
 def resume_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: fresh, resume, done, stuck or restart from its partial download."""
     return transfer_plan.resume_plan(_transfer_files(spark, tables_dir), _landed(spark, tables_dir))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from warchest.functions.locations import primary_location, split_locations, url_file_name
 from warchest.functions.names import PARTIAL_SUFFIX, destination_key, is_safe_local_name, partial_name
 from warchest.functions.text import is_blank, parse_u64, blank_to_null
-from warchest.functions.transfer import part_count, part_size
+from warchest.functions.transfer import TERMINAL_KINDS, part_count, part_size
 from warchest.plans.audit import DEFAULT_KEY_PREFIX
 from warchest.plans.inventory import LISTING_ORDER, WARC
 
@@ -207,6 +207,50 @@ def resume_plan(files: DataFrame, landed: DataFrame) -> DataFrame:
     return with_resume(files, landed).select("filename", "size", "part_length", "state", "offset")
 
 
+def preservation_report(files: DataFrame, inventory: DataFrame, objects: DataFrame, landed: DataFrame,
+                        events: DataFrame, key_prefix: str | None = DEFAULT_KEY_PREFIX) -> DataFrame:
+    """Where each file stands: in the inventory, held by the bucket and locally, and how its last transfer ended.
+
+    ``bucket`` and ``local`` are ``held`` where the skip rule of that place would skip the file, ``missing``
+    where nothing has its name, else ``differs``; ``unknown`` if the bucket lookup failed. What all sources
+    say about a name is stacked and folded to one row per name, so the files meet it in one join.
+    """
+    prefix = key_prefix or ""
+    facts = {
+        "_listed": "boolean",
+        "_object": "struct<length:bigint,sha1:string,error:string>",
+        "_copy": "struct<length:bigint,sha1:string>",
+        "_outcome": "struct<ts:timestamp,seq:bigint,kind:string>",
+    }
+
+    def side(rows: DataFrame, name: Column | str, fact: str, value: Column) -> DataFrame:
+        return rows.select(_as_column(name).alias("filename"), *[
+            (value if column == fact else F.lit(None)).cast(kind).alias(column) for column, kind in facts.items()])
+
+    stacked = (
+        side(inventory, "filename", "_listed", F.lit(True))
+        .unionByName(side(objects.filter(F.col("key").startswith(prefix)), F.expr(f"substring(key, {len(prefix) + 1})"),
+                          "_object", F.struct("content_length", F.col("metadata")["sha1"], "lookup_error")))
+        .unionByName(side(_landed_complete(landed), "name", "_copy", F.struct("length", "sha1")))
+        .unionByName(side(events.filter(F.col("kind").isin(*TERMINAL_KINDS)), "name", "_outcome",
+                          F.struct("ts", "seq", "kind")))
+    )
+    known = stacked.filter("filename is not null").groupBy("filename").agg(*[F.max(fact).alias(fact) for fact in facts])
+    joined = files.select("filename", "size", "sha1").join(known, "filename", "left").withColumns({
+        "_key": F.when(F.col("_object").isNotNull(), F.col("filename")), "_length": F.col("_object.length"),
+        "_stored_sha1": F.col("_object.sha1"), "_error": F.col("_object.error")})
+    state = lambda present, held: F.when(~present, "missing").when(held, "held").otherwise("differs")
+    local = state(F.col("_copy").isNotNull(),
+                  _skip_rule(F.col("_copy").isNotNull(), F.col("_copy.length"), F.col("_copy.sha1")))
+    bucket = F.when(F.col("_error").isNotNull(), "unknown").otherwise(
+        state(F.col("_key").isNotNull(), store_decision("size", "sha1") == "skip"))
+    return joined.select(
+        "filename", "size", F.coalesce("_listed", F.lit(False)).alias("in_inventory"), bucket.alias("bucket"),
+        local.alias("local"), F.col("_outcome.kind").alias("last_outcome"),
+    ).withColumn("copies", (F.col("bucket") == "held").cast("int") + (F.col("local") == "held").cast("int")).select(
+        "filename", "size", "in_inventory", "bucket", "local", "copies", "last_outcome")
+
+
 def verify_landed(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Per finished landed file of the manifest: size first, then checksum."""
     done = _landed_complete(landed)
