@@ -12,10 +12,12 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from warchest.operators import leaks, masking, samples
 from warchest.plans import audit as audit_plan
 from warchest.plans import catalog as catalog_plan
+from warchest.plans import crawls as crawls_plan
 from warchest.plans import history as history_plan
 from warchest.plans import inventory as inventory_plan
 from warchest.plans import outcomes as outcomes_plan
@@ -208,6 +210,12 @@ def account_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files missing from the middle of a crawl, and whether the inventory or the bucket still has them."""
+    return crawls_plan.crawl_gaps(_listings(spark, tables_dir), inventory_rows(spark, tables_dir),
+                                  read_table(spark, tables_dir, "bucket_objects"))
+
+
 def approx_files_per_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct listed file names per collection."""
     return inventory_plan.approx_files_per_collection(_listings(spark, tables_dir))
@@ -280,6 +288,14 @@ def collection_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_plan.record_versions(records.filter("reason is null"), history_plan.COLLECTION_FIELDS)
 
 
+def account_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each account's stored bytes grow from fetch to fetch, next to its data budget."""
+    responses = read_table(spark, tables_dir, "api_responses")
+    collections, accounts = (responses_source.read_records(responses, endpoint).filter("reason is null")
+                             for endpoint in ("collection", "account"))
+    return history_plan.account_growth(collections, accounts)
+
+
 def webdata_filter(spark: SparkSession, tables_dir: str, **conditions) -> DataFrame:
     """Listed files selected by name, type, collection, crawl and crawl-time bounds."""
     files = _files(spark, tables_dir).filter("valid")
@@ -448,6 +464,18 @@ def mirror_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFA
     return transfer_plan.mirror_plan(_listings(spark, tables_dir), _landed(spark, tables_dir), primary_prefix)
 
 
+def split_uploads(spark: SparkSession, tables_dir: str, workers: int = 16, folder: str | None = None,
+                  key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
+    """The uploads that the bucket still needs, as one work list per worker below ``folder``.
+
+    Without ``folder`` the lists go to a new one below the checkpoint folder.
+    """
+    folder = folder or os.path.join(run_folder(spark, "uploads"), "lists")
+    split = transfer_plan.split_uploads(store_skip_plan(spark, tables_dir, key_prefix), workers)
+    transfer_plan.write_work_lists(split, folder)
+    return transfer_plan.read_work_lists(spark, folder)
+
+
 def sync_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFAULT_PRIMARY_PREFIX,
               as_of=DEFAULT_AS_OF, years: int = audit_plan.DEFAULT_RETENTION_YEARS,
               key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
@@ -638,3 +666,15 @@ def stream_counters_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retry queue after the outcome-log stream caught up."""
     return streaming_jobs.live_retry_queue(spark, _stream_outcomes(spark, tables_dir, "stream-retry", "terminal"))
+
+
+def stream_mirror_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection, how far its mirror has come after the outcome-log stream caught up."""
+    out = run_folder(spark, "stream-mirror")
+    files = transfer_plan.collection_files_to_transfer(_listings(spark, tables_dir)).select(
+        F.col("page_collection_id").alias("collection_id"), "filename", "size")
+    files.write.parquet(os.path.join(out, "files"))
+    files = spark.read.parquet(os.path.join(out, "files"))
+    streaming_jobs.mirror_progress_stream(spark, tables_dir, out, os.path.join(out, "checkpoint"), files,
+                                          glob="transfer_events.parquet")
+    return streaming_jobs.current_mirror_progress(spark, out, files)

@@ -73,6 +73,21 @@ def sync_run_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def mirror_progress(files: DataFrame, term: DataFrame) -> DataFrame:
+    """Per collection: files done, failed and waiting by their last outcome in any run, and the bytes left.
+
+    ``files`` has one row per collection_id and filename with its size, ``term`` terminal outcomes.
+    """
+    last = term.groupBy(F.col("name").alias("filename")).agg(F.max(F.struct("ts", "seq", "kind"))["kind"].alias("_kind"))
+    state = F.when(F.col("_kind").isNull(), "waiting").when(F.col("_kind") == "failed", "failed").otherwise("done")
+    return files.join(last, "filename", "left").withColumn("_state", state).groupBy("collection_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        *[F.count_if(F.col("_state") == name).alias(name) for name in ("done", "failed", "waiting")],
+        exact_sum("size").alias("bytes"),
+        exact_sum(F.when(F.col("_state") != "done", F.col("size")).otherwise(0)).alias("bytes_left"),
+    )
+
+
 def latest_progress(events: DataFrame) -> DataFrame:
     """Per transfer with progress: its latest progress (bytes, total, percent) and whether it finished.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warchest.functions.locations import primary_location, split_locations, url_file_name
@@ -417,3 +417,48 @@ def sync_plan(queue: DataFrame, objects: DataFrame, primary_prefix: str,
         F.when(F.col("action") == "upload", psize).alias("part_size"),
         F.when(F.col("action") == "upload", part_count("size", psize)).alias("part_count"),
     )
+
+
+#: Blocks of files whose sizes are summed apart; their totals are few enough for one task.
+UPLOAD_BLOCKS = 65_536
+
+
+def split_uploads(plan: DataFrame, workers: int) -> DataFrame:
+    """Files to upload with the ``worker`` (from 1) that moves each: every worker gets about the same bytes.
+
+    The files are laid end to end in a fixed order, by the hash of their name, and the whole length is cut into
+    equal parts; a file belongs to the part in which it starts. So a worker has at most its part and the rest
+    of its last file, and the same files always give the same split.
+    """
+    if workers < 1:
+        raise ValueError(f"workers must be at least 1, not {workers}")
+    size = F.col("size").cast("decimal(38,0)")
+    files = plan.filter(F.col("action") == "upload").select(
+        "filename", "dest_key", "size", F.pmod(F.xxhash64("filename"), F.lit(UPLOAD_BLOCKS)).alias("_block"),
+    ).repartition("_block")
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = files.groupBy("_block").agg(F.sum(size).alias("_bytes"))
+    everything = Window.partitionBy(F.lit(0))
+    starts = blocks.select(
+        "_block", F.sum("_bytes").over(everything).alias("_all"),
+        F.coalesce(F.sum("_bytes").over(before(everything.orderBy("_block"))), F.lit(0)).alias("_from"))
+    in_block = before(Window.partitionBy("_block").orderBy("filename"))
+    placed = files.withColumn("_at", F.coalesce(F.sum(size).over(in_block), F.lit(0))).join(
+        F.broadcast(starts), "_block")
+    start = ((F.col("_from") + F.col("_at")) * F.lit(workers)).cast("decimal(38,0)")
+    return placed.select("filename", "dest_key", "size",
+                         (F.call_function("div", start, F.col("_all")) + 1).cast("int").alias("worker"))
+
+
+def write_work_lists(split: DataFrame, folder: str) -> None:
+    """One work list per worker, ``worker=<n>`` below ``folder``, so that a worker can be started again alone.
+
+    Next to files larger than an equal part some workers have nothing to do, and no folder.
+    """
+    split.write.partitionBy("worker").parquet(folder)
+
+
+def read_work_lists(spark: SparkSession, folder: str, worker: int | None = None) -> DataFrame:
+    """The work lists below ``folder``, or one worker's: then only its own files are read."""
+    lists = spark.read.schema("filename string, dest_key string, size bigint, worker int").parquet(folder)
+    return lists if worker is None else lists.filter(F.col("worker") == worker)
