@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from warchest.operators import leaks, masking, samples
 from warchest.plans import audit as audit_plan
+from warchest.plans import bags as bags_plan
 from warchest.plans import catalog as catalog_plan
 from warchest.plans import crawls as crawls_plan
 from warchest.plans import history as history_plan
@@ -51,12 +52,14 @@ log = logging.getLogger(__name__)
 
 def _audited(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
              years: int = audit_plan.DEFAULT_RETENTION_YEARS,
-             key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX, tagging: bool = False) -> DataFrame:
-    """``tagging`` says whether the caller tags expired objects afterwards; it changes no row."""
-    return audit_plan.audit_rows(
-        inventory_rows(spark, tables_dir), read_table(spark, tables_dir, "bucket_objects"),
-        as_of, years, key_prefix,
-    )
+             key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX, tagging: bool = False,
+             report: str | None = None) -> DataFrame:
+    """``tagging`` says whether the caller tags expired objects afterwards; it changes no row.
+
+    ``report`` names a table made by ``store_bucket_report`` to read instead of the landed report.
+    """
+    objects = spark.table(report) if report else read_table(spark, tables_dir, "bucket_objects")
+    return audit_plan.audit_rows(inventory_rows(spark, tables_dir), objects, as_of, years, key_prefix)
 
 
 def parse_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,6 +375,11 @@ def land_bucket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucket_source.land_bucket_report(read_table(spark, tables_dir, "bucket_objects"))
 
 
+def store_bucket_report(spark: SparkSession, tables_dir: str, table: str, buckets: int = 2048) -> None:
+    """Keep the bucket report as a table that audits of it join in place (pass them ``report=table``)."""
+    bucket_source.store_report(read_table(spark, tables_dir, "bucket_objects"), table, buckets)
+
+
 def bucket_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and storage class: objects and bytes written to the destination, with the running total."""
     return audit_plan.bucket_growth(read_table(spark, tables_dir, "bucket_objects"))
@@ -464,6 +472,17 @@ def mirror_plan(spark: SparkSession, tables_dir: str, primary_prefix: str = DEFA
     return transfer_plan.mirror_plan(_listings(spark, tables_dir), _landed(spark, tables_dir), primary_prefix)
 
 
+def bag_collections(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                    primary_prefix: str = DEFAULT_PRIMARY_PREFIX) -> DataFrame:
+    """Write a BagIt bag per collection for a preservation repository, and return the lines of all bags.
+
+    Each run adds a complete set of bags below ``folder``, or below the checkpoint folder.
+    """
+    files = transfer_plan.collection_files_to_transfer(_listings(spark, tables_dir))
+    run = bags_plan.write_bags(bags_plan.bag_lines(files, primary_prefix), folder or run_folder(spark, "bags"))
+    return spark.read.parquet(os.path.join(run, "lines"))
+
+
 def split_uploads(spark: SparkSession, tables_dir: str, workers: int = 16, folder: str | None = None,
                   key_prefix: str | None = audit_plan.DEFAULT_KEY_PREFIX) -> DataFrame:
     """The uploads that the bucket still needs, as one work list per worker below ``folder``.

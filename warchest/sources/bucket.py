@@ -30,3 +30,13 @@ def land_bucket_report(objects: DataFrame) -> DataFrame:
         F.col("metadata")["sha1"].alias("sha1"),
         object_reason().alias("reason"),
     ).withColumn("valid", F.col("reason").isNull()).select("key", "content_length", "sha1", "valid", "reason")
+
+
+def store_report(objects: DataFrame, table: str, buckets: int) -> None:
+    """Keep a bucket report as ``table``, laid out by key, so that audits join it without moving it again.
+
+    Every audit of a report matches names with its keys. Read from files, the whole report is shuffled each time;
+    from this table only the inventory is. Take at least as many ``buckets`` as ``spark.sql.shuffle.partitions``, as
+    Spark otherwise prefers to spread both sides anew. An existing table is left as it is and fails the call.
+    """
+    objects.repartition(buckets, "key").write.bucketBy(buckets, "key").sortBy("key").saveAsTable(table)
