@@ -10,7 +10,7 @@ import pytest
 
 from warchest import jobs
 from warchest.plans.crawls import crawl_gaps
-from warchest.plans.history import account_growth
+from warchest.plans.history import account_growth, last_of_day
 from warchest.plans.transfer import read_work_lists, split_uploads
 from warchest.sources.listing import land_files
 from warchest.sources.responses import read_records
@@ -68,7 +68,9 @@ def test_account_growth_of_a_collection_that_moves(spark):
                                      "id long, fetched_at timestamp, response_id long, pos int, "
                                      "invoice_data_budget_in_gbs long")
     day = lambda n: dt.date(2026, 1, n)
-    assert as_dict(account_growth(collections, accounts)) == {
+    growth = account_growth(last_of_day(collections, "account", "total_warc_bytes"),
+                            last_of_day(accounts, "invoice_data_budget_in_gbs"))
+    assert as_dict(growth) == {
         (day(1), 7): (2, 2 * big, None, None),
         (day(2), 7): (1, big, -big, None), (day(2), 8): (1, 6, None, None),
         (day(4), 8): (2, 7, 1, None),

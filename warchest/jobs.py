@@ -294,9 +294,16 @@ def collection_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each account's stored bytes grow from fetch to fetch, next to its data budget."""
     responses = read_table(spark, tables_dir, "api_responses")
-    collections, accounts = (responses_source.read_records(responses, endpoint).filter("reason is null")
-                             for endpoint in ("collection", "account"))
-    return history_plan.account_growth(collections, accounts)
+    folder = run_folder(spark, "account-growth")
+    days = {}
+    # the records are used several times and slow to parse, so what is left of them is written down first
+    for endpoint, values in (("collection", ("account", "total_warc_bytes")),
+                             ("account", ("invoice_data_budget_in_gbs",))):
+        path = os.path.join(folder, endpoint)
+        records = responses_source.read_records(responses, endpoint).filter("reason is null")
+        history_plan.last_of_day(records, *values).write.parquet(path)
+        days[endpoint] = spark.read.parquet(path)
+    return history_plan.account_growth(days["collection"], days["account"])
 
 
 def webdata_filter(spark: SparkSession, tables_dir: str, **conditions) -> DataFrame:

@@ -40,8 +40,8 @@ def record_versions(records: DataFrame, tracked: Sequence[str], key: str = "id",
         F.when(F.col("_key") == F.col(key), F.col("_time")).alias("valid_to"), *tracked)
 
 
-def _last_of_day(records: DataFrame, *values: str) -> DataFrame:
-    """The last record of each id on each UTC day that has one."""
+def last_of_day(records: DataFrame, *values: str) -> DataFrame:
+    """The last record of each id on each UTC day that has one: id, day and its ``values``."""
     order = F.struct("fetched_at", "response_id", "pos")
     return records.groupBy("id", F.to_date("fetched_at").alias("day")).agg(
         F.max_by(F.struct(*values), order).alias("_v")).select("id", "day", "_v.*")
@@ -64,11 +64,12 @@ def account_growth(collections: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per day and account: collections and bytes stored, growth since the account's last row, and its budget.
 
     A record counts from its fetch until the id is fetched again. Days are those on which a collection was
-    fetched. Each record adds to its account and takes its predecessor away from the account that one
+    fetched. Both tables hold each id's last record of a day (see ``last_of_day``): collections with ``account``
+    and ``total_warc_bytes``, accounts with ``invoice_data_budget_in_gbs``. Each record adds to its account and takes its predecessor away from the account that one
     named, so what is summed over time is one row per account and day of change, not per collection.
     """
     by_day = Window.partitionBy("id").orderBy("day")
-    last = _last_of_day(collections, "account", "total_warc_bytes").select(
+    last = collections.select(
         "day", "account", F.col("total_warc_bytes").cast("decimal(38,0)").alias("size"),
         F.lag("account").over(by_day).alias("old_account"),
         F.lag("total_warc_bytes").over(by_day).cast("decimal(38,0)").alias("old_size"))
@@ -79,8 +80,8 @@ def account_growth(collections: DataFrame, accounts: DataFrame) -> DataFrame:
         F.sum("collections").alias("collections"), F.sum("stored_bytes").alias("stored_bytes"),
     ).select("account_id", "day", F.sum("collections").over(so_far).alias("collections"),
              F.sum("stored_bytes").over(so_far).alias("stored_bytes"))
-    days = collections.select(F.to_date("fetched_at").alias("day")).distinct()
-    budgets = _on_each(days, _last_of_day(accounts, "invoice_data_budget_in_gbs"), "id").select(
+    days = collections.select("day").distinct()
+    budgets = _on_each(days, accounts, "id").select(
         F.col("id").alias("account_id"), "day", F.col("invoice_data_budget_in_gbs").alias("budget_gbs"))
     before = F.lag("stored_bytes").over(Window.partitionBy("account_id").orderBy("day"))
     return _on_each(days, totals, "account_id").filter("collections > 0").withColumn(
