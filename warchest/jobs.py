@@ -287,23 +287,27 @@ def read_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collection_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each collection's name, account, state, visibility or deletion changed between fetches."""
-    records = responses_source.read_records(read_table(spark, tables_dir, "api_responses"), "collection")
-    return history_plan.record_versions(records.filter("reason is null"), history_plan.COLLECTION_FIELDS)
+    records = _valid_records(spark, tables_dir, "collection", *history_plan.COLLECTION_FIELDS)
+    return history_plan.record_versions(records, history_plan.COLLECTION_FIELDS)
+
+
+def _valid_records(spark: SparkSession, tables_dir: str, endpoint: str, *fields: str) -> DataFrame:
+    """Some fields of an endpoint's valid records, written down once.
+
+    A filter on the reason would move below the parsing and parse every record a second time.
+    """
+    records = responses_source.read_records(read_table(spark, tables_dir, "api_responses"), endpoint)
+    path = os.path.join(run_folder(spark, "records"), endpoint)
+    records.select("id", "fetched_at", "response_id", "pos", *fields, "reason").write.parquet(path)
+    return spark.read.parquet(path).filter("reason is null").drop("reason")
 
 
 def account_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each account's stored bytes grow from fetch to fetch, next to its data budget."""
-    responses = read_table(spark, tables_dir, "api_responses")
-    folder = run_folder(spark, "account-growth")
-    days = {}
-    # the records are used several times and slow to parse, so what is left of them is written down first
-    for endpoint, values in (("collection", ("account", "total_warc_bytes")),
-                             ("account", ("invoice_data_budget_in_gbs",))):
-        path = os.path.join(folder, endpoint)
-        records = responses_source.read_records(responses, endpoint).filter("reason is null")
-        history_plan.last_of_day(records, *values).write.parquet(path)
-        days[endpoint] = spark.read.parquet(path)
-    return history_plan.account_growth(days["collection"], days["account"])
+    days = [history_plan.last_of_day(_valid_records(spark, tables_dir, endpoint, *fields), *fields)
+            for endpoint, fields in (("collection", ("account", "total_warc_bytes")),
+                                     ("account", ("invoice_data_budget_in_gbs",)))]
+    return history_plan.account_growth(*days)
 
 
 def webdata_filter(spark: SparkSession, tables_dir: str, **conditions) -> DataFrame:
