@@ -12,6 +12,7 @@ from warchest import jobs
 from warchest.plans import outcomes
 from warchest.sources.listing import file_rows, read_listing_json
 from warchest.streaming import jobs as streaming_jobs
+from warchest.streaming.thinning import thinned_progress
 
 
 def land(df, work: str, target: str) -> None:
@@ -46,7 +47,7 @@ def test_outcome_streams_equal_batch(spark, sf001, scratch):
     streaming_jobs.status_stream(spark, landing, status_out, status_checkpoint)
 
     everything = events.unionByName(events.filter(F.col("seq") % 3 == 0))
-    assert same_rows(streaming_jobs.thinned_progress(spark, out), jobs.thin_progress(spark, sf001))
+    assert same_rows(thinned_progress(spark, out), jobs.thin_progress(spark, sf001))
     assert same_rows(streaming_jobs.live_retry_queue(spark, out), jobs.retry_queue(spark, sf001))
     latest = everything.filter(F.col("name").isNotNull()).groupBy("run_id", "name").agg(
         F.max(F.struct("ts", "seq", "kind", "received")).alias("l"))

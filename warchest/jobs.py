@@ -40,6 +40,7 @@ from warchest.sources.runs import finished_runs
 from warchest.sources.tables import read_table
 from warchest.session import run_folder
 from warchest.streaming import jobs as streaming_jobs
+from warchest.streaming.thinning import thinned_progress
 
 # Audit clock of a scheduled run; pass ``as_of`` to audit at another time.
 DEFAULT_AS_OF = "2027-01-01T00:00:00Z"
@@ -680,7 +681,7 @@ def stream_transfer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_thin_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thinned progress after the outcome-log stream caught up."""
-    return streaming_jobs.thinned_progress(spark, _stream_outcomes(spark, tables_dir, "stream-thin", "progress"))
+    return thinned_progress(spark, _stream_outcomes(spark, tables_dir, "stream-thin", "progress"))
 
 
 def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
