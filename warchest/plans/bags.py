@@ -7,6 +7,7 @@ A bag is a folder with ``bagit.txt``, ``manifest-sha1.txt`` (checksum and path o
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from warchest.sources.runs import new_run
 DECLARATION = "BagIt-Version: 1.0\nTag-File-Character-Encoding: UTF-8\n"
 #: Tag files of a bag and the column that holds their lines.
 TAG_FILES = {"manifest-sha1.txt": "manifest_line", "fetch.txt": "fetch_line"}
+NAMED_AT_ONCE = 16
 
 
 def _escaped(text: Column, characters: str) -> Column:
@@ -78,15 +80,20 @@ def _name_bags(spark: SparkSession, run: str, collections: DataFrame) -> None:
         finally:
             out.close()
 
-    for row in collections.toLocalIterator():
-        bag = os.path.join(run, "bags", str(row["collection_id"]))
+    def name_bag(collection_id: int) -> None:
+        bag = os.path.join(run, "bags", str(collection_id))
         files.mkdirs(path(os.path.join(bag, "data")))
         write(os.path.join(bag, "bagit.txt"), DECLARATION)
         for file in TAG_FILES:
             found = files.globStatus(path(os.path.join(
-                run, "text", f"collection_id={row['collection_id']}", f"file={file}", "part-*")))
+                run, "text", f"collection_id={collection_id}", f"file={file}", "part-*")))
             if found:
                 files.rename(found[0].getPath(), path(os.path.join(bag, file)))
             else:
                 write(os.path.join(bag, file), "")
+
+    # each call waits for the file system: many bags at a time
+    with ThreadPoolExecutor(NAMED_AT_ONCE) as pool:
+        for _ in pool.map(name_bag, [row["collection_id"] for row in collections.toLocalIterator()]):
+            pass
     write(os.path.join(run, "_SUCCESS"), "")
