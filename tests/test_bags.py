@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+from py4j.protocol import MEMORY_COMMAND_NAME
+
 from warchest import jobs
 from warchest.plans.bags import bag_lines, write_bags
 from warchest.sources.listing import land_files
@@ -47,6 +49,41 @@ def test_lines_and_files(spark, scratch):
     assert len(finished_runs(spark, scratch)) == 2
 
 
+def test_more_bags_need_no_more_calls_of_the_driver(spark, scratch, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *args, **kwargs):
+        if not command.startswith(MEMORY_COMMAND_NAME):  # sent whenever Python lets go of objects, also of earlier tests
+            calls.append(command)
+        return send(command, *args, **kwargs)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    needed = []
+    for bags in (2, 200):
+        files = spark.range(bags).selectExpr(
+            "id as page_collection_id", "'x' as filename", "id as size", f"'{SHA1}' as sha1", f"array('{PREFIX}x') as locations")
+        calls.clear()
+        run = write_bags(bag_lines(files, PREFIX), scratch)
+        needed.append(len(calls))
+        assert len(os.listdir(os.path.join(run, "bags"))) == bags
+    assert needed[1] < needed[0] + 198, needed
+
+
+def test_stores_that_only_spark_writes_to_get_the_same_bags(spark, scratch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bags.link./kept", f"file://{scratch}")
+    files = spark.createDataFrame([(1, "a", 1, SHA1, [PREFIX + "a"]), (1, "é", 2, SHA1, [PREFIX + "b"]),
+                                   (2, "a", 3, None, None)], SCHEMA)
+    found = []
+    for folder in (scratch, "viewfs://bags/kept"):
+        bags = os.path.join(write_bags(bag_lines(files, PREFIX), folder).replace("viewfs://bags/kept", scratch), "bags")
+        assert os.path.isdir(os.path.join(bags, "1", "data")) and os.path.isdir(os.path.join(bags, "2", "data"))
+        found.append({(bag, file): sorted(read(bags, bag, file).splitlines()) for bag in os.listdir(bags)
+                      for file in ("bagit.txt", "manifest-sha1.txt", "fetch.txt")})
+    assert found[0] == found[1] and len(found[0][("1", "fetch.txt")]) == 2
+    assert len(finished_runs(spark, scratch)) == 2
+
+
 def test_bags_of_landed_pages(spark, odd, scratch):
     lines = jobs.bag_collections(spark, odd, scratch).collect()
     rows = land_files(spark, odd).filter("valid and filetype = 'warc'").collect()
