@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from warchest.llm import suffix_dedup
 from warchest.llm.suffix_dedup import LENGTH, remove_repeats
 
 
@@ -75,3 +77,27 @@ def test_text_longer_than_a_piece(spark):
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert not got[1].removed
     assert [(s.start, s.stop) for s in got[2].removed] == [(4, 604)]
+
+
+@pytest.mark.parametrize("width", [8, 1])
+def test_open_entries_of_many_texts_are_hashed_together(monkeypatch, width):
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdeé ", k=rng.randint(200, 300))) for _ in range(150)] + ["", None]
+    opened = [[{"start": 70, "n": 20, "pivot": 95}, {"start": 0, "n": 30, "pivot": 60}]] * 150 + [[], []]
+    run = pa.list_(pa.struct([("start", pa.int32()), ("n", pa.int32()), ("pivot", pa.int32())]))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(152), pa.int64()), pa.array([0] * 152, pa.int64()), pa.array(texts), pa.array(opened, run)],
+        ["doc", "mark", "text", "opened"])
+    hashed = []
+    hashes = suffix_dedup.substring_hashes
+    monkeypatch.setattr(suffix_dedup, "substring_hashes",
+                        lambda data, sizes: hashed.append(len(data)) or hashes(data, sizes))
+
+    def entries(batches):
+        found = [row for out in suffix_dedup._cut(width)(iter(batches)) for row in out.to_pylist()]
+        return sorted(tuple(row.values()) for row in found)
+
+    together = entries([batch])
+    assert len(hashed) == 1
+    assert hashed[0] == 150 * 189  # the runs cover the first 189 bytes of each text
+    assert together == entries([batch.slice(row, 1) for row in range(152)]) and len(together) >= 150 * 50 // width
