@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from warchest.llm import decontamination, frames
 from warchest.llm.decontamination import find_leaks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -25,7 +28,10 @@ def by_hand(text, items, width=10):
     return len(doc), len(hit), sorted(found)
 
 
-def test_equals_plain_search(spark):
+@pytest.mark.parametrize("most_sent", [frames.MOST_SENT, 0])
+def test_equals_plain_search(spark, monkeypatch, most_sent):
+    for module in (decontamination, frames):
+        monkeypatch.setattr(module, "MOST_SENT", most_sent)
     rng = random.Random(3)
     vocabulary = ["the", "of", "É", "été", "a1", *("w%d" % k for k in range(30))]
     prose = lambda n: " ".join(rng.choices(vocabulary, weights=[9, 9, *[1] * 33], k=n))
@@ -52,3 +58,13 @@ def test_empty_tables(spark):
     assert find_leaks(docs.limit(0), items).count() == 0
     row = find_leaks(docs, items.limit(0)).first()
     assert (row.leaks.n_words, row.leaks.n_hit, row.leaks["items"]) == (3, 0, [])
+
+
+def test_texts_are_not_shuffled(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    stored = decontamination.stored
+    monkeypatch.setattr(decontamination, "stored", lambda df: df.explain("formatted") or stored(df))
+    find_leaks(docs, items).select("doc_id", "leaks").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(shuffled) > 3 and not re.search(r"\b(text|words)#", " ".join(shuffled))

op4_decontamination: cut passages out of their texts without moving the texts

Symptom: finding benchmark passages shuffled 381 MB for 100 MB of documents.
Evidence: two exchanges moved whole texts: 255 MB of word lists, to meet the places where a window could start, and 114 MB of documents, to count their words after the last join.
Fix: where the join words are few enough to be sent to every task (counted first, 200,000 at most), cut each passage out of its text at once; count the words before the last join, so that the text is dropped unless the caller wants it. A larger word table still shuffles single words, and then the texts once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 665 -> 617 s, shuffle 2.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.82 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 169 -> 102 MB; at 6 GB of input CPU 5529 -> 4269 s, shuffle 21.84 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 18.18 GB, longest task 47 -> 46 s, peak JVM execution memory of a task 303 -> 110 MB; with hot keys, at 0.6 GB of input CPU 442 -> 358 s, shuffle 0.73 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.54 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 237 -> 103 MB.

@@ -62,6 +62,27 @@ def _tokens(texts: DataFrame, windows: DataFrame) -> DataFrame:
         F.collect_set(F.struct(F.col("rarest.at").alias("at"), "size")).alias("shapes"))
 
 
+def _passages(words: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The places where a window could start (``start``, ``size``), with the words there as ``key``.
+
+    Where the tokens are sent to every task, a passage is cut out of its text on the spot and no
+    text is moved. Otherwise each word is shuffled alone, and the texts once afterwards.
+    """
+    sent = tokens.limit(MOST_SENT + 1).count() <= MOST_SENT
+    text = ["doc", "mark", "words"] if sent else ["doc", "mark"]
+    spoken = words.select(*text, F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
+    starts = (spoken.join(F.broadcast(tokens) if sent else tokens, "word")
+              .select(*text, "n", "at", F.explode("shapes").alias("shape"))
+              .select(*text, "n", (F.col("at") - F.col("shape.at")).alias("start"),
+                      F.col("shape.size").alias("size"))
+              .where((F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.col("n"))))
+    if not sent:
+        places = starts.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "size")).alias("places"))
+        starts = words.join(places, ["doc", "mark"]).select("doc", "mark", "words", F.inline("places"))
+    key = F.array_join(F.slice("words", F.col("start") + 1, F.col("size")), " ")
+    return starts.select("doc", "mark", "start", "size", key.alias("key"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                text_column: str = "text", item_column: str = "item_id",
                item_text_column: str = "text", width: int = 10, output: str = "leaks") -> DataFrame:
@@ -73,7 +94,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     is replaced; all others are returned as they are.
     """
     checkpoint_root(docs.sparkSession)
-    doc, mark, hits, items = (free_name(docs, name) for name in ("doc", "mark", "hits", "items"))
+    doc, mark, size, hits, items = (free_name(docs, name) for name in ("doc", "mark", "size", "hits", "items"))
     text = F.col(f"`{text_column}`")
     keyed = docs.withColumns({
         doc: F.coalesce(F.col(f"`{id_column}`").cast("string"), F.lit("")), mark: F.xxhash64(text)})
@@ -82,20 +103,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     windows = _windows(benchmark, item_column, item_text_column, width).transform(stored)
     tokens = _tokens(texts, windows).transform(stored)
 
-    words = texts.withColumn("words", words_of(F.col("text")))
-    spoken = words.select("doc", "mark", F.size("words").alias("n"),
-                          F.posexplode("words").alias("at", "word"))
-    starts = (join_table(spoken, tokens, "word")
-              .select("doc", "mark", "n", "at", F.explode("shapes").alias("shape"))
-              .select("doc", "mark", "n", (F.col("at") - F.col("shape.at")).alias("start"),
-                      F.col("shape.size").alias("size"))
-              .where((F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.col("n")))
-              .groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "size")).alias("places")))
-    passages = F.transform("places", lambda p: F.struct(
-        p["start"].alias("start"), p["size"].alias("size"),
-        F.array_join(F.slice("words", p["start"] + 1, p["size"]), " ").alias("key")))
-    found = (words.join(starts, ["doc", "mark"]).select("doc", "mark", F.inline(passages))
-             .join(windows.select("key").distinct(), "key", "left_semi").distinct().transform(stored))
+    words = texts.select("doc", "mark", words_of(F.col("text")).alias("words"))
+    found = join_table(_passages(words, tokens), windows.select("key"), "key", "left_semi").distinct().transform(stored)
 
     # words covered by overlapping windows count once: add what reaches past the ones before
     spans = F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("stop"))))
@@ -110,9 +119,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     leaked = (found.select("doc", "mark", "key").distinct().join(windows, "key")
               .groupBy("doc", "mark").agg(F.sort_array(F.collect_set("item")).alias(items)))
     leaks = hit.join(leaked, ["doc", "mark"]).withColumnsRenamed({"doc": doc, "mark": mark})
-    return (keyed.join(leaks, [doc, mark], "left")
+    # words are counted before the join, so that texts the caller has no use for are not moved
+    return (keyed.withColumn(size, F.size(words_of(text)).cast("long")).join(leaks, [doc, mark], "left")
             .withColumn(output, F.struct(
-                F.size(words_of(text)).cast("long").alias("n_words"),
+                F.col(size).alias("n_words"),
                 F.coalesce(hits, F.lit(0)).cast("long").alias("n_hit"),
                 F.coalesce(items, F.array().cast("array<string>")).alias("items")))
-            .drop(doc, mark, hits, items))
+            .drop(doc, mark, size, hits, items))
